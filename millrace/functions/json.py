@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_END_MARK = "millrace end of line"
+
 # Spark's variant types by their first four letters, and the kind of JSON value that each stands for.
 _KINDS = {
     "VOID": "null",
@@ -22,14 +24,16 @@ def json_members(text: Column) -> Column:
     """The members of ``text`` as a map from name to variant; null unless it is exactly one JSON object.
 
     Spark's parser stops after the first value and overlooks what follows it. So the text is parsed
-    as the first element of a list, which only parses if nothing but more elements follows, and the
-    list is then required to have no others.
+    as the first element of a list, which must turn out to end with the one element added after it.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",null]")))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":0}}]')))
     elements = F.try_variant_get(wrapped, "$", "array<map<string,variant>>")
+
+    def only_object(found: Column) -> Column:
+        return F.when((F.array_size(found) == 2) & F.get(found, 1)[_END_MARK].isNotNull(), F.get(found, 0))
+
     # Passing the list through a lambda parses the text once instead of once per mention.
-    only_object = F.transform(F.array(elements), lambda found: F.when(F.array_size(found) == 2, found[0]))
-    return only_object[0]
+    return F.transform(F.array(elements), only_object)[0]
 
 
 def json_kind(value: Column) -> Column:

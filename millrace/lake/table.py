@@ -26,6 +26,7 @@ from millrace.functions.conditions import Condition, all_present, as_condition,
 from millrace.lake.folders import Folders
 from millrace.lake.versions import Version, VersionLog
 from millrace.operators.changes import ChangeRule, live_rows, merge_changes, newest_per_key
+from millrace.operators.columns import pad_columns
 from millrace.sources import filesystem
 from millrace.sources.schemas import as_struct, require_same_columns, widen
 
@@ -103,10 +104,9 @@ class VersionedTable:
         rows = self._folders.read(version.folders, _folder_schema(version), bool(version.partition_by))
         if version.rule is None:
             return rows
-        changes = self.stored_changes(version, version.change_folders)
         if not version.change_folders:
-            return rows.unionByName(changes, allowMissingColumns=True)
-        return merge_changes(rows, changes, version.rule)
+            return pad_columns(rows, version.stamp_schema)
+        return merge_changes(rows, self.stored_changes(version, version.change_folders), version.rule)
 
     def stored_changes(self, version: Version, change_folders: list[str]) -> DataFrame:
         """The changes in some of a version's change folders."""
@@ -121,7 +121,7 @@ class VersionedTable:
         schema = as_struct(current.schema)
         if evolve:
             schema = widen(schema, df.schema)
-            df = df.withColumns({f.name: F.lit(None).cast(f.dataType) for f in schema if f.name not in df.columns})
+            df = pad_columns(df, schema)
         require_same_columns(schema, df.schema)
         widened = replace(current, schema=_ddl(schema))
         if current.rule:

@@ -40,11 +40,10 @@ def frequent_values(df: DataFrame, value: Column, min_share: float) -> DataFrame
         .where(F.col("value").isNotNull())
         .groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
         .agg(F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("sketch"), F.count("*").alias("n_rows"))
+        # Unlike an ungrouped aggregate, a constant group yields nothing for an empty table.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("n_rows").alias("total_rows"))
     )
     candidates = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / min_share)})")
-    return (
-        merged.where(F.col("total_rows") > 0)
-        .select(F.inline(candidates).alias("value", "approx_rows"), "total_rows")
-        .where(F.col("approx_rows") > threshold * F.col("total_rows"))
-    )
+    estimates = merged.select(F.inline(candidates).alias("value", "approx_rows"), "total_rows")
+    return estimates.where(F.col("approx_rows") > threshold * F.col("total_rows"))

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.text import parse_integer, strip
+from millrace.operators.columns import parse_columns
 from millrace.operators.sets import union_labelled
 from millrace.plans.flights import delays, listings
 from millrace.sources import catalog, filesystem
@@ -79,7 +79,7 @@ def store_route_totals(flights: DataFrame, table: str) -> DataFrame:
 def rank_routes(spark: SparkSession, csv_path: str, table: str, **csv_options) -> DataFrame:
     """Read flights as text, rebuild the table of route totals, and rank each hub's routes from it."""
     as_delivered = read_files(spark, csv_path, "csv", as_text(SCHEMA), **csv_options)
-    flights = as_delivered.withColumns({name: parse_integer(strip(F.col(name))) for name in ("delay", "distance")})
+    flights = parse_columns(as_delivered, "delay INT, distance INT")
     return delays.worst_routes(store_route_totals(flights, table))
 
 

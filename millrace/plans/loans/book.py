@@ -10,6 +10,7 @@ from millrace.lake.audit import row_changes, version_summary
 from millrace.lake.table import VersionedTable
 from millrace.lake.versions import Version
 from millrace.operators.changes import ChangeRule
+from millrace.operators.columns import pad_columns
 from millrace.sources.files import read_files
 
 BOOK_COLUMNS = ("loan_id", "state_code", "funded_cents", "paid_cents")
@@ -78,6 +79,11 @@ def merge_and_undo(book: VersionedTable, changes: DataFrame, bad_batch: int) ->
     return merge_batches(book, changes.where(F.col("batch_no") > bad_batch))
 
 
+def read_with_last_change(book: VersionedTable) -> DataFrame:
+    """The current loans with changed_at and change_id of the change that decided each, if any."""
+    return pad_columns(book.read(with_order=True), "changed_at TIMESTAMP_NTZ, change_id BIGINT")
+
+
 def read_after_batch(book: VersionedTable, batch_no: int) -> DataFrame:
     """The book as it last stood before any batch above ``batch_no`` was merged."""
     later = (version for version in book.history() if version.batch is not None and version.batch > batch_no)

@@ -38,6 +38,12 @@ LOANS_VERSION_READ = f"SELECT {_BOOK} FROM {book_after('batch_no <= 3')}"
 
 LOANS_ROLLBACK = f"SELECT {_BOOK} FROM {book_after('batch_no <> 4')}"
 
+LOANS_SCHEMA_EVOLUTION = f"""
+SELECT {_BOOK}, issued_on FROM loans
+UNION ALL BY NAME
+SELECT {_BOOK}, changed_at, pay_channel FROM loan_changes WHERE NOT is_delete
+"""
+
 LOANS_AS_OF_TIME = f"""SELECT {_BOOK}, changed_at FROM {book_after("changed_at <= TIMESTAMP '2024-03-15'")}"""
 
 # Builds every version in full and compares each with the one before.

@@ -48,7 +48,7 @@ def loans_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loans_merge_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The book after all batches are merged, with the change that decided each loan."""
-    loans = _merged_book(spark, data_dir).read(with_order=True)
+    loans = book.read_with_last_change(_merged_book(spark, data_dir))
     return loans.select(*BOOK_COLUMNS, F.col("change_id").alias("last_change_id"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.conditions import is_true
 from millrace.lake.table import VersionedTable
-from millrace.plans.loans.book import LOAN_RULE, is_repaid, updates_only
+from millrace.plans.loans.book import LOAN_RULE, is_repaid, read_with_last_change, updates_only
 from millrace.sources.datasets import SCHEMAS
 from millrace.sources.files import read_files
 from millrace.streaming import streams
@@ -32,7 +32,7 @@ def merge_into_book(spark: SparkSession, inbox: str, table_path: str, checkpoint
     """Merge arriving changes into an existing loan book, and return it with each loan's deciding change."""
     book = VersionedTable(spark, table_path)
     streams.drain_into_merge(_changes(spark, inbox, source_options), book, LOAN_RULE, checkpoint)
-    return book.read(with_order=True)
+    return read_with_last_change(book)
 
 
 def keep_state_totals(
