@@ -1,144 +1,112 @@
-"""Run a job on your own files, or a report over a folder of datasets."""
+"""Run a job on your own files, or a query over a folder of datasets."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.lake.table import VersionedTable
-from millrace.plans.candy import reports as candy
-from millrace.plans.fire import jobs as fire
-from millrace.plans.flights import feed as flight_feed
-from millrace.plans.flights import jobs as flights
+from millrace.commands import COMMANDS, Result
+from millrace.lake.versions import Version
+from millrace.operators.quality import Load
 from millrace.plans.index import QUERIES
-from millrace.plans.loans import book
-from millrace.plans.pictures import inventory
-from millrace.plans.routes import jobs as routes
 from millrace.scratch import scratch_scope
-from millrace.sources.datasets import SCHEMAS
-from millrace.sources.files import read_files, write_files
-from millrace.streaming import flights as flight_streams
-from millrace.streaming import loans as loan_streams
+from millrace.sources.files import write_files
 
 
-def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> DataFrame | None:
-    """Run a named report over a folder of datasets; show it, or write it to a new Parquet folder."""
-    result = QUERIES[name](spark, data_dir)
-    return write_files(result, output) if output else result
-
-
-def candy_counts(spark: SparkSession, csv_path: str) -> None:
-    """Report candy totals by state and color, for all states and for CA."""
-    totals = candy.count_candy(candy.read_candy_csv(spark, csv_path))
-    print(f"All states: {totals.all_states.count()} rows")
-    totals.all_states.show(60, truncate=False)
-    print("CA:")
-    totals.one_state.show(60, truncate=False)
-
-
-def fire_reports(spark: SparkSession, parquet_path: str, output_dir: str) -> DataFrame:
-    """Write all standard fire-call reports to new folders, and show the overall figures."""
-    return fire.publish_reports(read_files(spark, parquet_path), output_dir)["summary"]
-
-
-def routes_csv(spark: SparkSession, inbox: str, target: str) -> DataFrame:
-    """Republish the route summary CSV files without a malformed line, and show the refused ones."""
-    return routes.republish_csv(spark, inbox, target).refused_files
-
-
-def lake_convert(spark: SparkSession, source_path: str, table_path: str) -> DataFrame:
-    """Make Parquet files the first version of a new versioned table."""
-    return book.convert(spark, source_path, table_path).read()
-
-
-def loans_create(spark: SparkSession, source_path: str, table_path: str) -> DataFrame:
-    """Start a loan book, with the columns that the change feed maintains, from Parquet files of loans."""
-    return book.create_book(read_files(spark, source_path), table_path).read()
-
-
-def loans_merge(spark: SparkSession, changes_path: str, table_path: str) -> None:
-    """Merge the batches of a change feed that a loan book has not been offered yet."""
-    changes = read_files(spark, changes_path, schema=SCHEMAS["loan_changes"])
-    print(f"Current version: {book.merge_batches(VersionedTable(spark, table_path), changes).number}")
-
-
-def lake_history(spark: SparkSession, table_path: str) -> None:
-    """List the versions of a versioned table."""
-    for version in VersionedTable(spark, table_path).history():
-        print(version.number, version.operation, "" if version.batch is None else f"batch {version.batch}")
-
-
-def lake_restore(spark: SparkSession, table_path: str, version: int) -> None:
-    """Roll a versioned table back, by publishing an earlier version's rows as a new version."""
-    print(f"Current version: {VersionedTable(spark, table_path).restore(version).number}")
-
-
-def lake_compact(spark: SparkSession, table_path: str) -> None:
-    """Fold the merged changes of a versioned table into its rows."""
-    print(f"Current version: {VersionedTable(spark, table_path).compact().number}")
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0].replace("%", "%%")
+
+
+# How each parameter of a job is read from the command line. A name means the same in every job.
+_PARAMETERS = {
+    "query": {
+        "choices": QUERIES,
+        "metavar": "query",
+        "help": "\n".join(f"{name}: {_summary(query)}" for name, query in QUERIES.items()),
+    },
+    "data_dir": {"help": "folder that holds each dataset as <name>.parquet"},
+    "statement": {"help": "Spark SQL text"},
+    "source": {"help": "file or folder to read; Parquet unless the command says otherwise"},
+    "csv_path": {"help": "delimited text to read, a file or a folder, with header lines"},
+    "inbox": {"help": "folder of delivered files"},
+    "folder": {"help": "folder of files to examine"},
+    "pattern": {"help": "glob pattern that file names must match (default: %(default)s)"},
+    "fmt": {"choices": ["parquet", "orc", "avro"], "help": "file format"},
+    "target": {"help": "folder to write"},
+    "quarantine": {"help": "folder for the broken lines; it is replaced"},
+    "mode": {"choices": ["errorifexists", "append", "overwrite"], "help": "what to do if the target exists"},
+    "database": {"help": "name of a database in the session's catalog"},
+    "location": {"help": "folder for the database, if it has to be created (default: in the warehouse)"},
+    "table": {"help": "managed table, as database.name; it is replaced"},
+    "view": {"help": "name of the session view (default: %(default)s)"},
+    "table_path": {"help": "folder of the stored table"},
+    "changes_table": {"help": "folder of a Parquet table to which changes are appended"},
+    "checkpoint": {"help": "folder on shared storage in which the stream keeps its position"},
+    "version": {"type": int, "help": "version number"},
+    "since": {"type": int, "help": "list what happened after this version (default: %(default)s)"},
+    "since_year": {"type": int, "help": "first year to clean (default: %(default)s)"},
+    "key": {"help": "column that identifies a row"},
+    "condition": {"help": "condition as Spark SQL text"},
+    "evolve": {"action": "store_true", "help": "let new columns widen the table and absent ones be null"},
+}
 
 
-COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
-    "query": run_query,
-    "candy-counts": candy_counts,
-    "fire-ingest": fire.ingest,
-    "fire-reports": fire_reports,
-    "flights-bands": flights.label_delay_bands,
-    "flights-load": flights.load_managed_table,
-    "flights-rank-routes": flights.rank_routes,
-    "flights-feed": flight_feed.ingest,
-    "routes-republish": routes.republish,
-    "routes-json": routes.republish_json,
-    "routes-csv": routes_csv,
-    "picture-sizes": inventory.picture_sizes,
-    "file-checksums": inventory.file_checksums,
-    "lake-convert": lake_convert,
-    "lake-history": lake_history,
-    "lake-restore": lake_restore,
-    "lake-compact": lake_compact,
-    "loans-create": loans_create,
-    "loans-merge": loans_merge,
-    "stream-loan-changes": loan_streams.ingest_changes,
-    "stream-loan-merge": loan_streams.merge_into_book,
-    "stream-state-totals": loan_streams.keep_state_totals,
-    "stream-daily-activity": loan_streams.keep_daily_activity,
-    "stream-route-totals": flight_streams.keep_route_totals,
-}
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {text}")
+    return name, value
 
 
-def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).splitlines()[0]
+def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
+    """The job's parameters after ``spark`` become arguments, or options if they have defaults."""
+    signature = inspect.signature(job, eval_str=True)
+    for name, parameter in list(signature.parameters.items())[1:]:
+        details = _PARAMETERS.get(name, {})
+        if parameter.kind is parameter.VAR_KEYWORD:
+            purpose = "option for Spark's reader, such as multiLine=true; may be repeated"
+            command.add_argument("--option", action="append", type=_setting, metavar="NAME=VALUE", help=purpose)
+        elif parameter.default is parameter.empty:
+            command.add_argument(name, **details)
+        else:
+            command.add_argument(f"--{name.replace('_', '-')}", default=parameter.default, **details)
+    if signature.return_annotation is DataFrame:
+        command.add_argument("--output", help="write all resulting rows to this new Parquet folder, and show none")
 
 
 def _parser() -> argparse.ArgumentParser:
-    """One subcommand per job: its parameters after ``spark`` are arguments, or options if they have defaults."""
     parser = argparse.ArgumentParser(prog="millrace", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, job in COMMANDS.items():
         command = commands.add_parser(
             name, help=_summary(job), description=inspect.getdoc(job), formatter_class=argparse.RawTextHelpFormatter
         )
-        for parameter in list(inspect.signature(job, eval_str=True).parameters.values())[1:]:
-            if job is run_query and parameter.name == "name":
-                listing = "\n".join(f"{query}: {_summary(function)}" for query, function in QUERIES.items())
-                command.add_argument("name", choices=QUERIES, metavar="name", help=listing.replace("%", "%%"))
-            elif parameter.default is not parameter.empty:
-                command.add_argument(f"--{parameter.name}", default=parameter.default)
-            elif parameter.kind is not parameter.VAR_KEYWORD:
-                command.add_argument(parameter.name, type=parameter.annotation)
+        _add_arguments(command, job)
     return parser
 
 
+def _report(result: Result, output: str | None) -> None:
+    if isinstance(result, Version):
+        print(f"Current version: {result.number}")
+    elif isinstance(result, Load):
+        print(f"Loaded {result.loaded.count()} rows and quarantined {result.quarantined.count()}")
+    elif output:
+        write_files(result, output)
+    elif result is not None:
+        result.show()
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run the command in ``argv``. Wrong arguments end the process with a usage message before Spark starts."""
     arguments = vars(_parser().parse_args(argv))
-    command = arguments.pop("command")
+    command, output, options = (arguments.pop(name, None) for name in ("command", "output", "option"))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("millrace").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"millrace {command}").getOrCreate()
-    with scratch_scope(spark):
-        result = COMMANDS[command](spark, **arguments)
-        if result is not None:
-            result.show()
+    with scratch_scope():
+        _report(COMMANDS[command](spark, **arguments, **dict(options or ())), output)
     return 0

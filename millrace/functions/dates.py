@@ -44,9 +44,9 @@ def parse_us_datetime(text: Column) -> Column:
 
 def parse_short_us_date(text: Column) -> Column:
     """A date written as M/d/yyyy, where month and day need no leading zero."""
-    month, day, year = (F.split_part(text, F.lit("/"), F.lit(part)).try_cast("int") for part in (1, 2, 3))
-    has_three_parts = has_form(text, f"[0-9]{{1,2}}/[0-9]{{1,2}}/{_YEAR}")
-    return F.when(has_three_parts, _timestamp(year, month, day).cast("date"))
+    month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
+    year_first = F.concat_ws("-", F.substring_index(text, "/", -1), month_and_day)
+    return F.when(has_form(text, f"[0-9]{{1,2}}/[0-9]{{1,2}}/{_YEAR}"), year_first.try_cast("date"))
 
 
 def is_packed_time(code: Column, year: int = 1970) -> Column:

@@ -41,7 +41,7 @@ def csv_fields(line: Column) -> Column:
         inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"') & has_form(field, quoted), inside).otherwise(field)
 
-    return F.transform(fields, unquoted)
+    return F.when(line.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(line, ","))
 
 
 def source_file_name() -> Column:

@@ -22,23 +22,21 @@ Step = tuple[Version, Version]
 def _row(df: DataFrame, schema: StructType, version: Version) -> Column:
     """A row of ``version`` as a struct of all columns that the table ever had."""
     present = set(as_struct(version.schema).names) & set(df.columns)
-    return F.struct(*((F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema))
+    return F.struct(*(F.col(name) if name in present else F.lit(None) for name in schema.names)).cast(schema)
 
 
-def _only_adds_changes(step: Step) -> bool:
-    old, new = step
-    return new.operation == "merge" and new.folders == old.folders and bool(new.change_folders)
+def _is_merge(step: Step) -> bool:
+    return step[1].operation == "merge"
 
 
 def _replay_merges(table: VersionedTable, steps: list[Step], schema: StructType) -> DataFrame:
     """Before and after for consecutive merges, from one shuffle of the rows that they touch.
 
-    A change folder has one row per key, so no window holds more rows than there are versions.
+    A merge stores one change per key, so no window holds more rows than there are versions.
     """
     start, rule = steps[0][0], steps[-1][1].rule
     changes = union_all(
-        table.stored_changes(new, new.change_folders[-1:]).withColumn("_version", F.lit(new.number))
-        for _, new in steps
+        table.stored_changes(new, new.added_folders).withColumn("_version", F.lit(new.number)) for _, new in steps
     )
     touched = table.stored_rows(start).join(changes.select(*rule.keys), list(rule.keys), "left_semi")
     history = changes.unionByName(touched.withColumn("_version", F.lit(start.number)), allowMissingColumns=True)
@@ -46,7 +44,8 @@ def _replay_merges(table: VersionedTable, steps: list[Step], schema: StructType)
     by_version = Window.partitionBy(*rule.keys).orderBy("_version")
     return (
         history.withColumn("_after", F.max_by(state, F.struct(*rule.order_by)).over(by_version))
-        .select(F.col("_version").alias("version"), F.lag("_after").over(by_version).alias("before"), F.col("_after").alias("after"))
+        .select("_version", F.lag("_after").over(by_version), "_after")
+        .toDF("version", "before", "after")
         .where(F.col("version") > start.number)
     )
 
@@ -67,7 +66,7 @@ def _comparisons(table: VersionedTable, keys: Sequence[str], since: int) -> Iter
         schema = widen(schema, as_struct(version.schema))
     no_rows = StructType().add("version", "integer").add("before", schema).add("after", schema)
     yield inline_rows(table.spark, [], no_rows)
-    for are_merges, steps in groupby(pairwise(versions), key=_only_adds_changes):
+    for are_merges, steps in groupby(pairwise(versions), key=_is_merge):
         if are_merges:
             yield _replay_merges(table, list(steps), schema)
         else:

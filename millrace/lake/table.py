@@ -14,9 +14,8 @@ writers; on an object store without atomic renames, let one writer work on a tab
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,20 +23,13 @@ from pyspark.sql.types import StructType
 
 from millrace.functions.conditions import Condition, all_present, as_condition, is_true
 from millrace.lake.folders import Folders
-from millrace.lake.versions import Version, VersionLog
+from millrace.lake.versions import StreamPosition, Version, VersionLog
 from millrace.operators.changes import ChangeRule, live_rows, merge_changes, newest_per_key
 from millrace.operators.columns import pad_columns
 from millrace.sources import filesystem
 from millrace.sources.schemas import as_struct, require_same_columns, widen
 
 
-class StreamPosition(NamedTuple):
-    """A micro-batch of a streaming query. Stored with the version it led to, it shows up a replay."""
-
-    query_id: str
-    batch_id: int
-
-
 def _ddl(schema: StructType) -> str:
     return schema.toNullable().toDDL()
 
@@ -67,7 +59,18 @@ class VersionedTable:
         if table.exists():
             raise FileExistsError(f"there is a table at {path} already")
         folders = table._folders.write(df, partition_by)
-        table._log.publish(Version(0, "create", _ddl(df.schema), folders, partition_by))
+        table._log.publish(Version(0, "create", _ddl(df.schema), folders, partition_by, added_folders=folders))
+        return table
+
+    @classmethod
+    def declare(
+        cls, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None
+    ) -> VersionedTable:
+        """The table at ``path``, started without rows if there is none. It must have the columns of ``schema``."""
+        table = cls(spark, path)
+        if not table.exists():
+            table._log.publish(Version(0, "create", _ddl(schema), [], partition_by))
+        require_same_columns(as_struct(table.version().schema), schema)
         return table
 
     def exists(self) -> bool:
@@ -82,10 +85,6 @@ class VersionedTable:
         """The descriptions of all versions, oldest first."""
         return [self._log.get(number) for number in range(self._log.latest_number() + 1)]
 
-    def has_taken(self, position: StreamPosition) -> bool:
-        """Whether a micro-batch is already part of the table."""
-        return position.batch_id <= self.version().stream_positions.get(position.query_id, -1)
-
     def read(self, number: int | None = None, with_order: bool = False) -> DataFrame:
         """The rows of a version, by default the current one.
 
@@ -112,7 +111,16 @@ class VersionedTable:
         """The changes in some of a version's change folders."""
         return self._folders.read(change_folders, _with_stamps(version))
 
-    def append(self, df: DataFrame, evolve: bool = False) -> Version:
+    def appended_rows(self, after: int, until: int) -> DataFrame:
+        """The rows that the versions above ``after``, up to ``until``, appended. None may have done more."""
+        versions = [self.version(number) for number in range(after + 1, until + 1)]
+        if others := [version.number for version in versions if version.operation not in ("create", "append")]:
+            raise ValueError(f"versions {others} of {self.path} are not appends")
+        last = self.version(until)
+        folders = [folder for version in versions for folder in version.added_folders]
+        return self._folders.read(folders, as_struct(last.schema), bool(last.partition_by))
+
+    def append(self, df: DataFrame, evolve: bool = False, position: StreamPosition | None = None) -> Version:
         """Add rows, matching columns by name. Raises ``SchemaMismatch`` before anything is written.
 
         With ``evolve``, new columns widen the table and absent ones are null; types must still agree.
@@ -127,7 +135,7 @@ class VersionedTable:
         if current.rule:
             _require_fitting_stamps(widened)
         added = self._folders.write(df.select(*schema.names), current.partition_by)
-        return self._publish(replace(widened, folders=current.folders + added), "append")
+        return self._publish(replace(widened, folders=current.folders + added), "append", position, added)
 
     def overwrite(self, df: DataFrame, position: StreamPosition | None = None) -> Version:
         """Replace all rows. ``df`` may be computed from the table itself."""
@@ -168,8 +176,9 @@ class VersionedTable:
         """Insert, update and delete by key, as one version. Merging a change again alters no row."""
         state = self._under_rule(changes, rule)
         newest = newest_per_key(_checked_changes(changes, state), rule.keys, rule.order_by)
-        state = replace(state, change_folders=state.change_folders + self._folders.write(newest))
-        return self._publish(self._folded_if_due(state), "merge", position)
+        added = self._folders.write(newest)
+        state = replace(state, change_folders=state.change_folders + added)
+        return self._publish(self._folded_if_due(state), "merge", position, added)
 
     def merge_batches(self, changes: DataFrame, rule: ChangeRule, batch_column: str) -> Version:
         """Merge numbered batches in ascending order, one version each, skipping those offered before.
@@ -182,12 +191,11 @@ class VersionedTable:
         newest = newest_per_key(offered, ["_batch", *rule.keys], rule.order_by)
         folders = {int(folder.rsplit("=", 1)[1]): folder for folder in self._folders.write(newest, "_batch")}
         for batch in sorted(folders):
-            state = replace(
-                state,
-                change_folders=[*state.change_folders, folders[batch]],
-                batches_seen=[*state.batches_seen, batch],
-            )
-            state = self._publish(self._folded_if_due(state) if batch == max(folders) else state, "merge", batch=batch)
+            added, seen = [folders[batch]], [*state.batches_seen, batch]
+            state = replace(state, change_folders=state.change_folders + added, batches_seen=seen)
+            if batch == max(folders):
+                state = self._folded_if_due(state)
+            state = self._publish(state, "merge", added=added, batch=batch)
         return self.version()
 
     def compact(self) -> Version:
@@ -211,12 +219,18 @@ class VersionedTable:
         return self._publish(state, "restore")
 
     def _publish(
-        self, state: Version, operation: str, position: StreamPosition | None = None, batch: int | None = None
+        self,
+        state: Version,
+        operation: str,
+        position: StreamPosition | None = None,
+        added: Sequence[str] = (),
+        batch: int | None = None,
     ) -> Version:
         """Publish ``state`` as the successor of the version whose number it still carries."""
-        positions = {**state.stream_positions, **dict([position] if position else [])}
+        if position:
+            state = replace(state, stream_positions={**state.stream_positions, position.source: position.batch_id})
         return self._log.publish(
-            replace(state, number=state.number + 1, operation=operation, batch=batch, stream_positions=positions)
+            replace(state, number=state.number + 1, operation=operation, added_folders=list(added), batch=batch)
         )
 
     def _under_rule(self, changes: DataFrame, rule: ChangeRule) -> Version:

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import json
+import logging
 from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 from millrace.operators.changes import ChangeRule
 from millrace.sources import filesystem
 
+log = logging.getLogger(__name__)
+
 _FILE_NAME = "version.json"
 
 
@@ -21,6 +25,13 @@ class ConcurrentWrite(RuntimeError):
     """Another writer published a version first. Nothing was changed, and the job can be run again."""
 
 
+class StreamPosition(NamedTuple):
+    """How far a source has been read. Stored with the version that it led to, it shows up a replay."""
+
+    source: str
+    batch_id: int
+
+
 @dataclass(frozen=True)
 class Version:
     """One state of a table. Folders are relative to the table's path and never change once listed."""
@@ -30,6 +41,8 @@ class Version:
     schema: str
     folders: list[str]
     partition_by: str | None = None
+    # The rows that this version appended, or the changes that it merged.
+    added_folders: list[str] = field(default_factory=list)
     # Merged changes that readers still apply on top of ``folders``, one row per key in each.
     change_folders: list[str] = field(default_factory=list)
     rule: ChangeRule | None = None
@@ -39,9 +52,16 @@ class Version:
     # The batch that this version merged, and all that have been offered up to it.
     batch: int | None = None
     batches_seen: list[int] = field(default_factory=list)
-    # The last micro-batch taken from each streaming query.
     stream_positions: dict[str, int] = field(default_factory=dict)
 
+    def last_taken(self, source: str) -> int:
+        """The last micro-batch of ``source`` that is part of this version, or -1."""
+        return self.stream_positions.get(source, -1)
+
+    def has_taken(self, position: StreamPosition) -> bool:
+        """Whether a micro-batch is part of this version."""
+        return position.batch_id <= self.last_taken(position.source)
+
 
 class VersionLog:
     """Reads and publishes the versions under ``<table>/_versions``."""
@@ -84,5 +104,6 @@ class VersionLog:
         text = json.dumps(asdict(version), indent=1)
         if not filesystem.publish_once(self._spark, f"{self._folder}/{version.number}", _FILE_NAME, text):
             raise ConcurrentWrite(f"version {version.number} in {self._folder} was published by another writer")
+        log.info("published version %d (%s) in %s", version.number, version.operation, self._folder)
         self._known[version.number] = version
         return version

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -13,6 +14,8 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField, V
 
 from millrace.operators.sketches import frequent_values
 
+log = logging.getLogger(__name__)
+
 SideSize = Literal["small", "large", None]
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
@@ -54,6 +57,7 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     if not hot:
         return HotKeys()
     largest_share = max(row.approx_rows / row.total_rows for row in hot)
+    log.info("salting %d hot values of %s; the largest has %.1f%% of the rows", len(hot), keys, 100 * largest_share)
     return HotKeys(tuple(row.value for row in hot), math.ceil(4 * largest_share * partitions))
 
 
@@ -96,8 +100,10 @@ def join_on(
         return left.join(right, list(keys), how)
     if right_size not in ("small", "large") or how not in _LEFT_DRIVEN:
         raise ValueError(f"right_size must be 'small' or 'large', and the join one of {_LEFT_DRIVEN}")
-    if right_size == "small" and measure_bytes(right) <= broadcast_limit:
-        return left.join(F.broadcast(right), list(keys), how)
+    if right_size == "small":
+        if (size := measure_bytes(right)) <= broadcast_limit:
+            return left.join(F.broadcast(right), list(keys), how)
+        log.warning("the side marked small in the join on %s has %d bytes and is not broadcast", keys, size)
     return salted_join(left, right, keys, how, find_hot_keys(left, keys), hint="merge")
 
 

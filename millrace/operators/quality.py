@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, DoubleType, FloatType, StringType, StructField, TimestampType
 
+from millrace.functions.conditions import is_true
 from millrace.functions.numbers import sum_or_zero
 from millrace.sources.files import read_files, write_files
 from millrace.sources.inline import inline_rows
 
-_OUTCOME = "outcome"
+_QUARANTINED = "quarantined"
 
 
 def _as_exact_text(field: StructField) -> Column:
@@ -66,12 +67,15 @@ class Load:
 
 
 def load_with_quarantine(df: DataFrame, is_valid: Column, path: str, mode: str = "errorifexists") -> Load:
-    """Store valid rows in ``<path>/outcome=loaded`` and all others in ``<path>/outcome=quarantined``.
+    """Store valid rows in ``<path>/quarantined=false`` and all others in ``<path>/quarantined=true``.
 
     Each is a Parquet table of its own. One pass over the input writes both and one commit publishes
     both, so no row ends up in neither.
     """
-    judged = df.withColumn(_OUTCOME, F.when(is_valid, "loaded").otherwise("quarantined"))
-    write_files(judged, path, mode=mode, partition_by=[_OUTCOME])
+    judged = df.withColumn(_QUARANTINED, ~is_true(is_valid))
+    write_files(judged, path, mode=mode, partition_by=[_QUARANTINED])
     stored = read_files(df.sparkSession, path, schema=judged.schema)
-    return Load(*(stored.where(F.col(_OUTCOME) == name).drop(_OUTCOME) for name in ("loaded", "quarantined")))
+    return Load(
+        loaded=stored.where(~F.col(_QUARANTINED)).drop(_QUARANTINED),
+        quarantined=stored.where(F.col(_QUARANTINED)).drop(_QUARANTINED),
+    )

@@ -12,6 +12,8 @@ from millrace.scratch import stage
 
 _SPREAD = "_spread"
 _PLACE = "_place"
+_RANGE = "_range"
+_IS_COPY = "_is_copy"
 
 
 def sort_spread(df: DataFrame, *order: Column) -> DataFrame:
@@ -23,6 +25,32 @@ def sort_spread(df: DataFrame, *order: Column) -> DataFrame:
     return df.withColumn(_SPREAD, F.spark_partition_id()).orderBy(*order, _SPREAD).drop(_SPREAD)
 
 
+def with_next_value(
+    df: DataFrame, keys: Sequence[str], order_by: Sequence[str], value: str, next_as: str
+) -> DataFrame:
+    """Add the ``value`` of the key's following row, as ``lead`` would; a key's rows must differ in ``order_by``.
+
+    A window by key would put all rows of a hot key into one task. Here the rows are cut into even
+    ranges, which may divide a key, and each range is lent a copy of the first row of the next.
+    """
+    ranged = df.repartitionByRange(*keys, *order_by).withColumn(_RANGE, F.spark_partition_id())
+    # The bounds come from a sample, so the rows are stored for both of their uses to see the same ranges.
+    ranged = stage(ranged, "ranges")
+    first_row = F.min(F.struct(*dict.fromkeys([*keys, *order_by, value])))
+    lent = (
+        ranged.groupBy(_RANGE)
+        .agg(first_row.alias("row"))
+        # This window runs over one row per range.
+        .select("row.*", F.lag(_RANGE).over(Window.orderBy(_RANGE)).alias(_RANGE), F.lit(True).alias(_IS_COPY))
+    )
+    return (
+        ranged.unionByName(lent, allowMissingColumns=True)
+        .withColumn(next_as, F.lead(value).over(Window.partitionBy(_RANGE, *keys).orderBy(*order_by)))
+        .where(F.col(_IS_COPY).isNull())
+        .drop(_RANGE, _IS_COPY)
+    )
+
+
 def _require_groups(partition_by: Sequence[str]) -> None:
     if not partition_by:
         raise ValueError("a ranking needs a grouping column, or a single task would sort every row")

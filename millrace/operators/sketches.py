@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +20,6 @@ def estimate_distinct(value: Column, precision_bits: int = 14) -> Column:
     return F.hll_sketch_estimate(sketch)
 
 
-def estimate_quantiles(value: Column, quantiles: Sequence[float], rank_error: float = 0.001) -> Column:
-    """Aggregate: for each quantile, an occurring value whose rank is within ``rank_error`` of it."""
-    return F.percentile_approx(value, list(quantiles), math.ceil(1 / rank_error))
-
-
 def frequent_values(df: DataFrame, value: Column, min_share: float) -> DataFrame:
     """The values that hold more than ``min_share`` of the non-null rows: value, approx_rows, total_rows.
 

@@ -7,7 +7,7 @@ and column by an ordinary aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.conditions import all_present, first_label
@@ -15,12 +15,14 @@ from millrace.functions.json import json_kind, json_members
 from millrace.functions.text import csv_fields, has_form, is_white_space
 from millrace.operators.joins import join_on
 from millrace.scratch import stage
+from millrace.sources.feeds import read_whole_files
 
 # Each of these can hold the values of those before it.
 NUMBER_TYPES = ("int", "bigint", "double")
 OTHER_TYPES = ("boolean", "array", "object")
 
 _FILE = ("feed", "file_name", "file_format")
+_VALUE = "STRUCT<column_name STRING, position INT, text STRING, json VARIANT>"
 
 
 def _csv_value_type(text: Column) -> Column:
@@ -36,8 +38,7 @@ def _csv_value_type(text: Column) -> Column:
     return first_label(types)
 
 
-def _json_value_type(value: Column) -> Column:
-    kind = json_kind(value)
+def _json_value_type(value: Column, kind: Column) -> Column:
     whole = F.when(F.try_variant_get(value, "$", "int").isNull(), "bigint").otherwise("int")
     return F.when(kind == "integer", whole).when(kind == "number", "double").when(kind != "null", kind)
 
@@ -64,23 +65,26 @@ def _lines(files: DataFrame, lines_per_chunk: int) -> DataFrame:
 
 
 def _values(lines: DataFrame) -> DataFrame:
-    """The column, position and type of every value. A line that cannot be read gives one row of nulls."""
+    """One row per value: a CSV field's position and text, or a JSON member. An unreadable line gives nulls."""
+    names, is_json = F.col("names"), F.col("file_format") == "json"
 
-    def value(name: Column, position: Column, value_type: Column) -> Column:
-        return F.struct(name.alias("column_name"), position.alias("position"), value_type.alias("value_type"))
+    def csv_value(field: Column, index: Column) -> Column:
+        text = F.when(F.col("line") != F.col("header"), field)
+        return F.struct(names[index], index + 1, text, F.lit(None)).cast(_VALUE)
 
-    names, is_header = F.col("names"), F.col("line") == F.col("header")
-    from_csv = F.transform(
-        "fields", lambda text, index: value(names[index], index + 1, F.when(~is_header, _csv_value_type(text)))
-    )
-    from_json = F.transform(
-        F.map_entries(json_members(F.col("line"))),
-        lambda member: value(member["key"], F.lit(None).cast("int"), _json_value_type(member["value"])),
-    )
-    is_json = F.col("file_format") == "json"
-    values = F.when(is_json, from_json).when(F.array_size("fields") == F.array_size(names), from_csv)
+    def json_value(member: Column) -> Column:
+        return F.struct(member["key"], F.lit(None), F.lit(None), member["value"]).cast(_VALUE)
+
+    from_csv = F.when(F.array_size("fields") == F.array_size(names), F.transform("fields", csv_value))
+    from_json = F.transform(F.map_entries(json_members(F.col("line"))), json_value)
     split = lines.withColumn("fields", F.when(~is_json, csv_fields(F.col("line"))))
-    return split.select(*_FILE, F.inline_outer(values))
+    return split.select(*_FILE, F.inline_outer(F.when(is_json, from_json).otherwise(from_csv)))
+
+
+def _typed(values: DataFrame) -> DataFrame:
+    """Add each value's type. Done on the exploded rows this is compiled; inside a lambda it would be interpreted."""
+    value_type = F.coalesce(_csv_value_type(F.col("text")), _json_value_type(F.col("json"), F.col("kind")))
+    return values.withColumn("kind", json_kind(F.col("json"))).withColumn("value_type", value_type)
 
 
 def file_columns(files: DataFrame, lines_per_chunk: int = 10_000) -> DataFrame:
@@ -97,7 +101,7 @@ def file_columns(files: DataFrame, lines_per_chunk: int = 10_000) -> DataFrame:
         "string": F.count(value_type) > 0,
     }
     return (
-        _values(_lines(files, lines_per_chunk))
+        _typed(_values(_lines(files, lines_per_chunk)))
         .groupBy(*_FILE, "column_name")
         .agg(
             F.min("position").alias("position"),
@@ -145,3 +149,8 @@ def compare_within_feeds(files: DataFrame) -> DataFrame:
     return columns.join(expected, [*_FILE, "column_name"], "full").select(
         *columns.columns, "feed_type", first_label(findings, otherwise="agrees").alias("finding")
     )
+
+
+def examine_inbox(spark: SparkSession, inbox: str) -> DataFrame:
+    """Infer the columns of all delivered files and compare them; each folder of the inbox is a feed."""
+    return compare_within_feeds(read_whole_files(spark, inbox))

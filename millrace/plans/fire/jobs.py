@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,28 +29,33 @@ STANDARD_REPORTS = {
 }
 
 
-def ingest(spark: SparkSession, csv_path: str, parquet_path: str, table: str, **csv_options) -> DataFrame:
+def ingest(spark: SparkSession, csv_path: str, target: str, table: str, **csv_options) -> DataFrame:
     """Load a CSV export into a new Parquet folder and a managed table, and return the table.
 
     An existing folder fails the job before the table is touched. The CSV is parsed once; the table
     is filled from the Parquet copy.
     """
     schema = SCHEMAS["fire_calls"]
-    write_files(read_files(spark, csv_path, "csv", schema, **csv_options), parquet_path)
-    return replace_table(read_files(spark, parquet_path, schema=schema), table)
+    write_files(read_files(spark, csv_path, "csv", schema, **csv_options), target)
+    return replace_table(read_files(spark, target, schema=schema), table)
 
 
 def publish_reports(calls: DataFrame, output_dir: str, mode: str = "errorifexists") -> dict[str, DataFrame]:
     """Write each standard report to a Parquet folder of its name, and return them as stored.
 
-    The input is not cached: each report reads only its few columns and pushes its filter to the scan.
+    The reports run side by side, so the last small stage of one does not leave the cluster idle. The
+    input is not cached: each report reads only its few columns and pushes its filter to the scan.
     """
-    stored = {}
-    for name, report in STANDARD_REPORTS.items():
-        rows, path = report(calls), f"{output_dir}/{name}"
+    spark = calls.sparkSession
+
+    def publish(name: str) -> DataFrame:
+        rows, path = STANDARD_REPORTS[name](calls), f"{output_dir}/{name}"
         write_files(rows, path, mode=mode)
-        stored[name] = read_files(calls.sparkSession, path, schema=rows.schema)
-    return stored
+        return read_files(spark, path, schema=rows.schema)
+
+    with ThreadPoolExecutor(len(STANDARD_REPORTS)) as pool:
+        running = {name: pool.submit(inheritable_thread_target(spark)(publish), name) for name in STANDARD_REPORTS}
+    return {name: report.result() for name, report in running.items()}
 
 
 def keep_latest_rows(calls: DataFrame, path: str, mode: str = "errorifexists") -> Load:

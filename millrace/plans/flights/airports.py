@@ -17,9 +17,9 @@ from millrace.sources.files import read_csv_inferred
 NAME_COLUMNS = ("airport_code", "city", "state_code", "country")
 
 
-def read_airports_tsv(spark: SparkSession, path: str, **csv_options) -> DataFrame:
+def read_airports_tsv(spark: SparkSession, csv_path: str, **csv_options) -> DataFrame:
     """Read a tab-separated airport list by its header. Names stay text; other columns' types are inferred."""
-    return read_csv_inferred(spark, path, keep_as_text=NAME_COLUMNS, sep="\t", **csv_options)
+    return read_csv_inferred(spark, csv_path, keep_as_text=NAME_COLUMNS, sep="\t", **csv_options)
 
 
 def with_origin_airport(flights: DataFrame, airports: DataFrame, airports_size: SideSize = "small") -> DataFrame:

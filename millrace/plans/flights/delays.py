@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from millrace.functions.conditions import all_present
 from millrace.functions.dates import is_packed_time, packed_month, parse_packed_time
 from millrace.functions.numbers import rounded_mean
-from millrace.operators.aggregates import integer_histogram, pivot_by
+from millrace.operators.aggregates import pivot_by
+from millrace.operators.distributions import integer_histogram, integer_percentiles
 from millrace.operators.ranking import top_ranks
 from millrace.operators.reuse import cached_view, reused
 from millrace.operators.sets import union_all
-from millrace.operators.sketches import estimate_quantiles
 from millrace.plans.flights.terms import HUBS, ROUTE, VERY_LONG_DELAY_MINUTES
 from millrace.scratch import stage
 
@@ -67,15 +67,8 @@ def histogram(flights: DataFrame, low: int = -60, high: int = VERY_LONG_DELAY_MI
 
 
 def percentiles(flights: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Each origin's number of known delays, and an estimate of each percentile as ``p<percent>``."""
-    estimates = estimate_quantiles(F.col("delay"), [percent / 100 for percent in percents])
-    named = (F.col("estimates")[index].alias(f"p{percent}") for index, percent in enumerate(percents))
-    return (
-        flights.where(all_present("delay"))
-        .groupBy("origin")
-        .agg(F.count("*").alias("n_delays"), estimates.alias("estimates"))
-        .select("origin", "n_delays", *named)
-    )
+    """Each origin's number of known delays, and each of their percentiles as ``p<percent>``."""
+    return integer_percentiles(flights, ["origin"], "delay", percents, count_as="n_delays")
 
 
 def square_figures_by_storage(flights: DataFrame, view: str = "delay_squares") -> DataFrame:

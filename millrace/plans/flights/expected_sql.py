@@ -125,7 +125,10 @@ def _shortest_paths(sources: str, legs: str) -> str:
 
 
 AIRPORT_FEWEST_LEGS = (
-    _shortest_paths("['SEA']", "SELECT DISTINCT origin, destination, 1 AS weight FROM flights WHERE origin <> destination")
+    _shortest_paths(
+        "['SEA']",
+        "SELECT DISTINCT origin, destination, 1 AS weight FROM flights WHERE origin <> destination",
+    )
     + "SELECT airport, length::INT AS n_legs FROM paths"
 )
 

@@ -13,10 +13,10 @@ from millrace.sources.files import read_files
 from millrace.sources.schemas import as_text
 
 
-def ingest(spark: SparkSession, inbox: str, path: str, mode: str = "errorifexists") -> Load:
+def ingest(spark: SparkSession, inbox: str, target: str, mode: str = "errorifexists") -> Load:
     """Load the lines that fit the flight schema, and quarantine the others with their text and file name."""
     lines = read_csv_feed(spark, inbox, SCHEMAS["flights"])
-    return load_with_quarantine(lines, F.col("bad_line").isNull(), path, mode)
+    return load_with_quarantine(lines, F.col("bad_line").isNull(), target, mode)
 
 
 def delay_quality(spark: SparkSession, inbox: str) -> DataFrame:

@@ -73,7 +73,7 @@ def flight_delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated median, 90th and 99th percentile of the delay at each origin."""
+    """The median, 90th and 99th percentile of the delay at each origin."""
     return delays.percentiles(load(spark, data_dir, "flights"))
 
 

@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.conditions import first_label
+from millrace.functions.numbers import sum_or_zero
 from millrace.lake.audit import row_changes, version_summary
 from millrace.lake.table import VersionedTable
 from millrace.lake.versions import Version
 from millrace.operators.changes import ChangeRule
 from millrace.operators.columns import pad_columns
+from millrace.operators.sets import union_all
 from millrace.sources.files import read_files
+from millrace.sources.schemas import SchemaMismatch
+
+log = logging.getLogger(__name__)
 
 BOOK_COLUMNS = ("loan_id", "state_code", "funded_cents", "paid_cents")
 
@@ -54,16 +62,39 @@ def upsert(book: VersionedTable, changes: DataFrame) -> DataFrame:
 
     The outcome is 'inserted', 'updated', or 'kept' for a loan that no update names.
     """
-    updates = updates_only(changes)
-    number = book.merge(updates, LOAN_RULE).number
-    known = book.read(number - 1).select("loan_id", F.lit(True).alias("was_known"))
+    version = book.merge(updates_only(changes), LOAN_RULE)
+    known = book.read(version.number - 1).select("loan_id", F.lit(True).alias("was_known"))
     outcomes = (
-        updates.select("loan_id")
-        .distinct()
+        book.stored_changes(version, version.added_folders)
         .join(known, "loan_id", "left")
         .select("loan_id", first_label({"updated": F.col("was_known")}, otherwise="inserted").alias("outcome"))
     )
-    return book.read(number).join(outcomes, "loan_id", "left").fillna({"outcome": "kept"})
+    return book.read(version.number).join(outcomes, "loan_id", "left").fillna({"outcome": "kept"})
+
+
+def offer_appends(book: VersionedTable, offers: Mapping[str, DataFrame]) -> DataFrame:
+    """Append, in turn, those of the named ``offers`` that have the book's columns and types.
+
+    Returns a receipt for each offer: whether it was accepted, and the book's rows and paid amount after it.
+    """
+    receipts = []
+    for offer_no, (name, rows) in enumerate(offers.items(), start=1):
+        try:
+            book.append(rows)
+            accepted = True
+        except SchemaMismatch as mismatch:
+            log.warning("refused the offer %s: %s", name, mismatch)
+            accepted = False
+        receipts.append(
+            book.read().agg(
+                F.lit(offer_no).alias("offer_no"),
+                F.lit(name).alias("offer_name"),
+                F.lit(accepted).alias("accepted"),
+                F.count("*").alias("table_rows"),
+                sum_or_zero("paid_cents").alias("table_paid_cents"),
+            )
+        )
+    return union_all(receipts)
 
 
 def merge_batches(book: VersionedTable, changes: DataFrame) -> Version:

@@ -38,6 +38,8 @@ LOANS_VERSION_READ = f"SELECT {_BOOK} FROM {book_after('batch_no <= 3')}"
 
 LOANS_ROLLBACK = f"SELECT {_BOOK} FROM {book_after('batch_no <> 4')}"
 
+LOANS_COMPACTION = f"SELECT {_BOOK} FROM {book_after('true')}"
+
 LOANS_SCHEMA_EVOLUTION = f"""
 SELECT {_BOOK}, issued_on FROM loans
 UNION ALL BY NAME
@@ -46,6 +48,26 @@ SELECT {_BOOK}, changed_at, pay_channel FROM loan_changes WHERE NOT is_delete
 
 LOANS_AS_OF_TIME = f"""SELECT {_BOOK}, changed_at FROM {book_after("changed_at <= TIMESTAMP '2024-03-15'")}"""
 
+LOAN_VALIDITY_PERIODS = f"""
+SELECT {_BOOK}, changed_at AS valid_from,
+       lead(changed_at) OVER (PARTITION BY loan_id ORDER BY changed_at NULLS FIRST, change_id) AS valid_to
+FROM (
+    SELECT {_BOOK}, changed_at, change_id, is_delete FROM loan_changes
+    UNION ALL
+    SELECT {_BOOK}, NULL, NULL, false FROM loans
+)
+QUALIFY NOT is_delete AND (valid_from = valid_to) IS NOT TRUE
+"""
+
+LOAN_VINTAGE_PROGRESS = f"""
+SELECT year(issued_on)::INT AS issue_year, count(*) AS n_loans,
+       count(*) FILTER (booked.paid_cents >= booked.funded_cents) AS n_repaid_in_book,
+       count(*) FILTER (latest.paid_cents >= latest.funded_cents) AS n_repaid_now,
+       count(*) - count(latest.loan_id) AS n_removed
+FROM loans booked LEFT JOIN {book_after("true")} latest ON latest.loan_id = booked.loan_id
+GROUP BY issue_year
+"""
+
 # Builds every version in full and compares each with the one before.
 _VERSION_COMPARISON = """
 WITH batches AS (

@@ -11,6 +11,7 @@ from millrace.lake.table import VersionedTable
 from millrace.plans.loans import book, model, reports
 from millrace.plans.loans.book import BOOK_COLUMNS
 from millrace.scratch import scratch_path
+from millrace.sources.catalog import Buckets, create_scratch_database, replace_table
 from millrace.sources.datasets import dataset_path, load
 
 
@@ -73,6 +74,12 @@ def loans_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     return book.audit_trail(_merged_book(spark, data_dir))
 
 
+def loans_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all batches and fold them into the book, so that reading it is a plain scan."""
+    table = _merged_book(spark, data_dir)
+    return table.read(table.compact().number)
+
+
 def loans_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """A history table of loans, widened by appending updates that have other columns."""
     loans = load(spark, data_dir, "loans").select(*BOOK_COLUMNS, "issued_on")
@@ -86,6 +93,18 @@ def loans_as_of_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.as_of(loans, changes, datetime(2024, 3, 15))
 
 
+def loan_validity_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state of every loan, with the times from and until which it held."""
+    return reports.validity_periods(load(spark, data_dir, "loans"), load(spark, data_dir, "loan_changes"))
+
+
+def loan_vintage_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repayment progress per year of issue, from a loan table that is bucketed for joins with the feed."""
+    buckets = Buckets("loan_id", int(spark.conf.get("spark.sql.shuffle.partitions")))
+    loans = replace_table(load(spark, data_dir, "loans"), f"{create_scratch_database(spark, 'loans')}.loans", buckets)
+    return reports.progress_by_vintage(loans, load(spark, data_dir, "loan_changes"))
+
+
 def loans_with_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loans that the change feed touches."""
     return reports.touched_by_feed(load(spark, data_dir, "loans"), load(spark, data_dir, "loan_changes"))

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.conditions import first_label
-from millrace.operators.changes import live_rows, merge_changes
+from millrace.operators.changes import live_rows, merge_changes, newest_per_key
 from millrace.operators.joins import SideSize, join_on
-from millrace.plans.loans.book import BOOK_COLUMNS, LOAN_RULE, updates_only
+from millrace.operators.ranking import with_next_value
+from millrace.plans.loans.book import BOOK_COLUMNS, LOAN_RULE, is_repaid, updates_only
 
 
 def as_of(loans: DataFrame, changes: DataFrame, moment: datetime) -> DataFrame:
@@ -20,6 +21,39 @@ def as_of(loans: DataFrame, changes: DataFrame, moment: datetime) -> DataFrame:
     return live_rows(merged, LOAN_RULE).select(*BOOK_COLUMNS, "changed_at")
 
 
+def validity_periods(loans: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every state that a loan was in, from ``valid_from`` until just before ``valid_to``.
+
+    Where ``as_of`` rebuilds one moment, a filter on this table gives any. ``valid_from`` is null for
+    the values in the book, and ``valid_to`` for those that still hold. A delete ends a period and
+    starts none.
+    """
+    distinct_changes = changes.select(*BOOK_COLUMNS, *LOAN_RULE.stamps).distinct()
+    states = distinct_changes.unionByName(loans.select(*BOOK_COLUMNS), allowMissingColumns=True)
+    periods = with_next_value(states, LOAN_RULE.keys, LOAN_RULE.order_by, "changed_at", next_as="valid_to")
+    lasted = F.coalesce(F.col("changed_at") < F.col("valid_to"), F.lit(True))
+    return live_rows(periods.where(lasted), LOAN_RULE).select(
+        *BOOK_COLUMNS, F.col("changed_at").alias("valid_from"), "valid_to"
+    )
+
+
+def progress_by_vintage(loans: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per year of issue: the booked loans, those repaid in the book, and those repaid or removed by now."""
+    latest = newest_per_key(changes.select(*BOOK_COLUMNS, *LOAN_RULE.stamps), LOAN_RULE.keys, LOAN_RULE.order_by)
+    news = latest.select("loan_id", "is_delete", is_repaid().alias("is_repaid_now"))
+    is_repaid_now = F.when(F.col("is_delete").isNull(), is_repaid()).when(~F.col("is_delete"), F.col("is_repaid_now"))
+    return (
+        loans.join(news, "loan_id", "left")
+        .groupBy(F.year("issued_on").alias("issue_year"))
+        .agg(
+            F.count("*").alias("n_loans"),
+            F.count_if(is_repaid()).alias("n_repaid_in_book"),
+            F.count_if(is_repaid_now).alias("n_repaid_now"),
+            F.count_if("is_delete").alias("n_removed"),
+        )
+    )
+
+
 def touched_by_feed(loans: DataFrame, changes: DataFrame) -> DataFrame:
     """The loans that have at least one change, as they stand in the book."""
     return loans.select(*BOOK_COLUMNS).join(changes.select("loan_id").distinct(), "loan_id", "left_semi")

@@ -20,7 +20,7 @@ def picture_sizes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def file_checksums(spark: SparkSession, folder: str, pattern: str = "*.jpg") -> DataFrame:
-    """Modification time in UTC, length and SHA-256 of the files whose names match ``pattern``."""
+    """Modification time in UTC, length and SHA-256 of the files whose names match a pattern."""
     return read_binary_files(spark, folder, pattern).select(
         "file_name", "modified_at", "n_bytes", F.sha2("content", 256).alias("content_sha256")
     )

@@ -6,13 +6,34 @@ Every executor can reach that folder, so what is staged there outlives the loss
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.sources import filesystem
 
+_cleanups: ContextVar[ExitStack | None] = ContextVar("scratch_cleanups", default=None)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, on leaving, the scratch folders and databases that this thread made inside the block.
+
+    Results may be read lazily from those folders, so consume them inside the block. Outside any
+    scope nothing is removed.
+    """
+    with ExitStack() as cleanups:
+        cleanups.callback(_cleanups.reset, _cleanups.set(cleanups))
+        yield
+
+
+def at_scope_exit(cleanup: Callable[[], object]) -> None:
+    """Have the innermost ``scratch_scope``, if there is one, call ``cleanup`` when it ends."""
+    if (cleanups := _cleanups.get()) is not None:
+        cleanups.callback(cleanup)
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder of the session. Only a local session may leave it unset."""
@@ -28,7 +49,9 @@ def scratch_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder at which nothing exists yet."""
-    return filesystem.temporary_path(f"{scratch_root(spark).rstrip('/')}/millrace", label)
+    path = filesystem.temporary_path(f"{scratch_root(spark).rstrip('/')}/millrace", label)
+    at_scope_exit(lambda: filesystem.remove_temporary(spark, path))
+    return path
 
 
 def _write_and_reread(df: DataFrame, path: str) -> DataFrame:
@@ -59,17 +82,3 @@ class RollingStage:
             filesystem.remove_temporary(state.sparkSession, self._path)
         self._path = path
         return stored
-
-
-@contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove, on leaving, the scratch folders that this process made meanwhile.
-
-    Results may be read lazily from those folders, so consume them inside the block.
-    """
-    earlier = filesystem.temporary_paths()
-    try:
-        yield
-    finally:
-        for path in filesystem.temporary_paths() - earlier:
-            filesystem.remove_temporary(spark, path)

@@ -6,15 +6,24 @@ Tables are addressed by qualified name; nothing here changes the session's curre
 from __future__ import annotations
 
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.scratch import scratch_path
+from millrace.scratch import at_scope_exit, scratch_path
 from millrace.sources import filesystem
 from millrace.sources.files import provider, read_options
+from millrace.sources.inline import inline_rows
 from millrace.sources.schemas import Schema, as_struct
 
 
+class Buckets(NamedTuple):
+    """A table layout that lets joins on ``key`` skip the table's shuffle. A hot key makes one large bucket."""
+
+    key: str
+    number: int
+
+
 def sql_name(name: str) -> str:
     """A possibly qualified name, quoted for use in a statement."""
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
@@ -42,6 +51,7 @@ def create_scratch_database(spark: SparkSession, label: str) -> str:
     """Create a database of a new name in the shared scratch folder, and return the name."""
     name = f"{label}_{uuid.uuid4().hex}"
     create_database(spark, name, scratch_path(spark, label))
+    at_scope_exit(lambda: spark.sql(f"DROP DATABASE IF EXISTS {sql_name(name)} CASCADE"))
     return name
 
 
@@ -50,9 +60,11 @@ def drop_table(spark: SparkSession, name: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {sql_name(name)}")
 
 
-def declare_table(spark: SparkSession, name: str, schema: Schema) -> DataFrame:
+def declare_table(spark: SparkSession, name: str, schema: Schema, buckets: Buckets | None = None) -> DataFrame:
     """Create an empty managed Parquet table."""
-    return spark.catalog.createTable(sql_name(name), source="parquet", schema=as_struct(schema).toNullable())
+    layout = f"CLUSTERED BY ({sql_name(buckets.key)}) INTO {buckets.number:d} BUCKETS" if buckets else ""
+    spark.sql(f"CREATE TABLE {sql_name(name)} ({as_struct(schema).toNullable().toDDL()}) USING parquet {layout}")
+    return spark.table(sql_name(name))
 
 
 def _managed_location(spark: SparkSession, name: str) -> str | None:
@@ -74,7 +86,7 @@ def drop_external_table(spark: SparkSession, name: str) -> None:
     drop_table(spark, name)
 
 
-def replace_table(df: DataFrame, name: str) -> DataFrame:
+def replace_table(df: DataFrame, name: str, buckets: Buckets | None = None) -> DataFrame:
     """Store ``df`` as a managed Parquet table in place of any earlier one, and return the table.
 
     The table is declared before it is filled. The files of a stopped run thus belong to a table
@@ -84,7 +96,10 @@ def replace_table(df: DataFrame, name: str) -> DataFrame:
     if location := _managed_location(spark, name):
         filesystem.require_outside(spark, filesystem.input_folders(df), location)
     drop_table(spark, name)
-    declare_table(spark, name, df.schema)
+    declare_table(spark, name, df.schema, buckets)
+    if buckets:
+        # Otherwise every task would write a file for every bucket.
+        df = df.repartition(buckets.number, buckets.key)
     df.write.insertInto(sql_name(name))
     return spark.table(sql_name(name))
 
@@ -116,6 +131,17 @@ def save_external_table(df: DataFrame, name: str, path: str) -> DataFrame:
     return spark.table(sql_name(name))
 
 
+def describe_database(spark: SparkSession, database: str) -> DataFrame:
+    """List the columns of every table in a database, and of the session's views, with the kind of each."""
+    described = []
+    for table in spark.catalog.listTables(sql_name(database)):
+        name = table.name if table.isTemporary else f"{database}.{table.name}"
+        for position, column in enumerate(spark.catalog.listColumns(sql_name(name)), start=1):
+            described.append((table.name, table.tableType.lower(), position, column.name, column.dataType))
+    schema = "table_name STRING, table_kind STRING, position INT, column_name STRING, data_type STRING"
+    return inline_rows(spark, described, schema)
+
+
 def publish_view(df: DataFrame, name: str, application_wide: bool = False) -> DataFrame:
     """Create or replace a view of ``df`` and return it as read by name. No rows are copied.
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.sources import filesystem
+
 SCHEMAS = {
     "flights": "date_code STRING, delay INT, distance INT, origin STRING, destination STRING",
     "airports": "airport_code STRING, city STRING, state_code STRING, country STRING",
@@ -45,3 +47,10 @@ def dataset_path(data_dir: str, name: str) -> str:
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a dataset under its declared schema, which spares the job that would infer one."""
     return spark.read.schema(SCHEMAS[name]).parquet(dataset_path(data_dir, name))
+
+
+def publish_datasets(spark: SparkSession, data_dir: str) -> None:
+    """Make each dataset that is present in ``data_dir`` a session view of its name."""
+    for name in SCHEMAS:
+        if filesystem.exists(spark, dataset_path(data_dir, name)):
+            load(spark, data_dir, name).createOrReplaceTempView(name)

@@ -1,9 +1,9 @@
 """Delivered CSV and JSON files, checked line by line against a declared schema.
 
 Spark's own readers coerce what they can and judge only the columns that a query happens to use.
-These readers judge the whole line and keep the text of a bad one. They return ``file_name``, the
-schema's columns and ``bad_line``; a line has either its values or its ``bad_line``. Files are split
-over tasks like any text, and nothing is shuffled.
+The feed readers here judge the whole line and keep the text of a bad one. They return ``file_name``,
+the schema's columns and ``bad_line``; a line has either its values or its ``bad_line``. Files are
+split over tasks like any text, and nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -88,6 +88,14 @@ def read_json_feed(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return _values_or_bad_line(lines, values, all_of([F.col("members").isNotNull(), *fitting]))
 
 
+def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row for each text file at any depth below ``path``: feed, which is its folder, file_name and file_text."""
+    folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
+    return spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
+        folder.alias("feed"), source_file_name().alias("file_name"), F.col("value").alias("file_text")
+    )
+
+
 def good_lines(feed: DataFrame) -> DataFrame:
     """The parsed lines of a feed, with their file names."""
     return feed.where(F.col("bad_line").isNull()).drop("bad_line")

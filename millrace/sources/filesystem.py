@@ -87,18 +87,12 @@ def temporary_path(parent: str, label: str) -> str:
     return path
 
 
-def temporary_paths() -> frozenset[str]:
-    """The paths from ``temporary_path`` that have not been removed yet."""
-    return frozenset(_temporary_paths)
-
-
 def remove_temporary(spark: SparkSession, path: str) -> None:
     """Remove a folder that this process got from ``temporary_path``. Any other path is refused."""
     if path not in _temporary_paths:
         raise ValueError(f"{path} is not a temporary folder of this run")
     system, location = _locate(spark, path)
     system.delete(location, True)
-    _temporary_paths.discard(path)
 
 
 def input_folders(df: DataFrame) -> set[str]:

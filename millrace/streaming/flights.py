@@ -5,20 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.conditions import is_true
 from millrace.plans.flights.terms import ROUTE, is_delayed
 from millrace.sources.datasets import SCHEMAS
-from millrace.streaming import streams
+from millrace.streaming.streams import watch_folder
+from millrace.streaming.totals import Figure, Totals, drain_into_totals, row_count
 
 
 def keep_route_totals(spark: SparkSession, inbox: str, table_path: str, checkpoint: str, **csv_options) -> DataFrame:
-    """Add the CSV files that have arrived in ``inbox`` to the stored totals per route, and return those."""
-    increments = streams.watch_folder(spark, inbox, "csv", SCHEMAS["flights"], **csv_options).select(
-        *ROUTE,
-        F.lit(1).alias("n_flights"),
-        is_true(is_delayed()).cast("int").alias("n_delayed"),
-        F.col("delay").alias("total_delays"),
-        F.col("delay").alias("max_delay"),
-    )
-    figures = {"n_flights": F.sum, "n_delayed": F.sum, "total_delays": F.sum, "max_delay": F.max}
-    return streams.drain_into_totals(increments, ROUTE, figures, table_path, checkpoint).read()
+    """Add the flight CSV files that have arrived to the stored totals per route, and return those."""
+    figures = {
+        "n_flights": row_count(),
+        "n_delayed": row_count(is_delayed()),
+        "total_delays": Figure(F.sum, F.col("delay")),
+        "max_delay": Figure(F.max, F.col("delay")),
+    }
+    flights = watch_folder(spark, inbox, "csv", SCHEMAS["flights"], **csv_options)
+    return drain_into_totals(flights.select(*ROUTE, "delay"), Totals(ROUTE, figures), table_path, checkpoint)

@@ -1,0 +1,61 @@
+"""Telling the new rows of a stream from those that it has delivered before, however long ago.
+
+Without a watermark, ``dropDuplicates`` would hold every row in executor state for ever, and send all
+copies of a row to one task. A ledger holds the rows in a Parquet table instead, with a folder per
+month, so a micro-batch is compared only with the months in which it has rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from millrace.lake.table import VersionedTable
+from millrace.lake.versions import StreamPosition
+
+BROADCAST_LIMIT_ROWS = 1_000_000
+
+_MONTH = "month"
+
+
+class Ledger:
+    """An append-only table of the different rows of a stream. ``dated_by`` names their date or time column."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        dated_by: str,
+        broadcast_limit: int = BROADCAST_LIMIT_ROWS,
+    ):
+        self.table = VersionedTable.declare(spark, path, StructType([*schema]).add(_MONTH, "integer"), _MONTH)
+        self._month = F.coalesce(F.year(dated_by) * 100 + F.month(dated_by), F.lit(0))
+        self._broadcast_limit = broadcast_limit
+
+    def record(self, batch: DataFrame, position: StreamPosition) -> None:
+        """Append one copy of each row of ``batch`` that the ledger does not hold yet."""
+        if self.table.version().has_taken(position):
+            return
+        offered = batch.withColumn(_MONTH, self._month)
+        known = self._possible_matches(offered).withColumn("_is_known", F.lit(True))
+        # An aggregate rather than an anti join: copies collapse where they are read, and null equals null.
+        new = (
+            offered.withColumn("_is_known", F.lit(False))
+            .unionByName(known)
+            .groupBy(*offered.columns)
+            .agg(F.bool_or("_is_known").alias("_is_known"))
+            .where(~F.col("_is_known"))
+        )
+        self.table.append(new.drop("_is_known"), position=position)
+
+    def _possible_matches(self, offered: DataFrame) -> DataFrame:
+        """The recorded rows of the same months; for a small batch, just those that share a hash with it."""
+        rows_per_month = dict(offered.groupBy(_MONTH).count().collect())
+        recorded = self.table.read().where(F.col(_MONTH).isin(list(rows_per_month)))
+        if sum(rows_per_month.values()) > self._broadcast_limit:
+            return recorded
+        row_hash = F.xxhash64(*offered.columns).alias("_hash")
+        hashes = F.broadcast(offered.select(row_hash))
+        return recorded.select("*", row_hash).join(hashes, "_hash", "left_semi").drop("_hash")

@@ -8,12 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.conditions import is_true
 from millrace.lake.table import VersionedTable
 from millrace.plans.loans.book import LOAN_RULE, is_repaid, read_with_last_change, updates_only
 from millrace.sources.datasets import SCHEMAS
 from millrace.sources.files import read_files
 from millrace.streaming import streams
+from millrace.streaming.totals import Figure, Totals, drain_distinct_into_totals, row_count
 
 SCHEMA = SCHEMAS["loan_changes"]
 
@@ -23,7 +23,7 @@ def _changes(spark: SparkSession, folder: str, source_options: dict) -> DataFram
 
 
 def ingest_changes(spark: SparkSession, inbox: str, table_path: str, checkpoint: str, **source_options) -> DataFrame:
-    """Append the Parquet files that arrive in ``inbox`` to a table, every delivered row exactly once."""
+    """Append the Parquet files that have arrived to a table, every delivered row exactly once."""
     streams.drain_into_folder(_changes(spark, inbox, source_options), table_path, checkpoint)
     return read_files(spark, table_path, schema=SCHEMA)
 
@@ -40,14 +40,14 @@ def keep_state_totals(
 ) -> DataFrame:
     """Follow a growing table of changes, and count the updates per state, each once however often it comes."""
     updates = updates_only(_changes(spark, changes_table, source_options)).select(
-        "change_id",
-        "state_code",
-        is_true(is_repaid()).cast("int").alias("n_repaid"),
-        F.col("changed_at").alias("last_changed_at"),
+        "change_id", "changed_at", "state_code", is_repaid().alias("is_repaid")
     )
-    new = streams.first_sightings(updates).withColumn("n_changes", F.lit(1))
-    figures = {"n_changes": F.sum, "n_repaid": F.sum, "last_changed_at": F.max}
-    return streams.drain_into_totals(new, ["state_code"], figures, table_path, checkpoint).read()
+    figures = {
+        "n_changes": row_count(),
+        "n_repaid": row_count("is_repaid"),
+        "last_changed_at": Figure(F.max, F.col("changed_at")),
+    }
+    return drain_distinct_into_totals(updates, "changed_at", Totals(["state_code"], figures), table_path, checkpoint)
 
 
 def keep_daily_activity(
@@ -64,11 +64,9 @@ def keep_daily_activity(
     facts = _changes(spark, inbox, source_options).select(
         F.col("changed_at").cast("date").alias("change_date"), F.inline(F.array(happened, was_active))
     )
-    counted = {
-        "n_changes": F.col("change_id").isNotNull(),
-        "n_deletes": F.col("is_delete"),
-        "n_loans": F.col("loan_id").isNotNull(),
+    figures = {
+        "n_changes": row_count("change_id IS NOT NULL"),
+        "n_deletes": row_count("is_delete"),
+        "n_loans": row_count("loan_id IS NOT NULL"),
     }
-    new = streams.first_sightings(facts).withColumns({name: fact.cast("int") for name, fact in counted.items()})
-    figures = dict.fromkeys(counted, F.sum)
-    return streams.drain_into_totals(new, ["change_date"], figures, table_path, checkpoint).read()
+    return drain_distinct_into_totals(facts, "change_date", Totals(["change_date"], figures), table_path, checkpoint)

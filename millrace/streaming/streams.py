@@ -1,4 +1,4 @@
-"""Sources, sinks and state for streams that are drained in runs.
+"""Sources and sinks for streams that are drained in runs.
 
 A run takes all input that is waiting and then stops. Its checkpoint, a folder on shared storage,
 tells the next run where to go on. There are no watermarks, since no row may be dropped for being late.
@@ -6,20 +6,19 @@ tells the next run where to go on. There are no watermarks, since no row may be
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import logging
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from millrace.lake.table import StreamPosition, VersionedTable
+from millrace.lake.table import VersionedTable
+from millrace.lake.versions import StreamPosition
 from millrace.operators.changes import ChangeRule
 from millrace.sources.files import provider, read_options
-from millrace.sources.inline import inline_rows
 from millrace.sources.schemas import Schema
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+log = logging.getLogger(__name__)
 
 
 def watch_folder(spark: SparkSession, path: str, fmt: str, schema: Schema, **options) -> DataFrame:
@@ -30,92 +29,38 @@ def watch_folder(spark: SparkSession, path: str, fmt: str, schema: Schema, **opt
     return spark.readStream.load(path, format=provider(fmt), schema=schema, **read_options(fmt, **options))
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Pass each different row once, in the micro-batch in which it first arrives.
-
-    ``dropDuplicates`` would shuffle every copy of a row to one task. This is an aggregate, so copies
-    collapse where they are read. A row is new if all its sightings carry the same micro-batch time.
-    The state holds one entry per different row, for as long as the checkpoint lives.
-    """
-    return (
-        stream.withColumn("_seen", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_seen") == F.max("_seen")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
-
-
-def _drain(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
-    """Run until the waiting input is taken. State goes to RocksDB unless the session names a store."""
-    store_is_chosen = spark.conf.get(_STATE_STORE, None) is not None
-    if not store_is_chosen:
-        spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    finally:
-        if not store_is_chosen:
-            spark.conf.unset(_STATE_STORE)
+def _drain(writer: DataStreamWriter, checkpoint: str) -> None:
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    log.info("stream %s has taken all waiting input", query.id)
 
 
 def drain_into_folder(stream: DataFrame, path: str, checkpoint: str) -> None:
     """Append a stream to a Parquet table. Spark's log in that folder makes each row count exactly once."""
-    _drain(stream.sparkSession, stream.writeStream.format("parquet").option("path", path), checkpoint)
+    _drain(stream.writeStream.format("parquet").option("path", path), checkpoint)
+
 
+def drain_in_batches(stream: DataFrame, store: Callable[[DataFrame, StreamPosition], None], checkpoint: str) -> None:
+    """Call ``store`` with each micro-batch and its position.
 
-def _drain_into_versions(
-    stream: DataFrame, table: VersionedTable, checkpoint: str, store: Callable[[DataFrame, StreamPosition], object]
-) -> None:
-    """Call ``store`` for each micro-batch that ``table`` has not taken yet."""
+    After a stop, the last micro-batch may come again under the same position.
+    """
 
     def take(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        position = StreamPosition(query_id, batch_id)
-        if table.has_taken(position):
-            # A replayed micro-batch must still be computed, for its state to be saved.
-            batch.write.format("noop").mode("append").save()
-        else:
-            store(batch, position)
+        store(batch, StreamPosition(query_id, batch_id))
 
-    _drain(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(take), checkpoint)
+    _drain(stream.writeStream.foreachBatch(take), checkpoint)
 
 
 def drain_into_merge(changes: DataFrame, table: VersionedTable, rule: ChangeRule, checkpoint: str) -> None:
     """Merge a stream of changes into ``table``, one version per micro-batch."""
-    _drain_into_versions(changes, table, checkpoint, lambda batch, position: table.merge(batch, rule, position))
-
-
-def drain_into_totals(
-    stream: DataFrame,
-    keys: Sequence[str],
-    figures: Mapping[str, Callable[[str], Column]],
-    path: str,
-    checkpoint: str,
-) -> VersionedTable:
-    """Keep running totals of a stream in the versioned table at ``path``, which is created if absent.
-
-    ``figures`` maps columns of the stream to an aggregate that can be applied to its own results,
-    such as ``F.sum`` or ``F.max``. Totals and stream position are published together, so a stop at
-    any moment neither loses nor doubles a micro-batch.
-    """
-    spark = stream.sparkSession
-    increments = stream.select(*keys, *figures)
-
-    def total(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(*(aggregate(name).alias(name) for name, aggregate in figures.items()))
-
-    table = VersionedTable(spark, path)
-    if not table.exists():
-        table = VersionedTable.create(inline_rows(spark, [], total(increments).schema), path)
 
-    def add(batch: DataFrame, position: StreamPosition) -> None:
-        if set(table.version().stream_positions) - {position.query_id}:
-            raise ValueError(f"the totals at {path} belong to another checkpoint; adding to them would count twice")
-        table.overwrite(total(batch.unionByName(table.read())), position)
+    def merge(batch: DataFrame, position: StreamPosition) -> None:
+        if not table.version().has_taken(position):
+            table.merge(batch, rule, position)
 
-    _drain_into_versions(increments, table, checkpoint, add)
-    return table
+    drain_in_batches(changes, merge, checkpoint)

@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.lake.versions import Version, VersionLog
+from millrace.sources import filesystem
 from millrace.sources.datasets import SCHEMAS, dataset_path
 
 
@@ -82,19 +82,22 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 @contextmanager
-def stopped_at_version(number: int, after_publishing: bool = False) -> Iterator[None]:
-    """Expect the block to die just before, or just after, it publishes the version of that number."""
-    publish = VersionLog.publish
+def stopped_at_version(number: int, after_publishing: bool = False, table_name: str = "") -> Iterator[None]:
+    """Expect the block to die just before, or just after, it publishes the version of that number.
 
-    def publish_or_die(log: VersionLog, version: Version) -> Version:
-        if version.number != number or after_publishing:
-            publish(log, version)
-        if version.number == number:
-            raise RuntimeError("stopped by the test")
-        return version
+    With ``table_name``, only the table in a folder of that name is watched.
+    """
+    publish = filesystem.publish_once
+
+    def publish_or_die(spark: SparkSession, folder: str, *content: str) -> bool:
+        if not folder.endswith(f"{table_name}/_versions/{number}"):
+            return publish(spark, folder, *content)
+        if after_publishing:
+            publish(spark, folder, *content)
+        raise RuntimeError("stopped by the test")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-        patch.setattr(VersionLog, "publish", publish_or_die)
+        patch.setattr(filesystem, "publish_once", publish_or_die)
         yield
 
 

@@ -7,9 +7,10 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.scratch import scratch_scope
 from millrace.sources import catalog
 from millrace.sources.files import write_files
-from tests.support import files_under, write_folder
+from tests.support import files_under, plan_of, write_folder
 
 
 @pytest.fixture
@@ -34,6 +35,23 @@ def test_dropping_a_managed_table_removes_its_files(spark, database, tmp_path):
     assert not files_under(tmp_path)
 
 
+def test_a_scratch_database_goes_with_its_scope(spark):
+    with scratch_scope():
+        name = catalog.create_scratch_database(spark, "test")
+        catalog.replace_table(spark.range(3), f"{name}.numbers")
+    assert not spark.catalog.databaseExists(name)
+
+
+def test_bucketed_tables_have_a_file_per_bucket_and_join_without_a_shuffle(spark, database):
+    evens, thirds = (
+        catalog.replace_table(spark.range(0, 600, step), f"{database}.every_{step}", catalog.Buckets("id", 4))
+        for step in (2, 3)
+    )
+    both = evens.join(thirds.hint("merge"), "id")
+    assert (len(evens.inputFiles()), both.count()) == (4, 100)
+    assert "Exchange" not in plan_of(both)
+
+
 def test_a_table_can_be_replaced_after_a_failed_load(spark, database):
     failing = spark.range(100).where(F.assert_true(F.col("id") < 99).isNull())
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):

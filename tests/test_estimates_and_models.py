@@ -39,7 +39,8 @@ def test_frequent_addresses(spark, data_dir):
 
 
 def test_delay_percentiles(spark, data_dir):
-    delays = dict(run_sql(data_dir, "SELECT origin, list_sort(list(delay)) FROM flights WHERE delay NOT NULL GROUP BY 1")[1])
+    statement = "SELECT origin, list_sort(list(delay)) FROM flights WHERE delay NOT NULL GROUP BY 1"
+    delays = dict(run_sql(data_dir, statement)[1])
     found = QUERIES["approx_delay_percentiles"](spark, data_dir).collect()
     assert {row.origin: row.n_delays for row in found} == {origin: len(values) for origin, values in delays.items()}
     for origin, n_delays, *estimates in found:
@@ -71,7 +72,8 @@ def test_probabilities_rank_well_and_are_calibrated(spark, sample_dir, name, col
 def test_response_model_beats_the_mean(spark, sample_dir):
     _, [(mean,)] = run_sql(sample_dir, f"SELECT avg(delay) {USABLE_CALLS} < 2021")
     rows = QUERIES["fire_response_model"](spark, sample_dir).collect()
-    assert fmean(abs(row.delay - row.predicted_delay) for row in rows) <= 0.8 * fmean(abs(row.delay - mean) for row in rows)
+    model_error = fmean(abs(row.delay - row.predicted_delay) for row in rows)
+    assert model_error <= 0.8 * fmean(abs(row.delay - mean) for row in rows)
 
 
 @pytest.mark.parametrize(

@@ -47,7 +47,7 @@ def test_json_values_are_not_coerced(spark, tmp_path):
 def test_flight_lines_are_loaded_or_quarantined(spark, tmp_path):
     stored = flight_feed.ingest(spark, inbox_of(tmp_path, "flights_csv"), str(tmp_path / "out"))
     assert dict(stored.loaded.groupBy("file_name").count().collect()) == {"f0": 4, "f2": 1, "f4": 1}
-    quarantine = spark.read.parquet(str(tmp_path / "out" / "outcome=quarantined"))
+    quarantine = spark.read.parquet(str(tmp_path / "out" / "quarantined=true"))
     assert dict(quarantine.groupBy("file_name").count().collect()) == {"f1": 6, "f2": 5, "f3": 1}
     assert quarantine.where("file_name = 'f3'").first().bad_line == "long " * 3000
 
@@ -81,7 +81,8 @@ def test_broken_json_lines_are_set_aside(spark, tmp_path):
     rows = [("é\n", "", 2**63 - 1), (None, None, None), (None, None, None), (None, None, -1)]
     assert bag(stored) == bag(("f0", *row) for row in rows)
     assert list(target.glob("*.json.snappy"))
-    assert dict(spark.read.parquet(str(quarantine)).groupBy("file_name").count().collect()) == {"f1": 5, "f2": 6, "f3": 5}
+    broken = spark.read.parquet(str(quarantine))
+    assert dict(broken.groupBy("file_name").count().collect()) == {"f1": 5, "f2": 6, "f3": 5}
     assert spark.sql("SELECT max(count) FROM route_summaries_json").first() == (2**63 - 1,)
 
 
@@ -94,7 +95,8 @@ def test_outputs_may_not_overlap_the_inbox(spark, tmp_path):
 
 
 def delivered(spark, feed: str, **texts: str):
-    return inline_rows(spark, [(feed, *file) for file in texts.items()], "feed STRING, file_name STRING, file_text STRING")
+    files = [(feed, *file) for file in texts.items()]
+    return inline_rows(spark, files, "feed STRING, file_name STRING, file_text STRING")
 
 
 @pytest.mark.parametrize("lines_per_chunk", [1, 2, 1000])
@@ -129,7 +131,8 @@ def test_types_come_from_all_lines_of_a_file(spark, lines_per_chunk):
 
 def test_files_are_compared_with_their_own_feed(spark):
     usual = dict.fromkeys(("u1", "u2", "u3"), "n,s\n1,a")
-    unusual = {"typed": "n,s\nNA,a", "moved": "s,n\na,1", "other": "n,t\n1,a", "bare": "n,s", "void": " \n", "cut": "n,s\n1,a\n2"}
+    unusual = {"typed": "n,s\nNA,a", "moved": "s,n\na,1", "other": "n,t\n1,a"}
+    unusual |= {"bare": "n,s", "void": " \n", "cut": "n,s\n1,a\n2"}
     files = delivered(spark, "one", **usual, **unusual).union(delivered(spark, "two", alone="n\nNA"))
     findings = compare_within_feeds(files).where("finding <> 'agrees'").select("file_name", "column_name", "finding")
     assert bag(findings) == bag(

@@ -25,7 +25,8 @@ from tests.support import bag, files_under, write_folder
 
 @pytest.fixture
 def mixed(spark):
-    rows = [(text, 2**40, 0.1, Decimal("1.25"), date(1900, 1, 1), datetime(2024, 3, 10, 2, 30, 0, 123456)) for text in ODD_TEXTS]
+    moment = datetime(2024, 3, 10, 2, 30, 0, 123456)
+    rows = [(text, 2**40, 0.1, Decimal("1.25"), date(1900, 1, 1), moment) for text in ODD_TEXTS]
     schema = "text STRING, whole BIGINT, part FLOAT, money DECIMAL(9,2), day DATE, moment TIMESTAMP_NTZ"
     return inline_rows(spark, [*rows, *rows[:3], (None,) * 6], schema)
 
@@ -149,7 +150,7 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 def test_scratch_folders_go_with_their_scope_and_no_others(spark, tmp_path):
     outer = folder_of(scratch.stage(spark.range(1), "outer"))
-    with scratch.scratch_scope(spark):
+    with scratch.scratch_scope():
         rolling = scratch.RollingStage("state")
         first = rolling.advance(spark.range(3))
         superseded, newest = folder_of(first), folder_of(rolling.advance(first.where("id > 0")))

@@ -1,4 +1,4 @@
-"""Jobs on files and tables, called directly and from the command line."""
+"""Jobs on files and tables."""
 
 from __future__ import annotations
 
@@ -8,17 +8,16 @@ from datetime import datetime
 import pytest
 from pyspark.errors import AnalysisException
 
-from millrace.cli import COMMANDS, main
-from millrace.lake.table import VersionedTable
 from millrace.plans.blogs import audience, posts
 from millrace.plans.fire import jobs as fire
 from millrace.plans.flights import airports, listings
 from millrace.plans.flights import jobs as flights
 from millrace.plans.loans import book
-from millrace.plans.loans.expected_sql import LOANS_ROLLBACK, LOANS_VERSION_READ, book_after
+from millrace.plans.loans import reports as loan_reports
+from millrace.plans.loans.expected_sql import LOANS_ROLLBACK, book_after
 from millrace.plans.routes import jobs as routes
 from millrace.sources.catalog import create_scratch_database, publish_view
-from millrace.sources.datasets import dataset_path, load
+from millrace.sources.datasets import load
 from millrace.sources.files import write_files
 from millrace.sources.schemas import SchemaMismatch
 from tests.support import assert_matches_sql, bag, files_under, stopped_at_version, write_folder
@@ -124,7 +123,8 @@ def test_invalid_posts_are_quarantined_whole(spark, awkward_dir, tmp_path):
 
 def test_channels_must_fit_their_schema(spark, awkward_dir):
     rows = load(spark, awkward_dir, "blog_posts")
-    assert bag(audience.hits_by_channel(rows, [("unused", ["x", None]), ("bare", [])])) == bag([("unused", 0, 0), ("bare", 0, 0)])
+    totals = audience.hits_by_channel(rows, [("unused", ["x", None]), ("bare", [])])
+    assert bag(totals) == bag([("unused", 0, 0), ("bare", 0, 0)])
     with pytest.raises(SchemaMismatch):
         audience.hits_by_channel(rows, [("social", "forum")])
     with pytest.raises(ValueError, match="only once"):
@@ -150,60 +150,30 @@ def test_upserting_again_leaves_the_values(spark, awkward_dir, tmp_path):
 
 @pytest.mark.parametrize("stop", [4, 5, 6])
 def test_a_rollback_survives_a_stop_and_keeps_the_undone_version(spark, sample_dir, tmp_path, stop):
-    table, changes = book.create_book(load(spark, sample_dir, "loans"), str(tmp_path)), load(spark, sample_dir, "loan_changes")
+    table = book.create_book(load(spark, sample_dir, "loans"), str(tmp_path))
+    changes = load(spark, sample_dir, "loan_changes")
     with stopped_at_version(stop):
         book.merge_and_undo(table, changes, bad_batch=4)
     for _ in range(2):
         book.merge_and_undo(table, changes, bad_batch=4)
-    assert [version.batch or version.operation for version in table.history()] == ["create", 1, 2, 3, 4, "restore", 5, 6]
+    steps = [version.batch or version.operation for version in table.history()]
+    assert steps == ["create", 1, 2, 3, 4, "restore", 5, 6]
     assert_matches_sql(table.read(), sample_dir, LOANS_ROLLBACK)
     assert_matches_sql(table.read(4, with_order=True), sample_dir, f"FROM {book_after('batch_no <= 4')}")
 
 
-@pytest.mark.parametrize("argv", [[], ["candy-counts"], ["candy-counts", "a", "b"], ["query", "nothing", "a"]])
-def test_wrong_arguments_give_usage_and_a_failing_exit(capsys, argv):
-    with pytest.raises(SystemExit) as stop:
-        main(argv)
-    assert stop.value.code == 2
-    assert capsys.readouterr().err.startswith("usage: millrace")
-
-
-@pytest.mark.parametrize("command", COMMANDS)
-def test_every_command_has_help(capsys, command):
-    with pytest.raises(SystemExit) as stop:
-        main([command, "--help"])
-    assert stop.value.code == 0
-    assert f"usage: millrace {command}" in capsys.readouterr().out
-
-
-def test_candy_command(spark, tmp_path, capsys):
-    path = write_folder(tmp_path, {"a.csv": "State,Color,Count\nCA,Red,2\nCA,Red,3\nTX,Red,9\n"})
-    assert main(["candy-counts", path]) == 0
-    all_states, california = capsys.readouterr().out.replace(" ", "").split("CA:")
-    assert all_states.index("2rows") < all_states.index("|TX|Red|9|") < all_states.index("|CA|Red|5|")
-    assert "|CA|Red|5|" in california and "TX" not in california
-
-
-def test_fire_reports_command_writes_every_report(spark, sample_dir, tmp_path):
-    main(["fire-reports", dataset_path(sample_dir, "fire_calls"), str(tmp_path)])
-    counts = {name: spark.read.parquet(str(tmp_path / name)).count() for name in fire.STANDARD_REPORTS}
-    summary = spark.read.parquet(str(tmp_path / "summary")).first()
-    assert (counts["call_types"], counts["call_timestamps"]) == (summary.distinct_call_types, summary.n_rows)
-
-
-def test_lake_commands(spark, sample_dir, tmp_path, capsys):
-    loans, path = dataset_path(sample_dir, "loans"), str(tmp_path / "book")
-    main(["lake-convert", loans, str(tmp_path / "loans")])
-    assert_matches_sql(VersionedTable(spark, str(tmp_path / "loans")).read(), sample_dir, "FROM loans")
-    main(["loans-create", loans, path])
-    main(["loans-merge", dataset_path(sample_dir, "loan_changes"), path])
-    main(["lake-restore", path, "3"])
-    main(["lake-compact", path])
-    main(["lake-history", path])
-    assert capsys.readouterr().out.split()[-8:] == "6 merge batch 6 7 restore 8 compact".split()
-    assert_matches_sql(VersionedTable(spark, path).read(), sample_dir, LOANS_VERSION_READ)
-
-
-def test_query_command_keeps_its_output_when_scratch_goes(spark, sample_dir, tmp_path):
-    main(["query", "loans_version_read", sample_dir, "--output", str(tmp_path / "out")])
-    assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), sample_dir, LOANS_VERSION_READ)
+def test_only_fitting_offers_are_appended(spark, awkward_dir, tmp_path, caplog):
+    table = book.create_book(load(spark, awkward_dir, "loans"), str(tmp_path))
+    rows = table.read().where("loan_id = 6")
+    receipts = book.offer_appends(table, {"cut": rows.drop("state_code"), "turned": rows.select(rows.columns[::-1])})
+    assert bag(receipts) == bag([(1, "cut", False, 7, 250), (2, "turned", True, 8, 350)])
+    assert table.version().number == 1
+    assert "cut: column state_code is missing" in caplog.text
+
+
+@pytest.mark.parametrize("moment", [datetime(2023, 1, 1), datetime(2024, 2, 1), datetime(2024, 3, 15)])
+def test_validity_periods_give_the_book_at_any_moment(spark, awkward_dir, moment):
+    loans, changes = load(spark, awkward_dir, "loans"), load(spark, awkward_dir, "loan_changes")
+    periods = loan_reports.validity_periods(loans, changes).collect()
+    valid = [row[:-1] for row in periods if (row.valid_from or datetime.min) <= moment < (row.valid_to or datetime.max)]
+    assert bag(valid) == bag(loan_reports.as_of(loans, changes, moment))

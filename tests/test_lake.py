@@ -110,6 +110,22 @@ def test_appends_match_by_name_and_widen_on_request(table, rows):
             table.append(misfit, evolve=True)
 
 
+def test_appended_rows_can_be_followed_until_something_else_happens(table, rows):
+    table.append(rows((4, "d")))
+    table.append(rows((5, "e")))
+    assert bag(table.appended_rows(-1, 1)) == bag([*START, (4, "d")])
+    assert (bag(table.appended_rows(1, 2)), bag(table.appended_rows(2, 2))) == (bag([(5, "e")]), bag([]))
+    table.delete_where("key = 4")
+    with pytest.raises(ValueError, match="not appends"):
+        table.appended_rows(1, 3)
+
+
+def test_declaring_keeps_an_existing_table_and_checks_its_columns(spark, table, rows):
+    assert bag(VersionedTable.declare(spark, table.path, rows().schema).read()) == bag(START)
+    with pytest.raises(SchemaMismatch, match="text is missing"):
+        VersionedTable.declare(spark, table.path, rows().drop("text").schema)
+
+
 def test_a_merge_writes_only_its_changes(table, changes):
     merged = table.merge(changes((1, 1, 5, False, "old"), (1, 1, 6, False, None), (1, 9, 1, True, None)), RULE)
     assert merged.folders == table.version(0).folders
@@ -174,7 +190,9 @@ def test_a_random_history_agrees_with_a_dictionary(spark, rows, changes, tmp_pat
     for step in "merge merge delete merge update restore merge merge merge delete merge compact merge".split():
         state = dict(states[-1])
         if step == "merge":
-            batch = [(1, chance.randrange(9), next(times), chance.random() < 0.25, chance.choice("abc")) for _ in range(7)]
+            batch = [
+                (1, chance.randrange(9), next(times), chance.random() < 0.25, chance.choice("abc")) for _ in range(7)
+            ]
             table.merge(changes(*batch), RULE)
             for _, key, *change in batch:
                 state[key] = max(state.get(key, (-1,)), tuple(change), key=lambda entry: entry[0])

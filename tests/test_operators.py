@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from pyspark import StorageLevel
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from millrace.operators import aggregates, joins, ranking, sketches
+from millrace.operators import aggregates, distributions, joins, ranking, sketches
 from millrace.operators.changes import newest_per_key
 from millrace.operators.columns import pad_columns, parse_columns
 from millrace.operators.quality import load_with_quarantine, profile_columns
@@ -24,7 +27,8 @@ def skewed(spark):
     """Half of the rows are exact copies with key 0; a few keys are null."""
     is_copy = F.col("id") % 2 == 0
     key = F.when(is_copy, 0).when(F.col("id") % 101 != 0, F.col("id") % 500)
-    return spark.range(N_ROWS, numPartitions=16).select(key.alias("key"), F.when(is_copy, 99).otherwise(F.col("id") % 7).alias("n"))
+    n = F.when(is_copy, 99).otherwise(F.col("id") % 7)
+    return spark.range(N_ROWS, numPartitions=16).select(key.alias("key"), n.alias("n"))
 
 
 @pytest.fixture
@@ -96,14 +100,27 @@ def test_tied_winners_stay_in_the_tasks_that_read_them(skewed):
     assert largest_partition(winners) <= N_ROWS / 16
 
 
+@pytest.mark.parametrize("n_rows", [0, 3, N_ROWS])
+def test_next_values_are_those_of_lead_and_a_hot_key_is_divided(spark, fixed_partitions, n_rows):
+    n = F.col("id")
+    key = F.when(n % 2 == 0, 7).when(n % 9 != 0, n % 50)
+    rows = spark.range(n_rows).select("id", key.alias("key"), F.nullif(n % 5, F.lit(0)).alias("value"))
+    result = ranking.with_next_value(rows, ["key"], ["id"], "value", "next")
+    assert bag(result) == bag(rows.withColumn("next", F.lead("value").over(Window.partitionBy("key").orderBy("id"))))
+    if n_rows == N_ROWS:
+        assert largest_partition(result.where("key = 7")) < N_ROWS / 3
+
+
 def test_partial_means_merge_into_the_whole_mean(spark):
-    rows = inline_rows(spark, [(1, "a", 20), (2, "a", 25), (2, "a", 30), (3, "a", None), (1, None, None)], ["part", "g", "n"])
+    values = [(1, "a", 20), (2, "a", 25), (2, "a", 30), (3, "a", None), (1, None, None)]
+    rows = inline_rows(spark, values, ["part", "g", "n"])
     partials = aggregates.mean_by(rows, ["part", "g"], "n", "count", "mean")
     assert bag(aggregates.merge_means(partials, ["g"], "count", "mean")) == bag([("a", 3, 25.0), (None, 0, None)])
 
 
 def test_pivot_keeps_groups_without_a_listed_value(spark):
-    rows = inline_rows(spark, [("a", 1, 4), ("a", 1, 6), ("a", 2, 1), ("b", 3, 9), (None, None, 9)], ["g", "month", "n"])
+    values = [("a", 1, 4), ("a", 1, 6), ("a", 2, 1), ("b", 3, 9), (None, None, 9)]
+    rows = inline_rows(spark, values, ["g", "month", "n"])
     pivoted = aggregates.pivot_by(rows, ["g"], "month", {2: "feb", 1: "jan"}, {"sum": F.sum("n"), "max": F.max("n")})
     assert pivoted.columns == ["g", "feb_sum", "feb_max", "jan_sum", "jan_max"]
     assert bag(pivoted) == bag([("a", 1, 1, 10, 6), ("b", *[None] * 4), (None,) * 5])
@@ -111,9 +128,26 @@ def test_pivot_keeps_groups_without_a_listed_value(spark):
 
 def test_histogram_has_no_gaps_and_a_limited_width(spark):
     rows = inline_rows(spark, [(-9,), (1,), (1,), (50,), (None,)], "n INT")
-    assert bag(aggregates.integer_histogram(rows, "n", 0, 3)) == bag([(0, 1, 1), (1, 2, 3), (2, 0, 3), (3, 1, 4)])
+    assert bag(distributions.integer_histogram(rows, "n", 0, 3)) == bag([(0, 1, 1), (1, 2, 3), (2, 0, 3), (3, 1, 4)])
     with pytest.raises(ValueError, match="bins"):
-        aggregates.integer_histogram(rows, "n", 0, 10**9)
+        distributions.integer_histogram(rows, "n", 0, 10**9)
+
+
+def test_percentiles_are_exact_across_blocks_and_take_one_scan(spark, tmp_path):
+    groups = {
+        "wide": [n**3 for n in range(-1000, 1000, 7)] + [-(2**31), 2**31 - 1],
+        "tied": [4] * 27 + [65_535, 65_536, 65_537],
+        None: [-1],
+    }
+    values = [(group, value) for group, members in groups.items() for value in [*members, None]] + [("void", None)]
+    inline_rows(spark, values, "g STRING, n INT").write.parquet(str(tmp_path / "values"))
+    rows, percents = spark.read.parquet(str(tmp_path / "values")), [1, 50, 90, 95, 100]
+    result = distributions.integer_percentiles(rows, ["g"], "n", percents, "count")
+    assert bag(result) == bag(
+        (group, len(members), *(sorted(members)[math.ceil(len(members) * percent / 100) - 1] for percent in percents))
+        for group, members in groups.items()
+    )
+    assert "ReusedExchange" in plan_of(result)
 
 
 @pytest.mark.parametrize("block_size", [1, 4, 1000])
@@ -124,7 +158,8 @@ def test_grid_is_complete_for_any_block_size(spark, block_size):
 
 
 def test_newest_row_is_kept_whole(spark):
-    rows = inline_rows(spark, [("x", 1, 1), (None, 1, 2), ("y", 1, None), ("z", None, None)], "text STRING, key INT, at INT")
+    values = [("x", 1, 1), (None, 1, 2), ("y", 1, None), ("z", None, None)]
+    rows = inline_rows(spark, values, "text STRING, key INT, at INT")
     assert bag(newest_per_key(rows, ["key"], ["at"], count_as="n")) == bag([(None, 1, 2, 3), ("z", None, None, 1)])
 
 
@@ -133,13 +168,15 @@ def test_frequent_values_among_many_that_occur_once(spark, fixed_partitions):
     n = F.col("id")
     value = F.when(n % 3 == 0, -1).when(n < 6003, -2).when(n % 200 == 1, -3).otherwise(n)
     found = sketches.frequent_values(spark.range(total, numPartitions=5), value, share).collect()
-    assert {row.value: row.approx_rows for row in found} == pytest.approx({-1: total / 3, -2: 4002}, abs=total * share / 4)
+    expected = pytest.approx({-1: total / 3, -2: 4002}, abs=total * share / 4)
+    assert {row.value: row.approx_rows for row in found} == expected
 
 
 def test_distinct_estimate_counts_empty_text_but_not_null(spark):
     few = inline_rows(spark, [("",), ("a",), ("a",), (None,)], "text STRING")
     assert few.agg(sketches.estimate_distinct(F.col("text"))).first() == (2,)
-    assert spark.range(300_000).agg(sketches.estimate_distinct(F.col("id"))).first()[0] == pytest.approx(300_000, rel=0.03)
+    many = spark.range(300_000)
+    assert many.agg(sketches.estimate_distinct(F.col("id"))).first()[0] == pytest.approx(300_000, rel=0.03)
 
 
 def test_union_matches_by_name_and_refuses_other_types(spark):
@@ -161,7 +198,8 @@ def test_profile_tells_nested_values_apart(spark):
 
 
 def test_an_unknown_verdict_goes_to_the_quarantine(spark, tmp_path):
-    stored = load_with_quarantine(inline_rows(spark, [(1,), (0,), (None,)], "n INT"), F.col("n") > 0, str(tmp_path / "out"))
+    rows = inline_rows(spark, [(1,), (0,), (None,)], "n INT")
+    stored = load_with_quarantine(rows, F.col("n") > 0, str(tmp_path / "out"))
     assert (bag(stored.loaded), bag(stored.quarantined)) == (bag([(1,)]), bag([(0,), (None,)]))
 
 

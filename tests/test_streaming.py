@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -10,12 +11,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from millrace.lake.table import VersionedTable
+from millrace.lake.versions import StreamPosition
 from millrace.plans.loans.book import create_book
 from millrace.plans.loans.expected_sql import book_after
 from millrace.sources.datasets import SCHEMAS, load
 from millrace.sources.files import write_files
 from millrace.sources.inline import inline_rows
 from millrace.streaming import flights, loans
+from millrace.streaming.ledger import BROADCAST_LIMIT_ROWS, Ledger
 from tests.support import assert_matches_sql, bag, stopped_at_version, write_folder
 
 EXPECTED = {
@@ -45,7 +48,8 @@ def prepare(spark, data_dir: str, job, table_path: str, n_deliveries: int) -> li
     if job is loans.merge_into_book:
         create_book(load(spark, data_dir, "loans"), table_path)
     changes = load(spark, data_dir, "loan_changes").orderBy(F.desc("change_id")).collect()
-    return [inline_rows(spark, changes[n::n_deliveries], SCHEMAS["loan_changes"]).coalesce(1) for n in range(n_deliveries)]
+    deliveries = (changes[n::n_deliveries] for n in range(n_deliveries))
+    return [inline_rows(spark, delivery, SCHEMAS["loan_changes"]).coalesce(1) for delivery in deliveries]
 
 
 @pytest.mark.parametrize("job", EXPECTED)
@@ -59,19 +63,49 @@ def test_a_backlog_in_several_micro_batches_and_then_a_restart(spark, sample_dir
 
 
 @pytest.mark.parametrize("after_publishing", [False, True])
-@pytest.mark.parametrize("job", [loans.merge_into_book, loans.keep_state_totals, loans.keep_daily_activity])
-def test_a_stop_within_a_micro_batch(spark, awkward_dir, paths, job, after_publishing):
+@pytest.mark.parametrize(
+    "job, table_name",
+    [
+        (loans.merge_into_book, "table"),
+        *product([loans.keep_state_totals, loans.keep_daily_activity], ["_ledger", "table"]),
+    ],
+)
+def test_a_stop_within_a_micro_batch(spark, awkward_dir, paths, job, table_name, after_publishing):
     first, second, third = prepare(spark, awkward_dir, job, paths[1], 3)
     write_files(first, paths[0], mode="append")
     job(spark, *paths)
     write_files(second, paths[0], mode="append")
-    with stopped_at_version(2, after_publishing):
+    with stopped_at_version(2, after_publishing, table_name):
         job(spark, *paths)
     write_files(third, paths[0], mode="append")
     assert_matches_sql(job(spark, *paths), awkward_dir, EXPECTED[job])
     assert VersionedTable(spark, paths[1]).version().number == 3
 
 
+def test_a_lost_checkpoint_doubles_no_distinct_total(spark, awkward_dir, paths):
+    for run, delivery in enumerate(prepare(spark, awkward_dir, loans.keep_daily_activity, paths[1], 2)):
+        write_files(delivery, paths[0], mode="append")
+        result = loans.keep_daily_activity(spark, paths[0], paths[1], f"{paths[2]}-{run}")
+    assert_matches_sql(result, awkward_dir, EXPECTED[loans.keep_daily_activity])
+
+
+@pytest.mark.parametrize("broadcast_limit", [BROADCAST_LIMIT_ROWS, 0])
+def test_a_ledger_keeps_one_copy_and_reads_only_the_months_of_a_batch(spark, tmp_path, broadcast_limit):
+    january, may, undated = (date(2024, 1, 31), None), (date(2024, 5, 1), "a"), (None, None)
+    first, second = (
+        inline_rows(spark, rows, "day DATE, text STRING")
+        for rows in ([january, may, may, undated], [january, (date(2024, 1, 31), "new"), undated])
+    )
+    ledger = Ledger(spark, str(tmp_path), first.schema, "day", broadcast_limit)
+    ledger.record(first, StreamPosition("test", 0))
+    assert bag(ledger.table.read().select(first.columns)) == bag([january, may, undated])
+    # Made-up damage: reading May again would fail.
+    for file in tmp_path.glob("data/*/month=202405/*.parquet"):
+        file.write_bytes(b"not Parquet")
+    ledger.record(second, StreamPosition("test", 1))
+    assert ledger.table.appended_rows(1, 2).collect() == [(date(2024, 1, 31), "new", 202401)]
+
+
 def test_totals_follow_the_table_that_another_stream_fills(spark, tmp_path):
     inbox, table, totals = (str(tmp_path / name) for name in ("inbox", "table", "totals"))
     for change_id in (1, 2, 1):
@@ -85,9 +119,11 @@ def test_totals_follow_the_table_that_another_stream_fills(spark, tmp_path):
 def test_route_totals_count_each_file_once(spark, paths):
     header = "date,delay,distance,origin,destination\n"
     write_folder(Path(paths[0]), {"a.csv": header + "1,11,1,A,B\n1,,1,,B\n", "b.csv": header})
-    assert bag(flights.keep_route_totals(spark, *paths)) == bag([("A", "B", 1, 1, 11, 11), (None, "B", 1, 0, None, None)])
+    totals = flights.keep_route_totals(spark, *paths)
+    assert bag(totals) == bag([("A", "B", 1, 1, 11, 11), (None, "B", 1, 0, None, None)])
     write_folder(Path(paths[0]), {"c.csv": header + '1,10,1,A,B\n1,-3,1,"",B\n'})
     for _ in range(2):
-        assert bag(flights.keep_route_totals(spark, *paths)) == bag([("A", "B", 2, 1, 21, 11), (None, "B", 2, 0, -3, -3)])
+        totals = flights.keep_route_totals(spark, *paths)
+        assert bag(totals) == bag([("A", "B", 2, 1, 21, 11), (None, "B", 2, 0, -3, -3)])
     with pytest.raises(StreamingQueryException, match="another checkpoint"):
         flights.keep_route_totals(spark, paths[0], paths[1], f"{paths[2]}-new")
