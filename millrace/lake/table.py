@@ -188,7 +188,7 @@ class VersionedTable:
         state = self._under_rule(changes, rule)
         unseen = changes.where(~F.col(batch_column).isin(state.batches_seen) | F.col(batch_column).isNull())
         offered = _checked_changes(unseen.withColumn("_batch", F.col(batch_column)), state, "_batch")
-        newest = newest_per_key(offered, ["_batch", *rule.keys], rule.order_by)
+        newest = newest_per_key(offered, [*rule.keys, "_batch"], rule.order_by)
         folders = {int(folder.rsplit("=", 1)[1]): folder for folder in self._folders.write(newest, "_batch")}
         for batch in sorted(folders):
             added, seen = [folders[batch]], [*state.batches_seen, batch]

@@ -1,6 +1,6 @@
 """Iterative algorithms on a directed graph, given as rows of ``src``, ``dst`` and a positive ``weight``.
 
-Each step is a join and an aggregate. Every few steps the state is written to the shared folder,
+Each iteration is a join and an aggregate. After every few, the state is written to the shared folder,
 which keeps plans short and limits what a lost executor costs.
 """
 
@@ -11,25 +11,32 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.conditions import all_present
 from millrace.operators.joins import BROADCAST_LIMIT_BYTES, repeated_join
 from millrace.scratch import RollingStage, stage
 
-_RELAXATIONS_PER_STAGE = 2
 _ITERATIONS_PER_STAGE = 5
 
 
-def _relax(paths: DataFrame, follow_edges: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Extend by one edge the paths that the previous step improved, and keep the shortest."""
-    frontier = paths.where("improved").withColumnRenamed("node", "src")
-    offers = follow_edges(frontier).select(
-        "source", F.col("dst").alias("node"), (F.col("length") + F.col("weight")).alias("offer")
-    )
-    best = F.least(F.min("length"), F.min("offer"))
+def _steps(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """The edges, and for every node that a path can end at a step of no length that stays there."""
+    ends = edges.select("dst").union(sources).distinct()
+    stays = ends.selectExpr("dst AS src", "dst", "0 AS weight", "false AS moves")
+    return edges.selectExpr("src", "dst", "weight", "true AS moves").unionByName(stays)
+
+
+def _relax(paths: DataFrame, take_steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Let every path stay, let those that have just improved also move on, and keep the shortest.
+
+    Staying is a step like any other so that ``paths`` is used once; a union with it would double the
+    plan with every relaxation.
+    """
+    choices = "explode(if(improved, array(false, true), array(false))) AS moves"
     return (
-        paths.drop("improved")
-        .unionByName(offers, allowMissingColumns=True)
+        take_steps(paths.selectExpr("source", "node AS src", "length", choices))
+        .selectExpr("source", "dst AS node", "length + weight AS length", "if(moves, NULL, length) AS known")
         .groupBy("source", "node")
-        .agg(best.alias("length"), (~best.eqNullSafe(F.min("length"))).alias("improved"))
+        .agg(F.expr("min(length) AS length"), F.expr("min(length) IS DISTINCT FROM min(known) AS improved"))
     )
 
 
@@ -41,14 +48,13 @@ def shortest_paths(
     ``sources`` has one column of nodes, each of which reaches itself with length 0. This is
     Bellman-Ford restricted to the paths that just improved; it runs until none does.
     """
-    follow_edges = repeated_join(stage(edges, "edges"), ["src"], broadcast_limit)
-    paths = sources.toDF("source").select(
-        "source", F.col("source").alias("node"), F.lit(0).cast("bigint").alias("length"), F.lit(True).alias("improved")
-    )
+    steps = stage(_steps(stage(edges, "edges"), sources), "steps").where(all_present("src", "dst"))
+    take_steps = repeated_join(steps, ["src", "moves"], broadcast_limit)
+    paths = sources.toDF("source").selectExpr("source", "source AS node", "0L AS length", "true AS improved")
     state = RollingStage("paths")
     while True:
-        for _ in range(_RELAXATIONS_PER_STAGE):
-            paths = _relax(paths, follow_edges)
+        for _ in range(_ITERATIONS_PER_STAGE):
+            paths = _relax(paths, take_steps)
         paths = state.advance(paths)
         if paths.where("improved").isEmpty():
             return paths.drop("improved")
@@ -92,20 +98,16 @@ def page_rank(
     transitions = _transitions(edges, nodes, n_nodes).select(
         *(F.struct(F.col(end).alias("node")).alias(end) for end in ("src", "dst")), "share"
     )
-    transitions = stage(transitions, "transitions")
+    transitions = stage(transitions, "transitions").where(all_present("src", "dst"))
     follow_edges = repeated_join(transitions, ["src"], broadcast_limit)
     even_share = F.when(F.col("src.node").isNull(), n_nodes - n_senders).otherwise(1) / n_nodes
-    received = F.sum(F.col("score") * F.col("share"))
+    receiver, received = F.col("dst").alias("src"), F.sum(F.col("score") * F.col("share")).alias("received")
+    new_score = ((1 - damping) * even_share + damping * F.col("received")).alias("score")
 
     scores = transitions.select("src").distinct().withColumn("score", even_share)
     state = RollingStage("scores")
     for done in range(1, iterations + 1):
-        scores = (
-            follow_edges(scores)
-            .groupBy(F.col("dst").alias("src"))
-            .agg(received.alias("received"))
-            .select("src", ((1 - damping) * even_share + damping * F.col("received")).alias("score"))
-        )
+        scores = follow_edges(scores).groupBy(receiver).agg(received).select("src", new_score)
         if done % _ITERATIONS_PER_STAGE == 0:
             scores = state.advance(scores)
     return scores.select("src.node", "score").dropna(subset="node")

@@ -115,6 +115,7 @@ def repeated_join(
     ``fixed`` is broadcast if it is measured to be small; otherwise its hot keys are salted.
     """
     if measure_bytes(fixed) <= broadcast_limit:
-        return lambda other: F.broadcast(fixed).join(other, list(keys))
+        small = F.broadcast(fixed)
+        return lambda other: small.join(other, list(keys))
     hot = find_hot_keys(fixed, keys)
     return lambda other: salted_join(fixed, other, keys, "inner", hot)

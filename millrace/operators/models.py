@@ -17,7 +17,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.scratch import stage
+from millrace.scratch import scratch_path
+from millrace.sources.files import read_files, write_files
 
 # Takes rows and the name of a new column, and returns the rows with the predictions in that column.
 Predictor = Callable[[DataFrame, str], DataFrame]
@@ -67,6 +68,17 @@ def _predictor(model, features: Features, prediction: Column) -> Predictor:
     return predict
 
 
+def _stage_for_training(cells: DataFrame) -> DataFrame:
+    """Store ``cells`` and read them back in a session of their own.
+
+    A fitted model carries the session that trained it into every scoring task, and a session in which
+    anyone has used an ``Observation`` cannot be serialized.
+    """
+    path = scratch_path(cells.sparkSession, "training")
+    write_files(cells, path)
+    return read_files(cells.sparkSession.newSession(), path, schema=cells.schema)
+
+
 def _summary(cells: DataFrame) -> tuple[int, float, float]:
     """The number of training rows behind ``cells``, and the least and greatest label."""
     n_rows, least, greatest = cells.agg(F.sum("_weight"), F.min("_label"), F.max("_label")).first()
@@ -81,7 +93,7 @@ def fit_probability(training: DataFrame, outcome: Column, features: Features, pe
     there is nothing to tell apart, and every row gets the smoothed share.
     """
     labelled = training.withColumns({**features.inputs(), "_label": outcome.cast("double")}).dropna(subset="_label")
-    cells = stage(labelled.groupBy(*features.inputs(), "_label").agg(F.count("*").alias("_weight")), "training")
+    cells = _stage_for_training(labelled.groupBy(*features.inputs(), "_label").agg(F.count("*").alias("_weight")))
     n_rows, least, greatest = _summary(cells)
     if least == greatest:
         return _constant((greatest * n_rows + 1) / (n_rows + 2))
@@ -102,7 +114,7 @@ def fit_value(training: DataFrame, target: Column, features: Features, penalty:
     """
     labelled = training.withColumns({**features.inputs(), "_label": target.cast("double")}).dropna(subset="_label")
     means = labelled.groupBy(*features.inputs()).agg(F.avg("_label").alias("_label"), F.count("*").alias("_weight"))
-    cells = stage(means, "training")
+    cells = _stage_for_training(means)
     n_rows, least, greatest = _summary(cells)
     if least == greatest:
         return _constant(greatest)

@@ -45,7 +45,7 @@ def with_next_value(
     )
     return (
         ranged.unionByName(lent, allowMissingColumns=True)
-        .withColumn(next_as, F.lead(value).over(Window.partitionBy(_RANGE, *keys).orderBy(*order_by)))
+        .withColumn(next_as, F.lead(value).over(Window.partitionBy(*keys, _RANGE).orderBy(*order_by)))
         .where(F.col(_IS_COPY).isNull())
         .drop(_RANGE, _IS_COPY)
     )

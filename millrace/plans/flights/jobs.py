@@ -59,16 +59,13 @@ def expose_external_tables(
 
 def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Figures per table and origin, by which copies of the flights can be reconciled."""
-    return (
-        union_labelled(tables, "table_kind")
-        .groupBy("table_kind", "origin")
-        .agg(
-            F.count("*").alias("n_flights"),
-            F.sum("delay").alias("total_delay"),
-            F.sum("distance").alias("total_distance"),
-            F.min("date_code").alias("first_date_code"),
-        )
-    )
+    figures = [
+        F.count("*").alias("n_flights"),
+        F.sum("delay").alias("total_delay"),
+        F.sum("distance").alias("total_distance"),
+        F.min("date_code").alias("first_date_code"),
+    ]
+    return union_labelled({kind: rows.groupBy("origin").agg(*figures) for kind, rows in tables.items()}, "table_kind")
 
 
 def store_route_totals(flights: DataFrame, table: str) -> DataFrame:

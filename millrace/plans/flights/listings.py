@@ -23,7 +23,7 @@ def with_flight_time(flights: DataFrame) -> DataFrame:
 
 def delay_bands(flights: DataFrame) -> DataFrame:
     """Flights with their delay band, by origin and then from the longest delay down."""
-    return sort_spread(flights.withColumn("delay_band", delay_band(F.col("delay"))), F.asc("origin"), F.desc("delay"))
+    return sort_spread(flights, F.asc("origin"), F.desc("delay")).withColumn("delay_band", delay_band(F.col("delay")))
 
 
 def long_distance(flights: DataFrame, miles: int = 1000) -> DataFrame:

@@ -7,6 +7,7 @@ from bisect import bisect_left, bisect_right
 from statistics import fmean
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from millrace.plans.fire.model import predict_responses
@@ -100,6 +101,12 @@ def test_every_held_out_row_gets_a_prediction(spark, data_dir, name, highest, he
     assert all(math.isfinite(row[-1]) and 0 <= row[-1] <= highest for row in result.collect())
 
 
+@pytest.mark.parametrize("name", ["loan_default_model", "fire_response_model"])
+def test_models_work_in_a_session_that_has_observed_metrics(spark, awkward_dir, name):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    assert len({row[-1] for row in QUERIES[name](spark, awkward_dir).collect()}) > 1
+
+
 def assert_same_predictions(first, second) -> None:
     before, after = (sorted(row[-1] for row in result.collect()) for result in (first, second))
     assert after == pytest.approx(before, rel=1e-9)
