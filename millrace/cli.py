@@ -36,6 +36,8 @@ _PARAMETERS = {
     "folder": {"help": "folder of files to examine"},
     "pattern": {"help": "glob pattern that file names must match (default: %(default)s)"},
     "fmt": {"choices": ["parquet", "orc", "avro"], "help": "file format"},
+    "source_format": {"help": "name of a Spark data source, such as csv, json, parquet, orc or avro"},
+    "target_format": {"help": "name of a Spark data source"},
     "target": {"help": "folder to write"},
     "quarantine": {"help": "folder for the broken lines; it is replaced"},
     "mode": {"choices": ["errorifexists", "append", "overwrite"], "help": "what to do if the target exists"},
@@ -75,7 +77,9 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
         else:
             command.add_argument(f"--{name.replace('_', '-')}", default=parameter.default, **details)
     if signature.return_annotation is DataFrame:
-        command.add_argument("--output", help="write all resulting rows to this new Parquet folder, and show none")
+        instead = command.add_mutually_exclusive_group()
+        instead.add_argument("--output", help="write all resulting rows to this new Parquet folder, and show none")
+        instead.add_argument("--explain", action="store_true", help="do the job, but show the result's plan")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -89,13 +93,15 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _report(result: Result, output: str | None) -> None:
+def _report(result: Result, output: str | None, explain: bool) -> None:
     if isinstance(result, Version):
         print(f"Current version: {result.number}")
     elif isinstance(result, Load):
         print(f"Loaded {result.loaded.count()} rows and quarantined {result.quarantined.count()}")
     elif output:
         write_files(result, output)
+    elif explain:
+        result.explain("formatted")
     elif result is not None:
         result.show()
 
@@ -103,10 +109,11 @@ def _report(result: Result, output: str | None) -> None:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run the command in ``argv``. Wrong arguments end the process with a usage message before Spark starts."""
     arguments = vars(_parser().parse_args(argv))
-    command, output, options = (arguments.pop(name, None) for name in ("command", "output", "option"))
+    command, options = arguments.pop("command"), dict(arguments.pop("option", None) or ())
+    output, explain = arguments.pop("output", None), arguments.pop("explain", False)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("millrace").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"millrace {command}").getOrCreate()
     with scratch_scope():
-        _report(COMMANDS[command](spark, **arguments, **dict(options or ())), output)
+        _report(COMMANDS[command](spark, **arguments, **options), output, explain)
     return 0

@@ -29,7 +29,7 @@ from millrace.plans.pictures import inventory
 from millrace.plans.routes import jobs as routes
 from millrace.sources import catalog
 from millrace.sources.datasets import SCHEMAS, publish_datasets
-from millrace.sources.files import read_files
+from millrace.sources.files import read_files, write_files
 from millrace.streaming import flights as flight_streams
 from millrace.streaming import loans as loan_streams
 
@@ -48,6 +48,11 @@ def run_sql(spark: SparkSession, statement: str, data_dir: str) -> DataFrame:
     return spark.sql(statement)
 
 
+def convert(spark: SparkSession, source: str, source_format: str, target: str, target_format: str, **options) -> None:
+    """Copy files to a new folder in another format, which may be any that the session has installed."""
+    write_files(read_files(spark, source, source_format, **options), target, target_format)
+
+
 def profile(spark: SparkSession, source: str) -> DataFrame:
     """Count the missing, blank and different values in every column of Parquet files."""
     return profile_columns(read_files(spark, source))
@@ -135,7 +140,7 @@ def lake_restore(spark: SparkSession, table_path: str, version: int) -> Version:
 
 
 def lake_compact(spark: SparkSession, table_path: str) -> Version:
-    """Fold the merged changes of a versioned table into its rows."""
+    """Fold the merged changes and the appends of a versioned table into one set of files."""
     return VersionedTable(spark, table_path).compact()
 
 
@@ -171,6 +176,7 @@ def loans_cap_overpayments(spark: SparkSession, table_path: str) -> Version:
 COMMANDS: dict[str, Callable[..., Result]] = {
     "query": run_query,
     "sql": run_sql,
+    "convert": convert,
     "profile": profile,
     "describe-database": catalog.describe_database,
     "examine-inbox": examine_inbox,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END_MARK = "millrace end of line"
+END_MARK = "millrace end of line"
 
 # Spark's variant types by their first four letters, and the kind of JSON value that each stands for.
 _KINDS = {
@@ -20,17 +20,21 @@ _KINDS = {
 }
 
 
-def json_members(text: Column) -> Column:
-    """The members of ``text`` as a map from name to variant; null unless it is exactly one JSON object.
+def in_marked_list(text: Column) -> Column:
+    """``text`` as the start of a JSON list that ends with an object with the member ``END_MARK``.
 
-    Spark's parser stops after the first value and overlooks what follows it. So the text is parsed
-    as the first element of a list, which must turn out to end with the one element added after it.
+    Spark's parsers stop after the first value and overlook what follows it. Only if ``text`` is
+    exactly one value does the marked object come out as this list's second element.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":0}}]')))
-    elements = F.try_variant_get(wrapped, "$", "array<map<string,variant>>")
+    return F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":0}}]'))
+
+
+def json_members(text: Column) -> Column:
+    """The members of ``text`` as a map from name to variant; null unless it is exactly one JSON object."""
+    elements = F.try_variant_get(F.try_parse_json(in_marked_list(text)), "$", "array<map<string,variant>>")
 
     def only_object(found: Column) -> Column:
-        return F.when((F.array_size(found) == 2) & F.get(found, 1)[_END_MARK].isNotNull(), F.get(found, 0))
+        return F.when(F.get(found, 1)[END_MARK].isNotNull(), F.get(found, 0))
 
     # Passing the list through a lambda parses the text once instead of once per mention.
     return F.transform(F.array(elements), only_object)[0]
@@ -40,3 +44,8 @@ def json_kind(value: Column) -> Column:
     """How a variant was written: null, boolean, integer (within 64 bits), number, string, array or object."""
     kinds = F.create_map(*(F.lit(text) for entry in _KINDS.items() for text in entry))
     return F.try_element_at(kinds, F.substring(F.schema_of_variant(value), 1, 4))
+
+
+def json_text(value: Column) -> Column:
+    """The text of a variant that was written as a string; null for all others, which have no binary form."""
+    return value.try_cast("binary").cast("string")

@@ -4,20 +4,28 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.operators.sets import union_all
 from millrace.sources import filesystem
 from millrace.sources.files import write_files
 from millrace.sources.inline import inline_rows
 
+_WRITE = "_write"
+
+
+def count_writes(folders: Sequence[str]) -> int:
+    """How many different writes made ``folders``."""
+    return len({folder.split("/")[0] for folder in folders})
+
 
 class Folders:
-    """The folders under ``<table>/data``: one per write, or one per write and partition value."""
+    """The folders under ``<table>/data``: one per write, or one per write and partition value.
+
+    A write is named like a partition, so that one scan can read, and prune, the folders of many writes.
+    """
 
     def __init__(self, spark: SparkSession, table_path: str):
         self._spark = spark
@@ -25,7 +33,7 @@ class Folders:
 
     def write(self, df: DataFrame, partition_by: str | None = None) -> list[str]:
         """Write ``df`` under a new name and return the folders made."""
-        name = uuid.uuid4().hex
+        name = f"{_WRITE}={uuid.uuid4().hex}"
         path = f"{self._root}/{name}"
         if partition_by is None:
             write_files(df, path)
@@ -33,22 +41,18 @@ class Folders:
         write_files(df, path, partition_by=[partition_by])
         return [f"{name}/{part}" for part in filesystem.list_names(self._spark, path) if "=" in part]
 
-    def _scans(self, folders: Sequence[str], schema: StructType, partitioned: bool) -> list[DataFrame]:
-        """Spark takes partition values from folder names below one base, so each write is one scan."""
+    def _scan(self, folders: Sequence[str], schema: StructType, partitioned: bool) -> DataFrame:
+        paths = [f"{self._root}/{folder}" for folder in folders]
         if not partitioned:
-            return [self._spark.read.schema(schema).parquet(*(f"{self._root}/{folder}" for folder in folders))]
-        return [
-            self._spark.read.schema(schema)
-            .option("basePath", f"{self._root}/{name}")
-            .parquet(*(f"{self._root}/{folder}" for folder in parts))
-            for name, parts in groupby(sorted(folders), key=lambda folder: folder.split("/")[0])
-        ]
+            return self._spark.read.schema(schema).parquet(*paths)
+        reader = self._spark.read.schema(StructType([*schema]).add(_WRITE, "string"))
+        return reader.option("basePath", self._root).parquet(*paths)
 
     def read(self, folders: Sequence[str], schema: StructType, partitioned: bool = False) -> DataFrame:
         """The rows of ``folders``; a column of ``schema`` that a file lacks is null."""
         if not folders:
             return inline_rows(self._spark, [], schema)
-        return union_all(self._scans(folders, schema, partitioned)).select(*schema.names)
+        return self._scan(folders, schema, partitioned).select(*schema.names)
 
     def holding(self, folders: Sequence[str], schema: StructType, partitioned: bool, match: Column) -> list[str]:
         """Those of ``folders`` that have a row for which ``match`` is true."""
@@ -56,7 +60,5 @@ class Folders:
             return []
         depth = 2 if partitioned else 1
         folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -depth - 1), "/", depth)
-        matches = union_all(
-            scan.where(match).select(folder.alias("folder")) for scan in self._scans(folders, schema, partitioned)
-        )
+        matches = self._scan(folders, schema, partitioned).where(match).select(folder.alias("folder"))
         return sorted(filesystem.decoded(row.folder) for row in matches.distinct().collect())

@@ -22,13 +22,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.functions.conditions import Condition, all_present, as_condition, is_true
-from millrace.lake.folders import Folders
+from millrace.lake.folders import Folders, count_writes
 from millrace.lake.versions import StreamPosition, Version, VersionLog
 from millrace.operators.changes import ChangeRule, live_rows, merge_changes, newest_per_key
 from millrace.operators.columns import pad_columns
 from millrace.sources import filesystem
 from millrace.sources.schemas import as_struct, require_same_columns, widen
 
+_KEEPING_ALL_ROWS = ("create", "append", "compact")
+
 
 def _ddl(schema: StructType) -> str:
     return schema.toNullable().toDDL()
@@ -114,7 +116,7 @@ class VersionedTable:
     def appended_rows(self, after: int, until: int) -> DataFrame:
         """The rows that the versions above ``after``, up to ``until``, appended. None may have done more."""
         versions = [self.version(number) for number in range(after + 1, until + 1)]
-        if others := [version.number for version in versions if version.operation not in ("create", "append")]:
+        if others := [version.number for version in versions if version.operation not in _KEEPING_ALL_ROWS]:
             raise ValueError(f"versions {others} of {self.path} are not appends")
         last = self.version(until)
         folders = [folder for version in versions for folder in version.added_folders]
@@ -199,9 +201,11 @@ class VersionedTable:
         return self.version()
 
     def compact(self) -> Version:
-        """Fold all merged changes into the table, so that reading it is a plain scan again."""
+        """Fold merged changes and separate appends into one write, so that reading is a plain scan of few files."""
         current = self.version()
-        return self._publish(self._folded(current), "compact") if current.change_folders else current
+        if not current.change_folders and count_writes(current.folders) <= 1:
+            return current
+        return self._publish(self._folded(current), "compact")
 
     def restore(self, number: int) -> Version:
         """Publish the rows of an earlier version as a new one, without copying them.
@@ -245,7 +249,7 @@ class VersionedTable:
 
     def _folded(self, state: Version, rows: DataFrame | None = None) -> Version:
         folders = self._folders.write(self.stored_rows(state) if rows is None else rows, state.partition_by)
-        return replace(state, folders=folders, change_folders=[], folders_stamped=True)
+        return replace(state, folders=folders, change_folders=[], folders_stamped=state.rule is not None)
 
     def _folded_if_due(self, state: Version) -> Version:
         return self._folded(state) if len(state.change_folders) > self._max_change_folders else state

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from millrace.functions.text import parse_integer, strip
 from millrace.operators.quality import Load, load_with_quarantine
 from millrace.sources.datasets import SCHEMAS
-from millrace.sources.feeds import read_csv_feed
-from millrace.sources.files import read_files
-from millrace.sources.schemas import as_text
+from millrace.sources.feeds import read_csv_as_text, read_csv_feed
+from millrace.sources.schemas import as_struct
 
 
 def ingest(spark: SparkSession, inbox: str, target: str, mode: str = "errorifexists") -> Load:
@@ -24,7 +23,7 @@ def delay_quality(spark: SparkSession, inbox: str) -> DataFrame:
 
     Delays become numbers before they are compared; as text, 9 would beat 100.
     """
-    lines = read_files(spark, inbox, "csv", as_text(SCHEMAS["flights"]), mode="PERMISSIVE")
+    lines = read_csv_as_text(spark, inbox, as_struct(SCHEMAS["flights"]).names)
     minutes = F.col("minutes")
     return (
         lines.withColumn("minutes", parse_integer(strip(F.col("delay"))))

@@ -8,33 +8,48 @@ split over tasks like any text, and nothing is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, IntegralType, NumericType, StringType
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, IntegralType, StringType, StructType, VariantType
 
-from millrace.functions.conditions import all_of
-from millrace.functions.json import json_kind, json_members
-from millrace.functions.text import is_white_space, parse_as, source_file_name
-from millrace.sources.files import CSV_DIALECT
-from millrace.sources.schemas import Schema, as_struct, as_text
+from millrace.functions.conditions import all_of, is_true
+from millrace.functions.json import END_MARK, in_marked_list, json_text
+from millrace.functions.text import csv_fields, is_white_space, parse_as, source_file_name
+from millrace.sources.schemas import Schema, as_struct
 
 # A line never holds a line end, so with these as separator and quote each line is one field, while
 # the CSV reader still skips blank lines and each file's header.
 _WHOLE_LINES = {"header": True, "sep": "\r", "quote": "\n"}
-_UNSPLIT = "_unsplit_line"
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
-def _values_or_bad_line(lines: DataFrame, values: Mapping[str, Column], is_good: Column) -> DataFrame:
-    judged = lines.withColumn("is_good", F.coalesce(is_good, F.lit(False)))
+
+def _values_or_bad_line(lines: DataFrame, names: Sequence[str], is_good: Column) -> DataFrame:
+    judged = lines.withColumn("_is_good", is_true(is_good))
     return judged.select(
         "file_name",
-        *(F.when(F.col("is_good"), value).alias(name) for name, value in values.items()),
-        F.when(~F.col("is_good"), F.col("line")).alias("bad_line"),
+        *(F.when(F.col("_is_good"), F.col(name)).alias(name) for name in names),
+        F.when(~F.col("_is_good"), F.col("_line")).alias("bad_line"),
     )
 
 
+def _csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each data line with its file and fields. Spark's own splitting would fail on a line of very many."""
+    lines = spark.read.csv(path, schema="_line STRING", **_WHOLE_LINES)
+    return lines.select(source_file_name().alias("file_name"), "_line", csv_fields(F.col("_line")).alias("_fields"))
+
+
+def _field(position: int) -> Column:
+    return F.nullif(F.get("_fields", position), F.lit(""))
+
+
+def read_csv_as_text(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    """Read CSV files with a header as text columns. Empty and missing fields are null; extra ones are ignored."""
+    return _csv_lines(spark, path).select(*(_field(position).alias(name) for position, name in enumerate(names)))
+
+
 def read_csv_feed(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read CSV files with a header and one record per line.
 
@@ -42,28 +57,21 @@ def read_csv_feed(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     null, or a value of its column's type.
     """
     columns = as_struct(schema)
-    split_options = {**CSV_DIALECT, "columnNameOfCorruptRecord": _UNSPLIT}
-    lines = spark.read.csv(path, schema="line STRING", **_WHOLE_LINES).select(
-        source_file_name().alias("file_name"),
-        "line",
-        F.from_csv("line", as_text(columns).add(_UNSPLIT, "string").toDDL(), split_options).alias("fields"),
-    )
-    fields = F.col("fields")
-    values = {column.name: parse_as(fields[column.name], column.dataType) for column in columns}
-    fitting = [fields[name].isNull() | value.isNotNull() for name, value in values.items()]
-    return _values_or_bad_line(lines, values, all_of([fields[_UNSPLIT].isNull(), *fitting]))
+    values, checks = {}, [F.array_size("_fields") == len(columns)]
+    for position, column in enumerate(columns):
+        values[column.name] = parse_as(_field(position), column.dataType)
+        checks.append(F.col(column.name).isNotNull() | _field(position).isNull())
+    return _values_or_bad_line(_csv_lines(spark, path).withColumns(values), columns.names, all_of(checks))
 
 
-def _json_kinds_for(data_type: DataType) -> list[str]:
-    for types, kinds in (
-        (StringType, ["string"]),
-        (BooleanType, ["boolean"]),
-        (IntegralType, ["integer"]),
-        (NumericType, ["integer", "number"]),
-    ):
-        if isinstance(data_type, types):
-            return kinds
-    raise TypeError(f"a JSON feed has text, boolean and number columns, not {data_type.simpleString()}")
+def _json_document_schema(columns: StructType) -> StructType:
+    """Spark is strict about numbers and booleans but turns any value into text, so text is read as a variant."""
+    record = StructType()
+    for column in columns:
+        if not isinstance(column.dataType, (StringType, BooleanType, IntegralType, DoubleType)):
+            raise TypeError(f"a JSON feed has text, boolean, integer and double columns, not {column.simpleString()}")
+        record.add(column.name, VariantType() if isinstance(column.dataType, StringType) else column.dataType)
+    return StructType().add("records", ArrayType(record.add(END_MARK, "integer"))).add("misfit", "string")
 
 
 def read_json_feed(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
@@ -73,27 +81,21 @@ def read_json_feed(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     or written as a value of its type: ``"7"`` and ``7.0`` are not integers, and ``7`` is not text.
     Other fields are ignored.
     """
+    columns = as_struct(schema)
+    document = F.concat(F.lit('{"records":'), in_marked_list(F.col("_line")), F.lit("}"))
     lines = (
         spark.read.text(path)
-        .select(source_file_name().alias("file_name"), F.col("value").alias("line"))
-        .where(~is_white_space(F.col("line")))
-        .withColumn("members", json_members(F.col("line")))
-    )
-    values, fitting = {}, []
-    for column in as_struct(schema):
-        member = F.try_element_at("members", F.lit(column.name))
-        value = values[column.name] = F.try_variant_get(member, "$", column.dataType.simpleString())
-        has_type = json_kind(member).isin(_json_kinds_for(column.dataType)) & value.isNotNull()
-        fitting.append(member.isNull() | F.is_variant_null(member) | has_type)
-    return _values_or_bad_line(lines, values, all_of([F.col("members").isNotNull(), *fitting]))
-
-
-def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row for each text file at any depth below ``path``: feed, which is its folder, file_name and file_text."""
-    folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
-    return spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
-        folder.alias("feed"), source_file_name().alias("file_name"), F.col("value").alias("file_text")
+        .select(source_file_name().alias("file_name"), F.col("value").alias("_line"))
+        .where(~is_white_space(F.col("_line")))
+        .withColumn("_parsed", F.from_json(document, _json_document_schema(columns), _STRICT_JSON))
     )
+    record, following = F.get("_parsed.records", 0), F.get("_parsed.records", 1)
+    values = {name: record[name] for name in columns.names}
+    checks = [F.col("_parsed.misfit").isNull(), record.isNotNull(), following[END_MARK].isNotNull()]
+    for name in (column.name for column in columns if isinstance(column.dataType, StringType)):
+        values[name] = json_text(record[name])
+        checks.append(F.col(name).isNotNull() | record[name].isNull() | F.is_variant_null(record[name]))
+    return _values_or_bad_line(lines.withColumns(values), columns.names, all_of(checks))
 
 
 def good_lines(feed: DataFrame) -> DataFrame:
@@ -110,3 +112,11 @@ def fail_on_bad_line(feed: DataFrame) -> DataFrame:
     """The parsed lines of a feed; a malformed one fails the query, whichever columns it uses."""
     complaint = F.format_string("malformed line in %s: %s", "file_name", "bad_line")
     return feed.where(F.assert_true(F.col("bad_line").isNull(), complaint).isNull()).drop("bad_line")
+
+
+def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row for each text file at any depth below ``path``: feed, which is its folder, file_name and file_text."""
+    folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
+    return spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
+        folder.alias("feed"), source_file_name().alias("file_name"), F.col("value").alias("file_text")
+    )

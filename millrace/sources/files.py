@@ -14,7 +14,7 @@ from millrace.sources.schemas import Schema
 _PROVIDERS = {"avro": "org.apache.spark.sql.avro.AvroFileFormat"}
 
 # RFC 4180: a header line, quotes doubled inside quotes, and white space as part of the value.
-CSV_DIALECT = {
+_CSV_DIALECT = {
     "header": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -27,8 +27,8 @@ _MICROSECONDS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
-_READ_DEFAULTS = {"csv": {**CSV_DIALECT, "mode": "FAILFAST"}, "json": {"mode": "FAILFAST"}}
-_WRITE_DEFAULTS = {"csv": {**CSV_DIALECT, **_MICROSECONDS}, "json": _MICROSECONDS}
+_READ_DEFAULTS = {"csv": {**_CSV_DIALECT, "mode": "FAILFAST"}, "json": {"mode": "FAILFAST"}}
+_WRITE_DEFAULTS = {"csv": {**_CSV_DIALECT, **_MICROSECONDS}, "json": _MICROSECONDS}
 
 
 def provider(fmt: str) -> str:

@@ -86,6 +86,19 @@ def test_sql_command_sees_the_datasets_and_the_cube(sample_dir, rows_from):
     assert_matches_sql(rows, sample_dir, expected)
 
 
+def test_explain_shows_the_plan(spark, sample_dir, capsys):
+    main(["query", "flights_with_origin_airport", sample_dir, "--explain"])
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+
+
+def test_convert_takes_a_schema_and_needs_an_installed_format(spark, tmp_path):
+    source = write_folder(tmp_path / "in", {"a.csv": "code,n\n007,1\n"})
+    main(["convert", source, "csv", str(tmp_path / "out"), "orc", "--option", "schema=code STRING, n INT"])
+    assert spark.read.orc(str(tmp_path / "out")).collect() == [("007", 1)]
+    with pytest.raises(Exception, match="DATA_SOURCE_NOT_FOUND"):
+        main(["convert", source, "csv", str(tmp_path / "other"), "no_such_format"])
+
+
 def test_reader_options_reach_the_job(tmp_path, rows_from):
     path = write_folder(tmp_path / "airports", {"a.txt": 'airport_code\tcity\nAAA\t"two\nlines"\nBBB\tNA\n'})
     rows = rows_from("airports-read", path, "--option", "multiLine=true", "--option", "nullValue=NA")

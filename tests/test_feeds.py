@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import csv
+import json
+import random
+import re
+
 import pytest
 
 from millrace.plans.feeds.inference import compare_within_feeds, file_columns
@@ -26,6 +31,32 @@ def test_csv_lines_are_parsed_or_kept_whole(spark, tmp_path):
     assert bag(feeds.bad_lines(lines)) == bag(("a b+.csv", line) for line in bad)
 
 
+def judged_in_python(line: str) -> tuple:
+    """The values or the bad line that a feed with the columns text, 32-bit integer, text should give."""
+    fields = [field or None for field in next(csv.reader([line]))]
+    if len(fields) == 3 and fields[1] is None:
+        return *fields, None
+    if len(fields) == 3 and re.fullmatch("[+-]?[0-9]+", fields[1]) and -(2**31) <= int(fields[1]) < 2**31:
+        return fields[0], int(fields[1]), fields[2], None
+    return None, None, None, line
+
+
+def test_random_csv_lines_are_judged_as_in_python(spark, tmp_path):
+    chance = random.Random(3)
+    pieces = [*"1207", *"+- \t,\"\\#'.;e", "2147483647", "é", "\u00a0", "\u2028", "\U0001f6eb", "null", "NaN"]
+
+    def field() -> str:
+        text = "".join(chance.choices(pieces, k=chance.randrange(4)))
+        is_quoted = "," in text or '"' in text or chance.random() < 0.2
+        return '"' + text.replace('"', '""') + '"' if is_quoted else text
+
+    lines = [",".join(field() for _ in range(chance.choice([2, 3, 3, 3, 4]))) for _ in range(20_000)]
+    lines.append("," * 50_000)
+    text = "".join(line + chance.choice(["\n", "\r", "\r\n"]) for line in ["header", *lines])
+    feed = feeds.read_csv_feed(spark, write_folder(tmp_path, {"a.csv": text}), "a STRING, n INT, b STRING")
+    assert bag(feed.drop("file_name")) == bag(map(judged_in_python, lines))
+
+
 def test_a_large_csv_file_is_split_and_loses_only_its_header(spark, tmp_path):
     path = write_folder(tmp_path, {"big.csv": "n\r\n" + "".join(f"{n}\r\n" for n in range(5000))})
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1001"}):
@@ -44,6 +75,34 @@ def test_json_values_are_not_coerced(spark, tmp_path):
     assert [row.bad_line for row in feeds.bad_lines(lines).collect()] == bad
 
 
+def judged_as_json_in_python(line: str) -> tuple:
+    """The values or the bad line that a feed with the text ``s`` and the 64-bit integer ``n`` should give."""
+    try:
+        record = json.loads(line, parse_constant=int)
+        text, number = record.get("s"), record.get("n")
+    except (ValueError, AttributeError):
+        return None, None, line
+    is_integer = type(number) is int and -(2**63) <= number < 2**63
+    is_good = isinstance(text, str | None) and (number is None or is_integer)
+    return (text, number, None) if is_good else (None, None, line)
+
+
+def test_random_json_lines_are_judged_as_in_python(spark, tmp_path):
+    chance = random.Random(4)
+    values = ['"a"', '""', '"7"', '"\\u00e9\\t\\""', "null", "7", "-0", "7.0", "1e2", "true", "[1]", '{"n":"x"}', "NaN"]
+    values += [str(2**63), str(-(2**63)), "07", "'a'"]
+
+    def line() -> str:
+        names = chance.sample(["s", "n", "S", "other"], chance.randrange(4))
+        text = "{" + ", ".join(f'"{name}":{chance.choice(values)}' for name in names) + "}"
+        at, mark = chance.randint(1, len(text)), chance.choice('{}[],:" x')
+        return chance.choice([text] * 4 + [text[:at], text[:at] + mark + text[at:], f"{text},{text}", f"[{text}]"])
+
+    lines = [line() for _ in range(10_000)] + values + ['{"other":1,"other":2,"n":3}']
+    feed = feeds.read_json_feed(spark, write_folder(tmp_path, {"a": "\n".join(lines)}), "s STRING, n BIGINT")
+    assert bag(feed.drop("file_name")) == bag(map(judged_as_json_in_python, lines))
+
+
 def test_flight_lines_are_loaded_or_quarantined(spark, tmp_path):
     stored = flight_feed.ingest(spark, inbox_of(tmp_path, "flights_csv"), str(tmp_path / "out"))
     assert dict(stored.loaded.groupBy("file_name").count().collect()) == {"f0": 4, "f2": 1, "f4": 1}
@@ -53,9 +112,9 @@ def test_flight_lines_are_loaded_or_quarantined(spark, tmp_path):
 
 
 def test_delays_read_as_text_compare_as_numbers(spark, tmp_path):
-    text = "header\n1,9,1,A\n1, 100 ,1,A,B,extra\n1,NA,1,A,B\n1,,1,A,B\n1,-4\n"
+    text = "header\n1,9,1,A\n1, 100 ,1,A,B,extra\n1,NA,1,A,B\n1,,1,A,B\n1,-4\n1,7,1,W" + "," * 50_000
     quality = flight_feed.delay_quality(spark, write_folder(tmp_path, {"a.csv": text}))
-    assert bag(quality) == bag([("A", 4, 1, 2, 100), (None, 1, 0, 0, -4)])
+    assert bag(quality) == bag([("A", 4, 1, 2, 100), (None, 1, 0, 0, -4), ("W", 1, 0, 1, 7)])
 
 
 def test_one_bad_line_refuses_its_whole_csv_file(spark, tmp_path):

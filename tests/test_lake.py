@@ -115,9 +115,23 @@ def test_appended_rows_can_be_followed_until_something_else_happens(table, rows)
     table.append(rows((5, "e")))
     assert bag(table.appended_rows(-1, 1)) == bag([*START, (4, "d")])
     assert (bag(table.appended_rows(1, 2)), bag(table.appended_rows(2, 2))) == (bag([(5, "e")]), bag([]))
+    table.compact()
+    assert bag(table.appended_rows(1, 3)) == bag([(5, "e")])
     table.delete_where("key = 4")
     with pytest.raises(ValueError, match="not appends"):
-        table.appended_rows(1, 3)
+        table.appended_rows(1, 4)
+
+
+def test_many_partitioned_appends_are_one_scan_and_can_be_compacted(rows, tmp_path):
+    table = VersionedTable.create(rows(*START), str(tmp_path), partition_by="text")
+    for key in (4, 5):
+        table.append(rows((key, "a")))
+    assert "Union" not in plan_of(table.read())
+    assert [table.compact().number for _ in range(2)] == [3, 3]
+    assert [len(table.version(number).folders) for number in (2, 3)] == [5, 3]
+    assert bag(table.read()) == bag([*START, (4, "a"), (5, "a")])
+    table.delete_where("key > 1")
+    assert table.read().collect() == [(1, "a")]
 
 
 def test_declaring_keeps_an_existing_table_and_checks_its_columns(spark, table, rows):
