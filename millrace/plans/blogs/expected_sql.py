@@ -30,10 +30,9 @@ SELECT post_id, hits, try_cast(hits::HUGEINT * hits * hits AS BIGINT) AS hits_cu
 MEAN_AGE_BY_NAME = "SELECT first_name, count(age) AS n_ages, avg(age) AS avg_age FROM authors GROUP BY ALL"
 
 AUTHOR_STATE_HITS = """
-SELECT state_code, count(*) AS n_posts, count(*) FILTER (hits > 10000) AS n_big_hitters,
-       sum(hits)::BIGINT AS total_hits
-FROM (SELECT DISTINCT post_id, hits, state_code FROM blog_posts JOIN authors USING (first_name, last_name))
-GROUP BY ALL
+SELECT state_code, count(*) AS n_posts, count(*) FILTER (hits > 10000) AS n_big_hitters, sum(hits)::BIGINT AS total_hits
+FROM blog_posts JOIN (SELECT DISTINCT first_name, last_name, state_code FROM authors) USING (first_name, last_name)
+GROUP BY state_code
 """
 
 CAMPAIGN_TOP_AUTHORS = """

@@ -6,11 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.sources import filesystem
 
+# Unless a comment says otherwise, any column may be null and any row may be repeated.
 SCHEMAS = {
+    # One flight. The date code is MMddHHmm without a year; delay is in minutes, distance in miles.
     "flights": "date_code STRING, delay INT, distance INT, origin STRING, destination STRING",
+    # One listing of an airport; a code may be listed several times.
     "airports": "airport_code STRING, city STRING, state_code STRING, country STRING",
+    # The flights between two countries in one report.
     "route_summaries": "dest_country_name STRING, origin_country_name STRING, flight_count INT",
+    # One delivered text file, whole. Names are unique, and nothing is null.
     "feed_files": "file_name STRING, feed STRING, arrived_at TIMESTAMP_NTZ, file_text STRING",
+    # One unit sent to one emergency call. Dates are text; delay is the minutes until it responded.
     "fire_calls": """
         call_number BIGINT, unit_id STRING, incident_number BIGINT, call_type STRING,
         call_date STRING, watch_date STRING, call_final_disposition STRING, available_dt_tm STRING,
@@ -20,21 +26,28 @@ SCHEMAS = {
         fire_prevention_district STRING, supervisor_district STRING, neighborhood STRING,
         geo_location STRING, row_id STRING, delay FLOAT
     """,
+    # One tally of candies.
     "candy_counts": "state_code STRING, color STRING, candy_count INT",
+    # One registered writer; there are namesakes.
     "authors": "first_name STRING, last_name STRING, state_code STRING, age BIGINT",
+    # One post, with a unique id, and the campaigns that promoted it.
     "blog_posts": """
         post_id BIGINT, first_name STRING, last_name STRING, url STRING, published STRING, hits INT,
         campaigns ARRAY<STRING>
     """,
+    # One series of readings, with a unique id.
     "temperatures": "series_id BIGINT, celsius ARRAY<INT>",
+    # One loan, with a unique id, as it stood before the first change.
     "loans": """
         loan_id BIGINT, state_code STRING, funded_cents BIGINT, paid_cents BIGINT, issued_on DATE,
         term_months INT, rate_pct DOUBLE, income_cents BIGINT, defaulted BOOLEAN
     """,
+    # One delivery of a change; a redelivery is an exact copy. The first five columns are never null.
     "loan_changes": """
         change_id BIGINT, loan_id BIGINT, batch_no INT, changed_at TIMESTAMP_NTZ, is_delete BOOLEAN,
         state_code STRING, funded_cents BIGINT, paid_cents BIGINT, pay_channel STRING
     """,
+    # One file of a picture folder. Names are unique, and nothing is null.
     "image_files": "file_name STRING, modified_at TIMESTAMP_NTZ, file_bytes BINARY",
 }
 
