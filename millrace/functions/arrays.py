@@ -10,7 +10,7 @@ from millrace.functions.numbers import whole_quotient
 
 def distinct_entries(values: Column) -> Column:
     """The different non-null entries, in order of first appearance."""
-    return F.array_distinct(F.array_compact(values))
+    return F.array_except(values, F.array(F.lit(None)))
 
 
 def sorted_set(values: Column) -> Column:

@@ -126,6 +126,7 @@ class VersionedTable:
         """Add rows, matching columns by name. Raises ``SchemaMismatch`` before anything is written.
 
         With ``evolve``, new columns widen the table and absent ones are null; types must still agree.
+        Earlier merges are folded in first, so that their changes cannot override the new rows.
         """
         current = self.version()
         schema = as_struct(current.schema)
@@ -133,11 +134,13 @@ class VersionedTable:
             schema = widen(schema, df.schema)
             df = pad_columns(df, schema)
         require_same_columns(schema, df.schema)
-        widened = replace(current, schema=_ddl(schema))
-        if current.rule:
-            _require_fitting_stamps(widened)
-        added = self._folders.write(df.select(*schema.names), current.partition_by)
-        return self._publish(replace(widened, folders=current.folders + added), "append", position, added)
+        state = replace(current, schema=_ddl(schema))
+        if state.rule:
+            _require_fitting_stamps(state)
+        if state.change_folders:
+            state = self._folded(state)
+        added = self._folders.write(df.select(*schema.names), state.partition_by)
+        return self._publish(replace(state, folders=state.folders + added), "append", position, added)
 
     def overwrite(self, df: DataFrame, position: StreamPosition | None = None) -> Version:
         """Replace all rows. ``df`` may be computed from the table itself."""

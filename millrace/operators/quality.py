@@ -72,9 +72,9 @@ def load_with_quarantine(df: DataFrame, is_valid: Column, path: str, mode: str =
     Each is a Parquet table of its own. One pass over the input writes both and one commit publishes
     both, so no row ends up in neither.
     """
-    judged = df.withColumn(_QUARANTINED, ~is_true(is_valid))
-    write_files(judged, path, mode=mode, partition_by=[_QUARANTINED])
-    stored = read_files(df.sparkSession, path, schema=judged.schema)
+    checked = df.withColumn(_QUARANTINED, ~is_true(is_valid))
+    write_files(checked, path, mode=mode, partition_by=[_QUARANTINED])
+    stored = read_files(df.sparkSession, path, schema=checked.schema)
     return Load(
         loaded=stored.where(~F.col(_QUARANTINED)).drop(_QUARANTINED),
         quarantined=stored.where(F.col(_QUARANTINED)).drop(_QUARANTINED),

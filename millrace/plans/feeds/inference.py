@@ -65,7 +65,7 @@ def _lines(files: DataFrame, lines_per_chunk: int) -> DataFrame:
 
 
 def _values(lines: DataFrame) -> DataFrame:
-    """One row per value: a CSV field's position and text, or a JSON member. An unreadable line gives nulls."""
+    """One row per value: a CSV field's position and text, or a JSON member. A line without any gives nulls."""
     names, is_json = F.col("names"), F.col("file_format") == "json"
 
     def csv_value(field: Column, index: Column) -> Column:
@@ -77,8 +77,12 @@ def _values(lines: DataFrame) -> DataFrame:
 
     from_csv = F.when(F.array_size("fields") == F.array_size(names), F.transform("fields", csv_value))
     from_json = F.transform(F.map_entries(json_members(F.col("line"))), json_value)
-    split = lines.withColumn("fields", F.when(~is_json, csv_fields(F.col("line"))))
-    return split.select(*_FILE, F.inline_outer(F.when(is_json, from_json).otherwise(from_csv)))
+    return (
+        lines.withColumn("fields", F.when(~is_json, csv_fields(F.col("line"))))
+        .withColumn("values", F.when(is_json, from_json).otherwise(from_csv))
+        .withColumn("is_unreadable", F.col("line").isNotNull() & F.col("values").isNull())
+        .select(*_FILE, "is_unreadable", F.inline_outer("values"))
+    )
 
 
 def _typed(values: DataFrame) -> DataFrame:
@@ -90,11 +94,10 @@ def _typed(values: DataFrame) -> DataFrame:
 def file_columns(files: DataFrame, lines_per_chunk: int = 10_000) -> DataFrame:
     """Each file's columns with their position (in CSV), inferred_type and number of non-null values.
 
-    Numbers widen from int to bigint to double, and any other mixture is string. A file with lines
-    that cannot be read also has a row without column_name, which counts them.
+    Numbers widen from int to bigint to double, and any other mixture is string. A file that is empty,
+    or has lines without values, also has a row without column_name, which counts the unreadable ones.
     """
     value_type = F.col("value_type")
-    is_unreadable = F.col("column_name").isNull() & (F.col("file_format") != "empty")
     holds_all = {
         **{name: F.every(value_type.isin(*NUMBER_TYPES[: index + 1])) for index, name in enumerate(NUMBER_TYPES)},
         **{name: F.every(value_type == name) for name in OTHER_TYPES},
@@ -106,7 +109,7 @@ def file_columns(files: DataFrame, lines_per_chunk: int = 10_000) -> DataFrame:
         .agg(
             F.min("position").alias("position"),
             first_label(holds_all).alias("inferred_type"),
-            F.count_if(value_type.isNotNull() | is_unreadable).alias("n_values"),
+            F.count_if(value_type.isNotNull() | F.col("is_unreadable")).alias("n_values"),
         )
     )
 
@@ -132,7 +135,7 @@ def compare_within_feeds(files: DataFrame) -> DataFrame:
 
     ``files`` has feed, file_name and file_text. The finding is 'agrees', or says how the file
     departs: 'other_type', 'other_position', 'no_values', 'extra_column', 'missing_column',
-    'unreadable_lines' or 'empty_file'.
+    'unreadable_lines', 'empty_records' or 'empty_file'.
     """
     columns = stage(file_columns(files), "file-columns")
     usual = stage(_usual_columns(columns), "feed-columns")
@@ -140,7 +143,8 @@ def compare_within_feeds(files: DataFrame) -> DataFrame:
     findings = {
         "missing_column": F.col("n_values").isNull(),
         "empty_file": F.col("file_format") == "empty",
-        "unreadable_lines": F.col("column_name").isNull(),
+        "unreadable_lines": F.col("column_name").isNull() & (F.col("n_values") > 0),
+        "empty_records": F.col("column_name").isNull(),
         "extra_column": F.col("n_files").isNull(),
         "other_position": F.col("position") != F.col("feed_position"),
         "no_values": F.col("inferred_type").isNull(),

@@ -16,6 +16,7 @@ from millrace.lake.versions import Version
 from millrace.operators.changes import ChangeRule
 from millrace.operators.columns import pad_columns
 from millrace.operators.sets import union_all
+from millrace.sources import filesystem
 from millrace.sources.files import read_files
 from millrace.sources.schemas import SchemaMismatch
 
@@ -39,6 +40,7 @@ def updates_only(changes: DataFrame) -> DataFrame:
 
 def convert(spark: SparkSession, source_path: str, table_path: str) -> VersionedTable:
     """Make Parquet files the first version of a new table. Fails if there is a table already."""
+    filesystem.require_apart(spark, source_path, table_path)
     return VersionedTable.create(read_files(spark, source_path), table_path)
 
 

@@ -1,7 +1,7 @@
 """Delivered CSV and JSON files, checked line by line against a declared schema.
 
-Spark's own readers coerce what they can and judge only the columns that a query happens to use.
-The feed readers here judge the whole line and keep the text of a bad one. They return ``file_name``,
+Spark's own readers coerce what they can and check only the columns that a query happens to use.
+The feed readers here check the whole line and keep the text of a bad one. They return ``file_name``,
 the schema's columns and ``bad_line``; a line has either its values or its ``bad_line``. Files are
 split over tasks like any text, and nothing is shuffled.
 """
@@ -27,8 +27,8 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 
 
 def _values_or_bad_line(lines: DataFrame, names: Sequence[str], is_good: Column) -> DataFrame:
-    judged = lines.withColumn("_is_good", is_true(is_good))
-    return judged.select(
+    checked = lines.withColumn("_is_good", is_true(is_good))
+    return checked.select(
         "file_name",
         *(F.when(F.col("_is_good"), F.col(name)).alias(name) for name in names),
         F.when(~F.col("_is_good"), F.col("_line")).alias("bad_line"),

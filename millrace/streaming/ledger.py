@@ -16,7 +16,7 @@ from millrace.lake.versions import StreamPosition
 
 BROADCAST_LIMIT_ROWS = 1_000_000
 
-_MONTH = "month"
+_MONTH = "_month"
 
 
 class Ledger:

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from millrace.lake.table import VersionedTable
 from millrace.lake.versions import StreamPosition
@@ -20,17 +21,24 @@ from millrace.sources.schemas import Schema
 
 log = logging.getLogger(__name__)
 
+# Left to itself, Spark ignores a file that was last modified a week before the newest that it has seen.
+_FILES_OF_ANY_AGE = {"maxFileAge": "100000d"}
+
 
 def watch_folder(spark: SparkSession, path: str, fmt: str, schema: Schema, **options) -> DataFrame:
     """A stream of the files that appear in a folder, be it an inbox or a table that is appended to.
 
     ``maxBytesPerTrigger`` among the ``options`` cuts a backlog into micro-batches of that size.
     """
-    return spark.readStream.load(path, format=provider(fmt), schema=schema, **read_options(fmt, **options))
+    settings = {**_FILES_OF_ANY_AGE, **read_options(fmt, **options)}
+    return spark.readStream.load(path, format=provider(fmt), schema=schema, **settings)
+
+
+def _start(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
-def _drain(writer: DataStreamWriter, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _finish(query: StreamingQuery) -> None:
     try:
         query.awaitTermination()
     finally:
@@ -40,7 +48,7 @@ def _drain(writer: DataStreamWriter, checkpoint: str) -> None:
 
 def drain_into_folder(stream: DataFrame, path: str, checkpoint: str) -> None:
     """Append a stream to a Parquet table. Spark's log in that folder makes each row count exactly once."""
-    _drain(stream.writeStream.format("parquet").option("path", path), checkpoint)
+    _finish(_start(stream.writeStream.format("parquet").option("path", path), checkpoint))
 
 
 def drain_in_batches(stream: DataFrame, store: Callable[[DataFrame, StreamPosition], None], checkpoint: str) -> None:
@@ -48,12 +56,15 @@ def drain_in_batches(stream: DataFrame, store: Callable[[DataFrame, StreamPositi
 
     After a stop, the last micro-batch may come again under the same position.
     """
+    # The id belongs to the checkpoint, and is known only once the query is running.
+    query_id: Future[str] = Future()
 
     def take(batch: DataFrame, batch_id: int) -> None:
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        store(batch, StreamPosition(query_id, batch_id))
+        store(batch, StreamPosition(query_id.result(), batch_id))
 
-    _drain(stream.writeStream.foreachBatch(take), checkpoint)
+    query = _start(stream.writeStream.foreachBatch(take), checkpoint)
+    query_id.set_result(query.id)
+    _finish(query)
 
 
 def drain_into_merge(changes: DataFrame, table: VersionedTable, rule: ChangeRule, checkpoint: str) -> None:

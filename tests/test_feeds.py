@@ -6,6 +6,7 @@ import csv
 import json
 import random
 import re
+from collections import defaultdict
 
 import pytest
 
@@ -14,6 +15,7 @@ from millrace.plans.flights import feed as flight_feed
 from millrace.plans.index import QUERIES
 from millrace.plans.routes import jobs as routes
 from millrace.sources import feeds
+from millrace.sources.datasets import load
 from millrace.sources.inline import inline_rows
 from tests.awkward import FEED_FILES
 from tests.support import bag, plan_of, run_sql, settings, write_folder
@@ -31,7 +33,7 @@ def test_csv_lines_are_parsed_or_kept_whole(spark, tmp_path):
     assert bag(feeds.bad_lines(lines)) == bag(("a b+.csv", line) for line in bad)
 
 
-def judged_in_python(line: str) -> tuple:
+def checked_in_python(line: str) -> tuple:
     """The values or the bad line that a feed with the columns text, 32-bit integer, text should give."""
     fields = [field or None for field in next(csv.reader([line]))]
     if len(fields) == 3 and fields[1] is None:
@@ -41,7 +43,7 @@ def judged_in_python(line: str) -> tuple:
     return None, None, None, line
 
 
-def test_random_csv_lines_are_judged_as_in_python(spark, tmp_path):
+def test_random_csv_lines_are_checked_as_in_python(spark, tmp_path):
     chance = random.Random(3)
     pieces = [*"1207", *"+- \t,\"\\#'.;e", "2147483647", "é", "\u00a0", "\u2028", "\U0001f6eb", "null", "NaN"]
 
@@ -54,7 +56,7 @@ def test_random_csv_lines_are_judged_as_in_python(spark, tmp_path):
     lines.append("," * 50_000)
     text = "".join(line + chance.choice(["\n", "\r", "\r\n"]) for line in ["header", *lines])
     feed = feeds.read_csv_feed(spark, write_folder(tmp_path, {"a.csv": text}), "a STRING, n INT, b STRING")
-    assert bag(feed.drop("file_name")) == bag(map(judged_in_python, lines))
+    assert bag(feed.drop("file_name")) == bag(map(checked_in_python, lines))
 
 
 def test_a_large_csv_file_is_split_and_loses_only_its_header(spark, tmp_path):
@@ -75,7 +77,7 @@ def test_json_values_are_not_coerced(spark, tmp_path):
     assert [row.bad_line for row in feeds.bad_lines(lines).collect()] == bad
 
 
-def judged_as_json_in_python(line: str) -> tuple:
+def checked_as_json_in_python(line: str) -> tuple:
     """The values or the bad line that a feed with the text ``s`` and the 64-bit integer ``n`` should give."""
     try:
         record = json.loads(line, parse_constant=int)
@@ -87,7 +89,7 @@ def judged_as_json_in_python(line: str) -> tuple:
     return (text, number, None) if is_good else (None, None, line)
 
 
-def test_random_json_lines_are_judged_as_in_python(spark, tmp_path):
+def test_random_json_lines_are_checked_as_in_python(spark, tmp_path):
     chance = random.Random(4)
     values = ['"a"', '""', '"7"', '"\\u00e9\\t\\""', "null", "7", "-0", "7.0", "1e2", "true", "[1]", '{"n":"x"}', "NaN"]
     values += [str(2**63), str(-(2**63)), "07", "'a'"]
@@ -100,7 +102,7 @@ def test_random_json_lines_are_judged_as_in_python(spark, tmp_path):
 
     lines = [line() for _ in range(10_000)] + values + ['{"other":1,"other":2,"n":3}']
     feed = feeds.read_json_feed(spark, write_folder(tmp_path, {"a": "\n".join(lines)}), "s STRING, n BIGINT")
-    assert bag(feed.drop("file_name")) == bag(map(judged_as_json_in_python, lines))
+    assert bag(feed.drop("file_name")) == bag(map(checked_as_json_in_python, lines))
 
 
 def test_flight_lines_are_loaded_or_quarantined(spark, tmp_path):
@@ -193,6 +195,7 @@ def test_files_are_compared_with_their_own_feed(spark):
     unusual = {"typed": "n,s\nNA,a", "moved": "s,n\na,1", "other": "n,t\n1,a"}
     unusual |= {"bare": "n,s", "void": " \n", "cut": "n,s\n1,a\n2"}
     files = delivered(spark, "one", **usual, **unusual).union(delivered(spark, "two", alone="n\nNA"))
+    files = files.union(delivered(spark, "three", hollow="{}"))
     findings = compare_within_feeds(files).where("finding <> 'agrees'").select("file_name", "column_name", "finding")
     assert bag(findings) == bag(
         [
@@ -207,10 +210,59 @@ def test_files_are_compared_with_their_own_feed(spark):
             ("void", "n", "missing_column"),
             ("void", "s", "missing_column"),
             ("cut", None, "unreadable_lines"),
+            ("hollow", None, "empty_records"),
         ]
     )
 
 
+def python_type(value) -> str | None:
+    if type(value) is int:
+        return "int" if -(2**31) <= value < 2**31 else "bigint" if -(2**63) <= value < 2**63 else "double"
+    return {float: "double", bool: "boolean", str: "string", list: "array", dict: "object"}.get(type(value))
+
+
+def csv_value(text: str):
+    if re.fullmatch("[+-]?(0|[1-9][0-9]*)", text):
+        return int(text)
+    return float(text) if re.fullmatch(r"[+-]?(0|[1-9][0-9]*)\.[0-9]+", text) else text or None
+
+
+def json_record(line: str) -> dict | None:
+    try:
+        return {**json.loads(line)}
+    except (ValueError, TypeError):
+        return None
+
+
+def columns_in_python(text: str) -> list[tuple]:
+    """The name, type and number of values of each column of one file, worked out line by line."""
+    lines = [line for line in re.split("[\r\n]", text) if line.strip()]
+    if 2 * sum(line.lstrip().startswith("{") for line in lines) > len(lines):
+        records = list(map(json_record, lines))
+    else:
+        rows = [next(csv.reader([line])) for line in lines]
+        values = ([None] * len(row) if row == rows[0] else list(map(csv_value, row)) for row in rows)
+        records = [dict(zip(rows[0], row)) if len(row) == len(rows[0]) else None for row in values]
+    types = defaultdict(list)
+    for record in records:
+        for name, value in (record or {}).items():
+            types[name].extend(filter(None, [python_type(value)]))
+    columns = [] if records and all(records) else [(None, None, records.count(None))]
+    for name, found in types.items():
+        kinds, numbers = set(found), ["int", "bigint", "double"]
+        if kinds <= set(numbers):
+            columns.append((name, max(kinds, key=numbers.index, default=None), len(found)))
+        else:
+            columns.append((name, found[0] if len(kinds) == 1 else "string", len(found)))
+    return columns
+
+
+def test_inferred_columns_agree_with_a_line_by_line_reading(spark, data_dir):
+    files = load(spark, data_dir, "feed_files")
+    expected = [(file.file_name, *column) for file in files.collect() for column in columns_in_python(file.file_text)]
+    assert bag(file_columns(files).select("file_name", "column_name", "inferred_type", "n_values")) == bag(expected)
+
+
 def test_inference_covers_every_file(spark, data_dir):
     reported = QUERIES["feed_schema_inference"](spark, data_dir).select("file_name").distinct()
     assert bag(reported) == bag(run_sql(data_dir, "SELECT file_name FROM feed_files")[1])

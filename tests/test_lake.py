@@ -155,6 +155,15 @@ def test_a_compacted_table_is_a_plain_scan_and_still_outranks_late_changes(table
     assert bag(table.read()) == bag([(2, "new"), (3, "late")])
 
 
+@pytest.mark.parametrize("compacted", [False, True])
+def test_an_earlier_merge_does_not_hide_an_appended_row(table, rows, changes, compacted):
+    table.merge(changes((1, 1, 5, True, None)), RULE)
+    if compacted:
+        table.compact()
+    table.append(rows((1, "back")))
+    assert bag(table.read()) == bag([(1, "back"), *START[1:]])
+
+
 def test_changes_that_cannot_be_placed_are_refused(table, changes):
     for misfit in ((1, None, 1, False, "x"), (1, 1, None, False, "x"), (None, 1, 1, False, "x")):
         with pytest.raises(Exception, match="a change has a null"):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date, datetime
 from itertools import product
 from pathlib import Path
@@ -100,8 +101,8 @@ def test_a_ledger_keeps_one_copy_and_reads_only_the_months_of_a_batch(spark, tmp
     ledger.record(first, StreamPosition("test", 0))
     assert bag(ledger.table.read().select(first.columns)) == bag([january, may, undated])
     # Made-up damage: reading May again would fail.
-    for file in tmp_path.glob("data/*/month=202405/*.parquet"):
-        file.write_bytes(b"not Parquet")
+    [file] = tmp_path.glob("data/*/_month=202405/*.parquet")
+    file.write_bytes(b"not Parquet")
     ledger.record(second, StreamPosition("test", 1))
     assert ledger.table.appended_rows(1, 2).collect() == [(date(2024, 1, 31), "new", 202401)]
 
@@ -116,6 +117,14 @@ def test_totals_follow_the_table_that_another_stream_fills(spark, tmp_path):
     assert result.collect() == [("CA", 2, 2, datetime(2024, 1, 2))]
 
 
+def test_a_file_that_arrives_with_an_old_modification_time_is_taken(spark, paths):
+    inbox = Path(write_folder(Path(paths[0]), {"new.csv": "header\n1,1,1,A,B\n"}))
+    flights.keep_route_totals(spark, *paths)
+    write_folder(inbox, {"old.csv": "header\n1,2,1,A,B\n"})
+    os.utime(inbox / "old.csv", (86_400, 86_400))
+    assert flights.keep_route_totals(spark, *paths).collect() == [("A", "B", 2, 0, 3, 2)]
+
+
 def test_route_totals_count_each_file_once(spark, paths):
     header = "date,delay,distance,origin,destination\n"
     write_folder(Path(paths[0]), {"a.csv": header + "1,11,1,A,B\n1,,1,,B\n", "b.csv": header})
