@@ -22,6 +22,7 @@ from millrace.sources.files import write_files
 from millrace.sources.schemas import SchemaMismatch
 from tests.support import assert_matches_sql, bag, files_under, stopped_at_version, write_folder
 
+# Made up for the tests, the junk date included.
 FLIGHTS_CSV = "date,delay,distance,origin,destination\n01021930,9,679,SEA,SFO\njunk,100,,SEA,\n01021930,9,679,SEA,SFO\n"
 
 
