@@ -44,7 +44,8 @@ _PARAMETERS = {
     "database": {"help": "name of a database in the session's catalog"},
     "location": {"help": "folder for the database, if it has to be created (default: in the warehouse)"},
     "table": {"help": "managed table, as database.name; it is replaced"},
-    "view": {"help": "name of the session view (default: %(default)s)"},
+    "view": {"help": "name under which SQL sees the flights"},
+    "miles": {"type": int, "help": "list flights longer than this (default: %(default)s)"},
     "table_path": {"help": "folder of the stored table"},
     "changes_table": {"help": "folder of a Parquet table to which changes are appended"},
     "checkpoint": {"help": "folder on shared storage in which the stream keeps its position"},

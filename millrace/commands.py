@@ -23,6 +23,7 @@ from millrace.plans.fire import jobs as fire
 from millrace.plans.flights import feed as flight_feed
 from millrace.plans.flights import jobs as flights
 from millrace.plans.flights.airports import read_airports_tsv
+from millrace.plans.flights.listings import long_distance_from_view
 from millrace.plans.index import QUERIES
 from millrace.plans.loans import book
 from millrace.plans.pictures import inventory
@@ -192,6 +193,7 @@ COMMANDS: dict[str, Callable[..., Result]] = {
     "flights-load": flights.load_managed_table,
     "flights-external": flights_external,
     "flights-rank-routes": flights.rank_routes,
+    "flights-long-distance": long_distance_from_view,
     "flights-feed": flight_feed.ingest,
     "flights-feed-quality": flight_feed.delay_quality,
     "routes-republish": routes.republish,
@@ -199,6 +201,7 @@ COMMANDS: dict[str, Callable[..., Result]] = {
     "routes-avro": routes.read_avro,
     "routes-json": routes.republish_json,
     "routes-csv": routes_csv,
+    "routes-csv-strict": routes.read_csv_strictly,
     "picture-sizes": inventory.picture_sizes,
     "file-checksums": inventory.file_checksums,
     "lake-convert": lake_convert,

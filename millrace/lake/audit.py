@@ -35,9 +35,7 @@ def _replay_merges(table: VersionedTable, steps: list[Step], schema: StructType)
     A merge stores one change per key, so no window holds more rows than there are versions.
     """
     start, rule = steps[0][0], steps[-1][1].rule
-    changes = union_all(
-        table.stored_changes(new, new.added_folders).withColumn("_version", F.lit(new.number)) for _, new in steps
-    )
+    changes = table.merged_changes([new for _, new in steps])
     touched = table.stored_rows(start).join(changes.select(*rule.keys), list(rule.keys), "left_semi")
     history = changes.unionByName(touched.withColumn("_version", F.lit(start.number)), allowMissingColumns=True)
     state = F.when(~is_true(F.col(rule.delete_flag)), _row(history, schema, start))

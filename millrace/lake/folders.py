@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,12 @@ def count_writes(folders: Sequence[str]) -> int:
     return len({folder.split("/")[0] for folder in folders})
 
 
+def _folder_of_row() -> Column:
+    """The folder from which a row is read, as ``write`` named it but with percent escapes."""
+    below_root = F.substring_index("_metadata.file_path", f"/{_WRITE}=", -1)
+    return F.concat(F.lit(f"{_WRITE}="), F.substring_index(below_root, "/part-", 1))
+
+
 class Folders:
     """The folders under ``<table>/data``: one per write, or one per write and partition value.
 
@@ -54,11 +60,19 @@ class Folders:
             return inline_rows(self._spark, [], schema)
         return self._scan(folders, schema, partitioned).select(*schema.names)
 
+    def read_numbered(self, numbers: Mapping[str, int], schema: StructType, number_as: str) -> DataFrame:
+        """The rows of the folders in ``numbers``, each with the number of its folder, from a single scan."""
+        rows = self._scan(list(numbers), schema, partitioned=False).withColumn("_folder", _folder_of_row())
+        # One row per folder, written out in the call.
+        lookup = inline_rows(self._spark, list(numbers.items()), f"_folder STRING, {number_as} INT")
+        return rows.join(F.broadcast(lookup), "_folder").drop("_folder")
+
     def holding(self, folders: Sequence[str], schema: StructType, partitioned: bool, match: Column) -> list[str]:
         """Those of ``folders`` that have a row for which ``match`` is true."""
         if not folders:
             return []
-        depth = 2 if partitioned else 1
-        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -depth - 1), "/", depth)
-        matches = self._scan(folders, schema, partitioned).where(match).select(folder.alias("folder"))
+        matches = self._scan(folders, schema, partitioned).where(match).select(_folder_of_row().alias("folder"))
+        if len(folders) == 1:
+            # The first match settles it, so the rest need not be read.
+            return [] if matches.isEmpty() else list(folders)
         return sorted(filesystem.decoded(row.folder) for row in matches.distinct().collect())

@@ -107,11 +107,12 @@ class VersionedTable:
             return rows
         if not version.change_folders:
             return pad_columns(rows, version.stamp_schema)
-        return merge_changes(rows, self.stored_changes(version, version.change_folders), version.rule)
+        return merge_changes(rows, self._folders.read(version.change_folders, _with_stamps(version)), version.rule)
 
-    def stored_changes(self, version: Version, change_folders: list[str]) -> DataFrame:
-        """The changes in some of a version's change folders."""
-        return self._folders.read(change_folders, _with_stamps(version))
+    def merged_changes(self, merges: Sequence[Version]) -> DataFrame:
+        """The changes that some merges stored, one per key and merge, with the merge's number as ``_version``."""
+        numbers = {folder: merge.number for merge in merges for folder in merge.added_folders}
+        return self._folders.read_numbered(numbers, _with_stamps(merges[-1]), "_version")
 
     def appended_rows(self, after: int, until: int) -> DataFrame:
         """The rows that the versions above ``after``, up to ``until``, appended. None may have done more."""

@@ -32,7 +32,7 @@ def long_distance(flights: DataFrame, miles: int = 1000) -> DataFrame:
 
 
 def long_distance_from_view(spark: SparkSession, view: str, miles: int = 1000) -> DataFrame:
-    """``long_distance`` as SQL over the view or table of that name."""
+    """List the long flights in a view or table by SQL; the rows are those of ``long_distance``."""
     statement = "SELECT distance, origin, destination FROM IDENTIFIER(:view) WHERE distance > :miles"
     return sort_spread(spark.sql(statement, {"view": view, "miles": miles}), F.desc("distance"))
 

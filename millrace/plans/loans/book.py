@@ -67,7 +67,7 @@ def upsert(book: VersionedTable, changes: DataFrame) -> DataFrame:
     version = book.merge(updates_only(changes), LOAN_RULE)
     known = book.read(version.number - 1).select("loan_id", F.lit(True).alias("was_known"))
     outcomes = (
-        book.stored_changes(version, version.added_folders)
+        book.merged_changes([version])
         .join(known, "loan_id", "left")
         .select("loan_id", first_label({"updated": F.col("was_known")}, otherwise="inserted").alias("outcome"))
     )

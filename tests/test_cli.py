@@ -117,6 +117,7 @@ def test_flight_tables_show_up_in_the_catalog(tmp_path, rows_from):
     totals = rows_from("flights-external", path, str(tmp_path / "copy"), database)
     assert bag(totals) == bag((kind, "A", 1, 5, 9, "0101") for kind in ("csv", "saved"))
     rows_from("flights-load", path, database)
+    assert rows_from("flights-long-distance", f"{database}.flights", "--miles", "8").collect() == [(9, "A", "B")]
     described = rows_from("describe-database", database).where("position = 2 AND table_kind <> 'temporary'")
     kinds = {"flights": "managed", "flights_csv": "external", "flights_saved": "external"}
     assert bag(described) == bag((name, kind, 2, "delay", "int") for name, kind in kinds.items())

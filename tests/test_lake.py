@@ -143,7 +143,7 @@ def test_declaring_keeps_an_existing_table_and_checks_its_columns(spark, table,
 def test_a_merge_writes_only_its_changes(table, changes):
     merged = table.merge(changes((1, 1, 5, False, "old"), (1, 1, 6, False, None), (1, 9, 1, True, None)), RULE)
     assert merged.folders == table.version(0).folders
-    assert table.stored_changes(merged, merged.change_folders).count() == 2
+    assert table.merged_changes([merged]).count() == 2
     assert bag(table.read(with_order=True)) == bag([(1, None, 6), (2, "b", None), (3, None, None)])
 
 
