@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from millrace.lake.table import VersionedTable
 from millrace.lake.versions import StreamPosition
 from millrace.operators.changes import ChangeRule
+from millrace.sources import filesystem
 from millrace.sources.files import provider, read_options
 from millrace.sources.schemas import Schema
 
@@ -47,7 +48,14 @@ def _finish(query: StreamingQuery) -> None:
 
 
 def drain_into_folder(stream: DataFrame, path: str, checkpoint: str) -> None:
-    """Append a stream to a Parquet table. Spark's log in that folder makes each row count exactly once."""
+    """Append a stream to a Parquet table. Spark's log in that folder makes each row count exactly once.
+
+    A new checkpoint is refused for a table that has such a log: Spark would number the micro-batches
+    from 0 again, take them for those in the log, and drop their rows.
+    """
+    spark = stream.sparkSession
+    if filesystem.list_names(spark, f"{path}/_spark_metadata") and not filesystem.list_names(spark, checkpoint):
+        raise ValueError(f"the table at {path} was filled under another checkpoint")
     _finish(_start(stream.writeStream.format("parquet").option("path", path), checkpoint))
 
 

@@ -1,4 +1,4 @@
-"""The command line: its usage messages, and the jobs as run through it."""
+"""The command line: its usage messages, and the jobs as run through it. All files are made up for the tests."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from millrace.plans.fire.expected_sql import FIRE_CALLS_PARTITION_REWRITE
 from millrace.plans.loans.expected_sql import LOANS_UPSERT, LOANS_VERSION_READ
 from millrace.sources.datasets import dataset_path
 from millrace.sources.schemas import SchemaMismatch
-from tests.support import assert_matches_sql, bag, run_sql, write_folder
+from tests.support import assert_matches_sql, bag, png, run_sql, write_folder
 
 
 @pytest.fixture
@@ -106,7 +106,6 @@ def test_reader_options_reach_the_job(tmp_path, rows_from):
 
 
 def test_a_load_reports_both_counts(spark, tmp_path, capsys):
-    # The broken line is made up for the test.
     inbox = write_folder(tmp_path / "inbox", {"a.csv": "header\n1,1,1,A,B\n1,1,1,A,B\nbroken\n"})
     main(["flights-feed", inbox, str(tmp_path / "out")])
     assert capsys.readouterr().out == "Loaded 2 rows and quarantined 1\n"
@@ -150,3 +149,29 @@ def test_loan_book_commands(awkward_dir, tmp_path, rows_from):
         main(["lake-append", loans, path])
     main(["lake-append", loans, path, "--evolve"])
     assert [len(rows_from("lake-read", path, *version).columns) for version in ([], ["--version", "4"])] == [9, 4]
+
+
+@pytest.mark.parametrize(
+    "line, content, expected",
+    [
+        ("flights-bands {inbox}", "h\n,70,9,A,B", (None, 70, 9, "A", "B", "Short Delays")),
+        ("flights-rank-routes {inbox} default.ranked_routes", "h\n,70,9,SEA,B", ("SEA", "B", 70, 1)),
+        ("flights-feed-quality {inbox}", "h\n,70,9,A,B", ("A", 1, 0, 1, 70)),
+        ("routes-csv {inbox} {out}/rows", "h\nA,B", ("a",)),
+        ("routes-csv-strict {inbox}", "h\nA,B,1", ("a", "A", "B", 1)),
+        ("routes-json {inbox} {out}/rows {out}/broken", '{"count":1}', ("a", None, None, 1)),
+        ("picture-sizes {inbox}", png(4, 5, 1), ("a", 5, 4, 1, 0)),
+        ("stream-route-totals {inbox} {out}/totals {out}/checkpoint", "h\n,70,9,A,B", ("A", "B", 1, 1, 70, 70)),
+    ],
+)
+def test_commands_on_one_delivered_file(tmp_path, rows_from, line, content, expected):
+    inbox = write_folder(tmp_path / "inbox", {"a": content})
+    argv = [word.format(inbox=inbox, out=tmp_path) for word in line.split()]
+    assert rows_from(*argv).collect() == [expected]
+
+
+@pytest.mark.parametrize("command, dataset", [("blogs-check", "blog_posts"), ("fire-latest", "fire_calls")])
+def test_checking_commands_fill_both_folders(spark, awkward_dir, tmp_path, capsys, command, dataset):
+    main([command, dataset_path(awkward_dir, dataset), str(tmp_path / "out")])
+    counts = [spark.read.parquet(f"{tmp_path}/out/quarantined={flag}").count() for flag in ("false", "true")]
+    assert capsys.readouterr().out == "Loaded {} rows and quarantined {}\n".format(*counts)

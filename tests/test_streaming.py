@@ -83,6 +83,16 @@ def test_a_stop_within_a_micro_batch(spark, awkward_dir, paths, job, table_name,
     assert VersionedTable(spark, paths[1]).version().number == 3
 
 
+def test_an_append_only_table_refuses_a_new_checkpoint(spark, awkward_dir, paths):
+    first, second = prepare(spark, awkward_dir, loans.ingest_changes, paths[1], 2)
+    write_files(first, paths[0])
+    loans.ingest_changes(spark, *paths)
+    write_files(second, paths[0], mode="append")
+    with pytest.raises(ValueError, match="another checkpoint"):
+        loans.ingest_changes(spark, paths[0], paths[1], f"{paths[2]}-new")
+    assert_matches_sql(loans.ingest_changes(spark, *paths), awkward_dir, EXPECTED[loans.ingest_changes])
+
+
 def test_a_lost_checkpoint_doubles_no_distinct_total(spark, awkward_dir, paths):
     for run, delivery in enumerate(prepare(spark, awkward_dir, loans.keep_daily_activity, paths[1], 2)):
         write_files(delivery, paths[0], mode="append")
