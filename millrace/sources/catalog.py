@@ -91,8 +91,11 @@ def replace_table(df: DataFrame, name: str, buckets: Buckets | None = None) -> D
 
     The table is declared before it is filled. The files of a stopped run thus belong to a table
     that the next run can drop, whereas those of a stopped ``CREATE TABLE AS`` would block it.
+    The database of a qualified name is created if it is absent.
     """
     spark = df.sparkSession
+    if database := name.rpartition(".")[0]:
+        create_database(spark, database)
     if location := _managed_location(spark, name):
         filesystem.require_outside(spark, filesystem.input_folders(df), location)
     drop_table(spark, name)

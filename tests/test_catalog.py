@@ -35,6 +35,10 @@ def test_dropping_a_managed_table_removes_its_files(spark, database, tmp_path):
     assert not files_under(tmp_path)
 
 
+def test_a_table_brings_its_database_into_being(spark):
+    assert catalog.replace_table(spark.range(3), f"test_{uuid.uuid4().hex}.numbers").count() == 3
+
+
 def test_a_scratch_database_goes_with_its_scope(spark):
     with scratch_scope():
         name = catalog.create_scratch_database(spark, "test")
