@@ -21,3 +21,11 @@ def parse_columns(df: DataFrame, schema: Schema) -> DataFrame:
     White space around a value is ignored.
     """
     return df.withColumns({f.name: parse_as(strip(F.col(f.name)), f.dataType) for f in as_struct(schema)})
+
+
+def unused_name(df: DataFrame, stem: str) -> str:
+    """A name for a helper column that no column of ``df`` has, in any case."""
+    taken = {name.lower() for name in df.columns}
+    while stem in taken:
+        stem += "_"
+    return stem

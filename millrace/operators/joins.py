@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField, VariantType
 
+from millrace.operators.columns import unused_name
 from millrace.operators.sketches import frequent_values
 
 log = logging.getLogger(__name__)
@@ -24,7 +25,6 @@ BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 _LEFT_DRIVEN = ("inner", "left", "left_semi", "left_anti")
 _SLOT_BYTES = 16
 _LEAST_HOT_SHARE = 0.001
-_SALT = "_salt"
 
 
 def _payload_bytes(field: StructField) -> Column:
@@ -69,14 +69,15 @@ def salted_join(
     A row's slice follows from its input partition. Unlike a hash of the row, that also parts exact
     copies; unlike a random number, it is the same when a lost task runs again.
     """
+    salt = unused_name(right, unused_name(left, "_salt"))
     if hot.hashes:
         if left.select(*keys).dtypes != right.select(*keys).dtypes:
             raise TypeError(f"the keys {list(keys)} must have the same types on both sides")
         slices = F.when(F.xxhash64(*keys).isin(*hot.hashes), hot.slices).otherwise(1)
-        left = left.withColumn(_SALT, F.spark_partition_id() % slices)
-        right = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), slices - 1)))
-        keys = [*keys, _SALT]
-    return left.join(right.hint(hint) if hint else right, list(keys), how).drop(_SALT)
+        left = left.withColumn(salt, F.spark_partition_id() % slices)
+        right = right.withColumn(salt, F.explode(F.sequence(F.lit(0), slices - 1)))
+        keys = [*keys, salt]
+    return left.join(right.hint(hint) if hint else right, list(keys), how).drop(salt)
 
 
 def join_on(

@@ -5,7 +5,6 @@ Every executor can reach that folder, so what is staged there outlives the loss
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.sources import filesystem
 
 _cleanups: ContextVar[ExitStack | None] = ContextVar("scratch_cleanups", default=None)
+_warehouse_roots: dict[str, str] = {}
 
 
 @contextmanager
@@ -36,15 +36,21 @@ def at_scope_exit(cleanup: Callable[[], object]) -> None:
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The shared folder of the session. Only a local session may leave it unset."""
+    """The shared folder of the session.
+
+    Only a local session may leave it unset. It then gets a new folder in its warehouse, which is removed
+    when the process ends.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="millrace-"))
-    return context.getCheckpointDir()
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse not in _warehouse_roots:
+        _warehouse_roots[warehouse] = filesystem.folder_until_exit(spark, warehouse, "scratch")
+    return _warehouse_roots[warehouse]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -54,17 +60,24 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return path
 
 
-def _write_and_reread(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
+def _write_and_reread(df: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def stage(df: DataFrame, label: str) -> DataFrame:
+def stage(df: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Compute ``df`` once, into the shared folder, and return the stored rows.
 
     This cuts the lineage, and it shows the planner the result's real size.
     """
-    return _write_and_reread(df, scratch_path(df.sparkSession, label))
+    return _write_and_reread(df, scratch_path(df.sparkSession, label), compression)
+
+
+def stage_result(spark: SparkSession, label: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``build`` returns, and remove all that it staged on the way."""
+    path = scratch_path(spark, label)
+    with scratch_scope():
+        return _write_and_reread(build(), path)
 
 
 class RollingStage:

@@ -87,6 +87,15 @@ def temporary_path(parent: str, label: str) -> str:
     return path
 
 
+def folder_until_exit(spark: SparkSession, parent: str, label: str) -> str:
+    """Make a new folder under ``parent`` that is removed, with its content, when the process ends."""
+    path = temporary_path(parent, label)
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return path
+
+
 def remove_temporary(spark: SparkSession, path: str) -> None:
     """Remove a folder that this process got from ``temporary_path``. Any other path is refused."""
     if path not in _temporary_paths:
