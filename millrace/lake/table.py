@@ -29,8 +29,6 @@ from millrace.operators.columns import pad_columns
 from millrace.sources import filesystem
 from millrace.sources.schemas import as_struct, require_same_columns, widen
 
-_KEEPING_ALL_ROWS = ("create", "append", "compact")
-
 
 def _ddl(schema: StructType) -> str:
     return schema.toNullable().toDDL()
@@ -65,13 +63,11 @@ class VersionedTable:
         return table
 
     @classmethod
-    def declare(
-        cls, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None
-    ) -> VersionedTable:
+    def declare(cls, spark: SparkSession, path: str, schema: StructType) -> VersionedTable:
         """The table at ``path``, started without rows if there is none. It must have the columns of ``schema``."""
         table = cls(spark, path)
         if not table.exists():
-            table._log.publish(Version(0, "create", _ddl(schema), [], partition_by))
+            table._log.publish(Version(0, "create", _ddl(schema), []))
         require_same_columns(as_struct(table.version().schema), schema)
         return table
 
@@ -114,15 +110,6 @@ class VersionedTable:
         numbers = {folder: merge.number for merge in merges for folder in merge.added_folders}
         return self._folders.read_numbered(numbers, _with_stamps(merges[-1]), "_version")
 
-    def appended_rows(self, after: int, until: int) -> DataFrame:
-        """The rows that the versions above ``after``, up to ``until``, appended. None may have done more."""
-        versions = [self.version(number) for number in range(after + 1, until + 1)]
-        if others := [version.number for version in versions if version.operation not in _KEEPING_ALL_ROWS]:
-            raise ValueError(f"versions {others} of {self.path} are not appends")
-        last = self.version(until)
-        folders = [folder for version in versions for folder in version.added_folders]
-        return self._folders.read(folders, as_struct(last.schema), bool(last.partition_by))
-
     def append(self, df: DataFrame, evolve: bool = False, position: StreamPosition | None = None) -> Version:
         """Add rows, matching columns by name. Raises ``SchemaMismatch`` before anything is written.
 

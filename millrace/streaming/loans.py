@@ -13,7 +13,7 @@ from millrace.plans.loans.book import LOAN_RULE, is_repaid, read_with_last_chang
 from millrace.sources.datasets import SCHEMAS
 from millrace.sources.files import read_files
 from millrace.streaming import streams
-from millrace.streaming.totals import Figure, Totals, drain_distinct_into_totals, row_count
+from millrace.streaming.totals import Figure, Totals, drain_into_totals, row_count
 
 SCHEMA = SCHEMAS["loan_changes"]
 
@@ -47,7 +47,7 @@ def keep_state_totals(
         "n_repaid": row_count("is_repaid"),
         "last_changed_at": Figure(F.max, F.col("changed_at")),
     }
-    return drain_distinct_into_totals(updates, "changed_at", Totals(["state_code"], figures), table_path, checkpoint)
+    return drain_into_totals(streams.first_deliveries(updates), Totals(["state_code"], figures), table_path, checkpoint)
 
 
 def keep_daily_activity(
@@ -69,4 +69,4 @@ def keep_daily_activity(
         "n_deletes": row_count("is_delete"),
         "n_loans": row_count("loan_id IS NOT NULL"),
     }
-    return drain_distinct_into_totals(facts, "change_date", Totals(["change_date"], figures), table_path, checkpoint)
+    return drain_into_totals(streams.first_deliveries(facts), Totals(["change_date"], figures), table_path, checkpoint)

@@ -11,11 +11,13 @@ from collections.abc import Callable
 from concurrent.futures import Future
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from millrace.lake.table import VersionedTable
 from millrace.lake.versions import StreamPosition
 from millrace.operators.changes import ChangeRule
+from millrace.settings import session_settings
 from millrace.sources import filesystem
 from millrace.sources.files import provider, read_options
 from millrace.sources.schemas import Schema
@@ -25,16 +27,38 @@ log = logging.getLogger(__name__)
 # Left to itself, Spark ignores a file that was last modified a week before the newest that it has seen.
 _FILES_OF_ANY_AGE = {"maxFileAge": "100000d"}
 
+# State that no watermark bounds belongs on disk, and only its changes are uploaded after a micro-batch.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def watch_folder(spark: SparkSession, path: str, fmt: str, schema: Schema, **options) -> DataFrame:
     """A stream of the files that appear in a folder, be it an inbox or a table that is appended to.
 
     ``maxBytesPerTrigger`` among the ``options`` cuts a backlog into micro-batches of that size.
+    A versioned table is refused, since its folder also holds the rows that later versions replaced.
     """
+    if VersionedTable(spark, path).exists():
+        raise ValueError(f"{path} is a versioned table, whose files are not a stream of its rows")
     settings = {**_FILES_OF_ANY_AGE, **read_options(fmt, **options)}
     return spark.readStream.load(path, format=provider(fmt), schema=schema, **settings)
 
 
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """One copy of each row, in the micro-batch that first brings it, however late its other copies come.
+
+    This is an aggregate and not ``dropDuplicates``, so copies collapse where they are read. Only the
+    micro-batch is shuffled; earlier rows are looked up by key in Spark's state store.
+    """
+    first, last = F.min("_batch_time"), F.max("_batch_time")
+    seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
+    return seen.agg((first == last).alias("_is_new")).where("_is_new").drop("_is_new")
+
+
 def _start(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
@@ -62,7 +86,8 @@ def drain_into_folder(stream: DataFrame, path: str, checkpoint: str) -> None:
 def drain_in_batches(stream: DataFrame, store: Callable[[DataFrame, StreamPosition], None], checkpoint: str) -> None:
     """Call ``store`` with each micro-batch and its position.
 
-    After a stop, the last micro-batch may come again under the same position.
+    After a stop, the last micro-batch may come again under the same position. If the stream keeps state,
+    ``store`` must compute all of its micro-batch even then.
     """
     # The id belongs to the checkpoint, and is known only once the query is running.
     query_id: Future[str] = Future()
@@ -70,7 +95,8 @@ def drain_in_batches(stream: DataFrame, store: Callable[[DataFrame, StreamPositi
     def take(batch: DataFrame, batch_id: int) -> None:
         store(batch, StreamPosition(query_id.result(), batch_id))
 
-    query = _start(stream.writeStream.foreachBatch(take), checkpoint)
+    with session_settings(stream.sparkSession, _STATE_ON_DISK):
+        query = _start(stream.writeStream.outputMode("update").foreachBatch(take), checkpoint)
     query_id.set_result(query.id)
     _finish(query)
 

@@ -16,11 +16,8 @@ from pyspark.sql import functions as F
 from millrace.functions.conditions import Condition, is_true
 from millrace.lake.table import VersionedTable
 from millrace.lake.versions import StreamPosition
-from millrace.streaming.ledger import Ledger
 from millrace.streaming.streams import drain_in_batches
 
-_LEDGER = "_ledger"
-
 
 class Figure(NamedTuple):
     """A value per row, and an aggregate that can be applied to its own results, such as ``F.sum`` or ``F.max``."""
@@ -54,7 +51,10 @@ def _add(table: VersionedTable, totals: Totals, rows: DataFrame, position: Strea
     current = table.version()
     if set(current.stream_positions) - {position.source}:
         raise ValueError(f"the totals at {table.path} belong to another checkpoint; adding would count rows twice")
-    if not current.has_taken(position):
+    if current.has_taken(position):
+        # The totals have these rows already, but the stream's state may not.
+        rows.write.format("noop").mode("append").save()
+    else:
         table.overwrite(totals.of(rows, on_top_of=table.read(current.number)), position)
 
 
@@ -63,24 +63,3 @@ def drain_into_totals(stream: DataFrame, totals: Totals, path: str, checkpoint:
     table = VersionedTable.declare(stream.sparkSession, path, totals.of(stream).schema)
     drain_in_batches(stream, lambda batch, position: _add(table, totals, batch, position), checkpoint)
     return table.read()
-
-
-def drain_distinct_into_totals(
-    stream: DataFrame, dated_by: str, totals: Totals, path: str, checkpoint: str
-) -> DataFrame:
-    """Like ``drain_into_totals``, but equal rows count once, however far apart they arrive.
-
-    New rows go to a ledger inside the table's folder, and the totals follow the ledger's versions.
-    So even a lost checkpoint does no harm: the input is read again, and none of it is new.
-    """
-    spark = stream.sparkSession
-    table = VersionedTable.declare(spark, path, totals.of(stream).schema)
-    ledger = Ledger(spark, f"{table.path}/{_LEDGER}", stream.schema, dated_by)
-
-    def store(batch: DataFrame, position: StreamPosition) -> None:
-        ledger.record(batch, position)
-        counted, recorded = table.version().last_taken(_LEDGER), ledger.table.version().number
-        _add(table, totals, ledger.table.appended_rows(counted, recorded), StreamPosition(_LEDGER, recorded))
-
-    drain_in_batches(stream, store, checkpoint)
-    return table.read()

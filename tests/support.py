@@ -82,15 +82,12 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 @contextmanager
-def stopped_at_version(number: int, after_publishing: bool = False, table_name: str = "") -> Iterator[None]:
-    """Expect the block to die just before, or just after, it publishes the version of that number.
-
-    With ``table_name``, only the table in a folder of that name is watched.
-    """
+def stopped_at_version(number: int, after_publishing: bool = False) -> Iterator[None]:
+    """Expect the block to die just before, or just after, it publishes the version of that number."""
     publish = filesystem.publish_once
 
     def publish_or_die(spark: SparkSession, folder: str, *content: str) -> bool:
-        if not folder.endswith(f"{table_name}/_versions/{number}"):
+        if not folder.endswith(f"/_versions/{number}"):
             return publish(spark, folder, *content)
         if after_publishing:
             publish(spark, folder, *content)

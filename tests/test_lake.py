@@ -110,18 +110,6 @@ def test_appends_match_by_name_and_widen_on_request(table, rows):
             table.append(misfit, evolve=True)
 
 
-def test_appended_rows_can_be_followed_until_something_else_happens(table, rows):
-    table.append(rows((4, "d")))
-    table.append(rows((5, "e")))
-    assert bag(table.appended_rows(-1, 1)) == bag([*START, (4, "d")])
-    assert (bag(table.appended_rows(1, 2)), bag(table.appended_rows(2, 2))) == (bag([(5, "e")]), bag([]))
-    table.compact()
-    assert bag(table.appended_rows(1, 3)) == bag([(5, "e")])
-    table.delete_where("key = 4")
-    with pytest.raises(ValueError, match="not appends"):
-        table.appended_rows(1, 4)
-
-
 def test_many_partitioned_appends_are_one_scan_and_can_be_compacted(rows, tmp_path):
     table = VersionedTable.create(rows(*START), str(tmp_path), partition_by="text")
     for key in (4, 5):

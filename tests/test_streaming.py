@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import os
-from datetime import date, datetime
-from itertools import product
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -12,14 +11,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from millrace.lake.table import VersionedTable
-from millrace.lake.versions import StreamPosition
 from millrace.plans.loans.book import create_book
 from millrace.plans.loans.expected_sql import book_after
 from millrace.sources.datasets import SCHEMAS, load
 from millrace.sources.files import write_files
 from millrace.sources.inline import inline_rows
-from millrace.streaming import flights, loans
-from millrace.streaming.ledger import BROADCAST_LIMIT_ROWS, Ledger
+from millrace.streaming import flights, loans, streams
 from tests.support import assert_matches_sql, bag, stopped_at_version, write_folder
 
 EXPECTED = {
@@ -64,19 +61,13 @@ def test_a_backlog_in_several_micro_batches_and_then_a_restart(spark, sample_dir
 
 
 @pytest.mark.parametrize("after_publishing", [False, True])
-@pytest.mark.parametrize(
-    "job, table_name",
-    [
-        (loans.merge_into_book, "table"),
-        *product([loans.keep_state_totals, loans.keep_daily_activity], ["_ledger", "table"]),
-    ],
-)
-def test_a_stop_within_a_micro_batch(spark, awkward_dir, paths, job, table_name, after_publishing):
+@pytest.mark.parametrize("job", [loans.merge_into_book, loans.keep_state_totals, loans.keep_daily_activity])
+def test_a_stop_within_a_micro_batch(spark, awkward_dir, paths, job, after_publishing):
     first, second, third = prepare(spark, awkward_dir, job, paths[1], 3)
     write_files(first, paths[0], mode="append")
     job(spark, *paths)
     write_files(second, paths[0], mode="append")
-    with stopped_at_version(2, after_publishing, table_name):
+    with stopped_at_version(2, after_publishing):
         job(spark, *paths)
     write_files(third, paths[0], mode="append")
     assert_matches_sql(job(spark, *paths), awkward_dir, EXPECTED[job])
@@ -94,27 +85,33 @@ def test_an_append_only_table_refuses_a_new_checkpoint(spark, awkward_dir, paths
 
 
 def test_a_lost_checkpoint_doubles_no_distinct_total(spark, awkward_dir, paths):
-    for run, delivery in enumerate(prepare(spark, awkward_dir, loans.keep_daily_activity, paths[1], 2)):
-        write_files(delivery, paths[0], mode="append")
-        result = loans.keep_daily_activity(spark, paths[0], paths[1], f"{paths[2]}-{run}")
-    assert_matches_sql(result, awkward_dir, EXPECTED[loans.keep_daily_activity])
-
-
-@pytest.mark.parametrize("broadcast_limit", [BROADCAST_LIMIT_ROWS, 0])
-def test_a_ledger_keeps_one_copy_and_reads_only_the_months_of_a_batch(spark, tmp_path, broadcast_limit):
-    january, may, undated = (date(2024, 1, 31), None), (date(2024, 5, 1), "a"), (None, None)
-    first, second = (
-        inline_rows(spark, rows, "day DATE, text STRING")
-        for rows in ([january, may, may, undated], [january, (date(2024, 1, 31), "new"), undated])
-    )
-    ledger = Ledger(spark, str(tmp_path), first.schema, "day", broadcast_limit)
-    ledger.record(first, StreamPosition("test", 0))
-    assert bag(ledger.table.read().select(first.columns)) == bag([january, may, undated])
-    # Made-up damage: reading May again would fail.
-    [file] = tmp_path.glob("data/*/_month=202405/*.parquet")
-    file.write_bytes(b"not Parquet")
-    ledger.record(second, StreamPosition("test", 1))
-    assert ledger.table.appended_rows(1, 2).collect() == [(date(2024, 1, 31), "new", 202401)]
+    job = loans.keep_daily_activity
+    write_files(load(spark, awkward_dir, "loan_changes"), paths[0])
+    job(spark, *paths)
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        job(spark, paths[0], paths[1], f"{paths[2]}-new")
+    assert_matches_sql(VersionedTable(spark, paths[1]).read(), awkward_dir, EXPECTED[job])
+
+
+def test_the_work_of_a_micro_batch_does_not_grow_with_the_history(spark, paths, monkeypatch):
+    for batch in range(10):
+        ids = [*range(100 * batch, 100 * batch + 100), *[0] * 900]
+        rows = [(n, 7, batch, datetime(2024, 1, 1 + n % 28), False, "CA", 5, 5, None) for n in ids]
+        write_files(inline_rows(spark, rows, SCHEMAS["loan_changes"]).coalesce(1), paths[0], mode="append")
+    queries, finish = [], streams._finish
+    monkeypatch.setattr(streams, "_finish", lambda query: queries.append(query) or finish(query))
+    assert loans.keep_state_totals(spark, *paths, maxFilesPerTrigger=1).first().n_changes == 1000
+    progress = queries[0].recentProgress
+    assert [step.numInputRows for step in progress] == [1000] * 10
+    states = [step.stateOperators[0] for step in progress]
+    assert [state.numRowsUpdated for state in states] == [100] + [101] * 9
+    assert max(state.customMetrics["rocksdbGetCount"] for state in states) <= 2 * 101
+
+
+def test_a_versioned_table_is_refused_as_a_source(spark, awkward_dir, paths):
+    VersionedTable.create(load(spark, awkward_dir, "loan_changes"), paths[0]).delete_where("is_delete")
+    with pytest.raises(ValueError, match="versioned table"):
+        loans.keep_state_totals(spark, *paths)
 
 
 def test_totals_follow_the_table_that_another_stream_fills(spark, tmp_path):
