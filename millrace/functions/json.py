@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-END_MARK = "millrace end of line"
+# A member name that no delivered line can hold, because each process draws its own.
+END_MARK = f"end_{uuid.uuid4().hex}"
 
 # Spark's variant types by their first four letters, and the kind of JSON value that each stands for.
 _KINDS = {

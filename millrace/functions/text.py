@@ -44,8 +44,6 @@ def csv_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(line, ","))
 
 
-def source_file_name() -> Column:
-    """The name, without its folder, of the file from which a row is read."""
-    escaped = F.col("_metadata.file_name")
-    # The name comes with percent escapes, but a plus in it is a plus and not a space.
-    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+def percent_decoded(path: Column) -> Column:
+    """A path or name as Spark reports it, without its percent escapes. A plus is a plus and not a space."""
+    return F.when(path.contains("%"), F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))).otherwise(path)

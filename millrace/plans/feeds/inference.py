@@ -15,13 +15,14 @@ from millrace.functions.json import json_kind, json_members
 from millrace.functions.text import csv_fields, has_form, is_white_space
 from millrace.operators.joins import join_on
 from millrace.scratch import stage
-from millrace.sources.feeds import read_whole_files
+from millrace.sources.feeds import read_lines
 
 # Each of these can hold the values of those before it.
 NUMBER_TYPES = ("int", "bigint", "double")
 OTHER_TYPES = ("boolean", "array", "object")
 
 _FILE = ("feed", "file_name", "file_format")
+_MEMBER = r'^\s*"(?:[^"\\]++|\\.)*+"\s*:'
 _VALUE = "STRUCT<column_name STRING, position INT, text STRING, json VARIANT>"
 
 
@@ -43,30 +44,68 @@ def _json_value_type(value: Column, kind: Column) -> Column:
     return F.when(kind == "integer", whole).when(kind == "number", "double").when(kind != "null", kind)
 
 
-def _lines(files: DataFrame, lines_per_chunk: int) -> DataFrame:
-    """The non-blank lines of each file, with its format and, for CSV, its header's names.
+def split_into_lines(files: DataFrame, lines_per_chunk: int = 10_000) -> DataFrame:
+    """Turn rows of feed, file_name and file_text into their non-blank lines, of which one ``is_first``.
 
-    A file is JSON if most of its lines open an object. Lines are dealt out to tasks in chunks, so a
-    huge file is parsed by many.
+    A file without any has a null line. Lines are dealt out in chunks, so a huge file is parsed by many tasks.
     """
-    lines, n_lines = F.col("lines"), F.array_size("lines")
-    n_objects = F.array_size(F.filter(lines, lambda line: F.ltrim(line).startswith("{")))
-    starts = F.sequence(F.lit(1), F.greatest(n_lines, F.lit(1)), F.lit(lines_per_chunk))
+    lines = F.col("lines")
+    starts = F.sequence(F.lit(1), F.greatest(F.array_size(lines), F.lit(1)), F.lit(lines_per_chunk))
     chunks = F.transform(starts, lambda start: F.slice(lines, start, lines_per_chunk))
     return (
         files.withColumn("lines", F.filter(F.split("file_text", r"\r\n?|\n"), lambda x: ~is_white_space(x)))
-        .withColumn("file_format", first_label({"empty": n_lines == 0, "json": n_objects * 2 > n_lines}, "csv"))
-        .withColumn("header", F.when(F.col("file_format") == "csv", F.get(lines, 0)))
-        .select(*_FILE, "header", F.posexplode(chunks).alias("chunk_no", "chunk"))
+        .select("feed", "file_name", F.posexplode(chunks).alias("chunk_no", "chunk"))
         .repartition("file_name", "chunk_no")
-        .withColumn("names", csv_fields(F.col("header")))
-        .select(*_FILE, "header", "names", F.explode_outer("chunk").alias("line"))
+        .select("feed", "file_name", "chunk_no", F.posexplode_outer("chunk").alias("line_no", "line"))
+        .select("feed", "file_name", "line", (F.col("chunk_no") + F.col("line_no") == 0).alias("is_first"))
     )
 
 
+def _member_indent(line: Column) -> Column:
+    """How far a line that starts with a JSON member is indented; null for any other line."""
+    return F.when(line.rlike(_MEMBER), F.instr(line, '"'))
+
+
+def _with_layout(lines: DataFrame) -> DataFrame:
+    """Add the file's format to each line and, for CSV, its header and that header's names.
+
+    A file is indented JSON if its first line only opens brackets and others start with members, and JSON
+    if most of its lines open an object. A name that a header repeats gets its position appended.
+    """
+    line, file = F.col("line"), ["feed", "file_name"]
+    counts = lines.groupBy(*file).agg(
+        F.count(line).alias("n_lines"),
+        F.count_if(line.rlike(r"^[\s\[]*\{")).alias("n_objects"),
+        F.min(_member_indent(line)).alias("outer_indent"),
+        F.get(F.collect_list(F.when(F.col("is_first"), line)), 0).alias("header"),
+    )
+    formats = {
+        "empty": F.col("n_lines") == 0,
+        "indented_json": has_form(F.col("header"), r"[\s\[{]+") & F.col("outer_indent").isNotNull(),
+        "json": F.col("n_objects") * 2 > F.col("n_lines"),
+    }
+
+    def unique(name: Column, index: Column) -> Column:
+        return F.when(F.array_position("names", name) > index, name).otherwise(F.concat_ws("#", name, index + 1))
+
+    layouts = counts.withColumn("file_format", first_label(formats, "csv"))
+    layouts = layouts.withColumn("header", F.when(F.col("file_format") == "csv", F.col("header")))
+    layouts = layouts.withColumn("names", csv_fields(F.col("header"))).withColumn("names", F.transform("names", unique))
+    return join_on(lines, stage(layouts, "file-layouts"), file, right_size="small")
+
+
+def _outer_members_as_objects(lines: DataFrame) -> DataFrame:
+    """Of indented JSON, keep the lines with the least indented members, each closed to an object of its own."""
+    line, is_indented = F.col("line"), F.col("file_format") == "indented_json"
+    member = F.regexp_replace(line, r"[\s,]+$", "")
+    closer = F.when(member.endswith("{"), "}}").when(member.endswith("["), "]}").otherwise("}")
+    kept = lines.where(~is_indented | (_member_indent(line) == F.col("outer_indent")))
+    return kept.withColumn("line", F.when(is_indented, F.concat(F.lit("{"), member, closer)).otherwise(line))
+
+
 def _values(lines: DataFrame) -> DataFrame:
     """One row per value: a CSV field's position and text, or a JSON member. A line without any gives nulls."""
-    names, is_json = F.col("names"), F.col("file_format") == "json"
+    names, is_json = F.col("names"), F.col("file_format").endswith("json")
 
     def csv_value(field: Column, index: Column) -> Column:
         text = F.when(F.col("line") != F.col("header"), field)
@@ -91,7 +130,7 @@ def _typed(values: DataFrame) -> DataFrame:
     return values.withColumn("kind", json_kind(F.col("json"))).withColumn("value_type", value_type)
 
 
-def file_columns(files: DataFrame, lines_per_chunk: int = 10_000) -> DataFrame:
+def file_columns(lines: DataFrame) -> DataFrame:
     """Each file's columns with their position (in CSV), inferred_type and number of non-null values.
 
     Numbers widen from int to bigint to double, and any other mixture is string. A file that is empty,
@@ -104,7 +143,7 @@ def file_columns(files: DataFrame, lines_per_chunk: int = 10_000) -> DataFrame:
         "string": F.count(value_type) > 0,
     }
     return (
-        _typed(_values(_lines(files, lines_per_chunk)))
+        _typed(_values(_outer_members_as_objects(_with_layout(lines))))
         .groupBy(*_FILE, "column_name")
         .agg(
             F.min("position").alias("position"),
@@ -130,14 +169,14 @@ def _usual_columns(columns: DataFrame) -> DataFrame:
     )
 
 
-def compare_within_feeds(files: DataFrame) -> DataFrame:
+def compare_within_feeds(lines: DataFrame) -> DataFrame:
     """``file_columns`` with the type that the feed usually has, and a ``finding`` for each row.
 
-    ``files`` has feed, file_name and file_text. The finding is 'agrees', or says how the file
+    ``lines`` are like those of ``split_into_lines``. The finding is 'agrees', or says how the file
     departs: 'other_type', 'other_position', 'no_values', 'extra_column', 'missing_column',
     'unreadable_lines', 'empty_records' or 'empty_file'.
     """
-    columns = stage(file_columns(files), "file-columns")
+    columns = stage(file_columns(lines), "file-columns")
     usual = stage(_usual_columns(columns), "feed-columns")
     expected = join_on(columns.select(*_FILE).distinct(), usual, ["feed"], right_size="small")
     findings = {
@@ -157,4 +196,4 @@ def compare_within_feeds(files: DataFrame) -> DataFrame:
 
 def examine_inbox(spark: SparkSession, inbox: str) -> DataFrame:
     """Infer the columns of all delivered files and compare them; each folder of the inbox is a feed."""
-    return compare_within_feeds(read_whole_files(spark, inbox))
+    return compare_within_feeds(read_lines(spark, inbox, recursive=True).withColumnRenamed("folder", "feed"))

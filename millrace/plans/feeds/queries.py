@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.plans.feeds.inference import compare_within_feeds
+from millrace.plans.feeds.inference import compare_within_feeds, split_into_lines
 from millrace.sources.datasets import load
 
 
 def feed_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns and types of every delivered file, and how they differ from the rest of its feed."""
-    return compare_within_feeds(load(spark, data_dir, "feed_files"))
+    return compare_within_feeds(split_into_lines(load(spark, data_dir, "feed_files")))

@@ -8,21 +8,20 @@ split over tasks like any text, and nothing is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DoubleType, IntegralType, StringType, StructType, VariantType
 
 from millrace.functions.conditions import all_of, is_true
 from millrace.functions.json import END_MARK, in_marked_list, json_text
-from millrace.functions.text import csv_fields, is_white_space, parse_as, source_file_name
+from millrace.functions.text import csv_fields, is_white_space, parse_as
+from millrace.sources.deliveries import read_deliveries
 from millrace.sources.schemas import Schema, as_struct
 
-# A line never holds a line end, so with these as separator and quote each line is one field, while
-# the CSV reader still skips blank lines and each file's header.
-_WHOLE_LINES = {"header": True, "sep": "\r", "quote": "\n"}
-
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
 
@@ -35,10 +34,40 @@ def _values_or_bad_line(lines: DataFrame, names: Sequence[str], is_good: Column)
     )
 
 
+def _opens_run(key: Column) -> Column:
+    """Whether a row's ``key`` differs from the last that its task has read; null keys are passed over.
+
+    No built-in function looks at the row before without a shuffle. Only the keys go to Python.
+    """
+
+    def compare(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last = None
+        for batch in batches:
+            keys, opens = batch.drop_null().to_numpy(), np.zeros(len(batch), bool)
+            if len(keys):
+                opens[np.asarray(batch.is_valid())] = np.append(keys[0] != last, keys[1:] != keys[:-1])
+                last = keys[-1]
+            yield pa.array(opens)
+
+    return F.arrow_udf(compare, "boolean").asNondeterministic()(key)
+
+
+def read_lines(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
+    """Every ``line`` of delivered text files, with ``folder`` and ``file_name``; null if it is only white space.
+
+    ``is_first`` marks each file's first other line. Spark's CSV reader could skip that line as a header,
+    but it would also drop the lines of control characters that a damaged transfer leaves.
+    """
+    lines = read_deliveries(spark, path, "text", recursive=recursive)
+    lines = lines.withColumn("line", F.when(~is_white_space(F.col("value")), F.col("value")))
+    file = F.when(F.col("line").isNotNull() & (F.col("split_start") == 0), F.xxhash64("folder", "file_name"))
+    return lines.select("folder", "file_name", "line", _opens_run(file).alias("is_first"))
+
+
 def _csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """Each data line with its file and fields. Spark's own splitting would fail on a line of very many."""
-    lines = spark.read.csv(path, schema="_line STRING", **_WHOLE_LINES)
-    return lines.select(source_file_name().alias("file_name"), "_line", csv_fields(F.col("_line")).alias("_fields"))
+    lines = read_lines(spark, path).where("line IS NOT NULL AND NOT is_first")
+    return lines.select("file_name", F.col("line").alias("_line"), csv_fields(F.col("line")).alias("_fields"))
 
 
 def _field(position: int) -> Column:
@@ -84,8 +113,8 @@ def read_json_feed(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     columns = as_struct(schema)
     document = F.concat(F.lit('{"records":'), in_marked_list(F.col("_line")), F.lit("}"))
     lines = (
-        spark.read.text(path)
-        .select(source_file_name().alias("file_name"), F.col("value").alias("_line"))
+        read_deliveries(spark, path, "text")
+        .select("file_name", F.col("value").alias("_line"))
         .where(~is_white_space(F.col("_line")))
         .withColumn("_parsed", F.from_json(document, _json_document_schema(columns), _STRICT_JSON))
     )
@@ -112,11 +141,3 @@ def fail_on_bad_line(feed: DataFrame) -> DataFrame:
     """The parsed lines of a feed; a malformed one fails the query, whichever columns it uses."""
     complaint = F.format_string("malformed line in %s: %s", "file_name", "bad_line")
     return feed.where(F.assert_true(F.col("bad_line").isNull(), complaint).isNull()).drop("bad_line")
-
-
-def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row for each text file at any depth below ``path``: feed, which is its folder, file_name and file_text."""
-    folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
-    return spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
-        folder.alias("feed"), source_file_name().alias("file_name"), F.col("value").alias("file_text")
-    )

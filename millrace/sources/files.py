@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from millrace.sources import filesystem
-from millrace.sources.schemas import Schema
+from millrace.sources.schemas import Schema, SchemaMismatch, as_struct, as_text
 
 # Spark ships its Avro format, but only an optional package registers the short name.
 _PROVIDERS = {"avro": "org.apache.spark.sql.avro.AvroFileFormat"}
@@ -27,7 +27,8 @@ _MICROSECONDS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
-_READ_DEFAULTS = {"csv": {**_CSV_DIALECT, "mode": "FAILFAST"}, "json": {"mode": "FAILFAST"}}
+# A CSV reader that prunes columns does not notice a line with too few or too many fields.
+_READ_DEFAULTS = {"csv": {**_CSV_DIALECT, "mode": "FAILFAST", "columnPruning": "false"}, "json": {"mode": "FAILFAST"}}
 _WRITE_DEFAULTS = {"csv": {**_CSV_DIALECT, **_MICROSECONDS}, "json": _MICROSECONDS}
 
 
@@ -53,6 +54,23 @@ def read_files(
     return spark.read.load(path, format=provider(fmt), schema=schema, **read_options(fmt, **options))
 
 
+def read_csv_declared(spark: SparkSession, path: str, schema: Schema, **options) -> DataFrame:
+    """Read CSV by position under ``schema``, refusing a header that has one of its names in another place.
+
+    A header may use names of its own. If it names all columns, every file must have the same header.
+    """
+    columns = as_struct(schema)
+    first_line = read_files(spark, path, "csv", as_text(columns), **{**options, "header": False, "mode": "PERMISSIVE"})
+    header = [name or "" for name in first_line.first() or ()]
+    known, found = ([name.strip().lower().replace("_", "") for name in names] for names in (columns.names, header))
+    if misplaced := [name for name, expected in zip(found, known) if name != expected and name in known]:
+        raise SchemaMismatch(f"the header in {path} has {misplaced} out of place; expected {columns.names}")
+    if len(set(found) - {""}) < len(columns):
+        return read_files(spark, path, "csv", columns, **options)
+    as_headed = StructType([StructField(name, column.dataType) for name, column in zip(header, columns)])
+    return read_files(spark, path, "csv", as_headed, **{"enforceSchema": False, **options}).toDF(*columns.names)
+
+
 def read_csv_inferred(
     spark: SparkSession, path: str, keep_as_text: Collection[str] = (), **options
 ) -> DataFrame:
@@ -81,7 +99,7 @@ def write_files(
     """
     if mode.lower() == "overwrite":
         filesystem.require_not_a_file(df.sparkSession, path)
-        filesystem.require_outside(df.sparkSession, filesystem.input_folders(df), path)
+        filesystem.require_outside(df.sparkSession, filesystem.input_roots(df), path)
     df.write.save(
         path,
         format=provider(fmt),

@@ -6,8 +6,9 @@ This is the only module that talks to Hadoop's file system API. Rows never pass
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import permutations
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 _temporary_paths: set[str] = set()
 
 
+class ListedFile(NamedTuple):
+    """A file's folder, its name, and its modification time in milliseconds since 1970."""
+
+    folder: str
+    name: str
+    modified_ms: int
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -45,6 +54,32 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def find_files(spark: SparkSession, path: str, patterns: Sequence[str], recursive: bool) -> Iterator[ListedFile]:
+    """The files at ``path``, which may be a glob, whose names match all the glob ``patterns``.
+
+    The first pattern is applied in the JVM, so it should be the most selective. Folders below ``path``
+    whose names start with ``_`` or ``.`` hold unfinished work and are not entered.
+    """
+    system, location = _locate(spark, path)
+    first, *others = map(spark._jvm.org.apache.hadoop.fs.GlobFilter, patterns)
+    waiting = [location] if system.exists(location) else [x.getPath() for x in system.globStatus(location) or ()]
+    while waiting:
+        location = waiting.pop()
+        for status in system.listStatus(location, first):
+            file = status.getPath()
+            if status.isFile() and all(other.accept(file) for other in others):
+                yield ListedFile(file.getParent().toString(), file.getName(), status.getModificationTime())
+        if recursive:
+            folders = (status.getPath() for status in system.listStatus(location) if status.isDirectory())
+            waiting += [folder for folder in folders if not folder.getName().startswith(("_", "."))]
+
+
+def set_modified(spark: SparkSession, path: str, milliseconds: int) -> None:
+    """Set a file's modification time."""
+    system, location = _locate(spark, path)
+    system.setTimes(location, milliseconds, -1)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)
@@ -104,17 +139,24 @@ def remove_temporary(spark: SparkSession, path: str) -> None:
     system.delete(location, True)
 
 
-def input_folders(df: DataFrame) -> set[str]:
-    """The folders that hold the files which ``df`` reads."""
-    return {decoded(file.rsplit("/", 1)[0]) for file in df.inputFiles()}
+def input_roots(df: DataFrame) -> set[str]:
+    """The files and folders that ``df`` was told to read. The files inside those folders are not listed."""
+    roots, leaves = set(), df._jdf.queryExecution().analyzed().collectLeaves()
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if leaf.nodeName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            roots.update(filter(None, leaf.relation().location().rootPaths().mkString("\0").split("\0")))
+        elif leaf.nodeName() in ("LogicalRelation", "HiveTableRelation", "DataSourceV2Relation"):
+            return {decoded(file) for file in df.inputFiles()}
+    return roots
 
 
 def require_outside(spark: SparkSession, inputs: Iterable[str], target: str) -> None:
-    """Refuse a ``target`` that is, or contains, one of the ``inputs``: replacing it would destroy them."""
-    prefix = qualified(spark, target).rstrip("/") + "/"
+    """Refuse a ``target`` that is, contains or lies in one of the ``inputs``: replacing it would destroy them."""
+    replaced = qualified(spark, target).rstrip("/") + "/"
     for path in inputs:
-        if (qualified(spark, path) + "/").startswith(prefix):
-            raise ValueError(f"refusing to replace {target}, which holds the input {path}")
+        read = qualified(spark, path).rstrip("/") + "/"
+        if read.startswith(replaced) or replaced.startswith(read):
+            raise ValueError(f"refusing to replace {target}, which overlaps the input {path}")
 
 
 def require_apart(spark: SparkSession, *paths: str) -> None:

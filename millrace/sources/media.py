@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.dates import utc_wall_clock
-from millrace.functions.text import source_file_name
+from millrace.sources.deliveries import read_deliveries
 
 
 def read_images(spark: SparkSession, path: str) -> DataFrame:
@@ -15,7 +15,7 @@ def read_images(spark: SparkSession, path: str) -> DataFrame:
     ``image`` has the fields origin, height, width, nChannels, mode and data. A file that cannot be
     decoded has -1 in the four numbers.
     """
-    return spark.read.format("image").load(path).select(source_file_name().alias("file_name"), "image")
+    return read_deliveries(spark, path, "image").select("file_name", "image")
 
 
 def read_binary_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
@@ -23,10 +23,9 @@ def read_binary_files(spark: SparkSession, path: str, pattern: str = "*") -> Dat
 
     Other files are never opened, and neither are these unless ``content`` is used.
     """
-    files = spark.read.load(path, format="binaryFile", pathGlobFilter=pattern)
-    return files.select(
-        source_file_name().alias("file_name"),
-        utc_wall_clock(F.col("modificationTime")).alias("modified_at"),
+    return read_deliveries(spark, path, "binaryFile", pattern).select(
+        "file_name",
+        utc_wall_clock(F.col("modified")).alias("modified_at"),
         F.col("length").alias("n_bytes"),
         "content",
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import json
 import random
 import re
@@ -10,7 +11,7 @@ from collections import defaultdict
 
 import pytest
 
-from millrace.plans.feeds.inference import compare_within_feeds, file_columns
+from millrace.plans.feeds.inference import compare_within_feeds, examine_inbox, file_columns, split_into_lines
 from millrace.plans.flights import feed as flight_feed
 from millrace.plans.index import QUERIES
 from millrace.plans.routes import jobs as routes
@@ -33,6 +34,40 @@ def test_csv_lines_are_parsed_or_kept_whole(spark, tmp_path):
     assert bag(feeds.bad_lines(lines)) == bag(("a b+.csv", line) for line in bad)
 
 
+@pytest.mark.parametrize("damage", ["\0\0\0", "\x1a", " \x01 "])
+def test_lines_of_control_characters_are_accounted_for(spark, tmp_path, damage):
+    inbox = write_folder(tmp_path / "inbox", {"a.csv": f"header\nA,B,1\n{damage}", "b.csv": f"\n{damage}\nA,B,2"})
+    intake = routes.republish_csv(spark, inbox, str(tmp_path / "routes"))
+    assert bag(intake.receipt()) == bag([("a.csv", False, None, None, None), ("b.csv", True, "A", "B", 2)])
+    quarantined = flight_feed.ingest(spark, inbox, str(tmp_path / "flights")).quarantined
+    assert ("a.csv", damage) in bag(quarantined.select("file_name", "bad_line"))
+    assert flight_feed.delay_quality(spark, inbox).first().n_lines == 3
+
+
+AWKWARD_NAMES = ["plain", "_late", ".hidden", "_day=1", "at 12:30 100%", "_metadata.txt"]
+MARKERS = {"_SUCCESS": "not\ndata", ".gone.crc": "not\ndata", "plain._COPYING_": "not\ndata"}
+
+
+@pytest.mark.parametrize("read, text", [(feeds.read_csv_feed, "n\n7"), (feeds.read_json_feed, '{"n":7}')])
+def test_no_file_is_lost_by_its_name_and_no_marker_is_read(spark, tmp_path, read, text):
+    files = {**dict.fromkeys(AWKWARD_NAMES, text), "_packed.gz": gzip.compress(text.encode())}
+    inbox = write_folder(tmp_path / "in box", files | MARKERS)
+    write_folder(tmp_path / "in box" / "_temporary", {"unfinished": text})
+    assert bag(read(spark, inbox, "n INT")) == bag((name, 7, None) for name in files)
+    assert read(spark, f"{inbox}/_late", "n INT").collect() == [("_late", 7, None)]
+
+
+def test_text_columns_come_from_files_of_any_name(spark, tmp_path):
+    inbox = write_folder(tmp_path, {"_only.csv": "n\n7"} | MARKERS)
+    assert feeds.read_csv_as_text(spark, inbox, ["n"]).collect() == [("7",)]
+
+
+def test_headers_are_found_across_small_batches(spark, tmp_path):
+    inbox = write_folder(tmp_path, {f"{n}.csv": "\n" * n + "1\n1\n\n\n\n1" for n in range(12)})
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        assert bag(feeds.read_csv_as_text(spark, inbox, ["n"]).coalesce(1)) == {("1",): 24}
+
+
 def checked_in_python(line: str) -> tuple:
     """The values or the bad line that a feed with the columns text, 32-bit integer, text should give."""
     fields = [field or None for field in next(csv.reader([line]))]
@@ -101,6 +136,7 @@ def test_random_json_lines_are_checked_as_in_python(spark, tmp_path):
         return chance.choice([text] * 4 + [text[:at], text[:at] + mark + text[at:], f"{text},{text}", f"[{text}]"])
 
     lines = [line() for _ in range(10_000)] + values + ['{"other":1,"other":2,"n":3}']
+    lines += ['{"n":1},{"millrace end of line":0}', '{"n":2,"millrace end of line":"x"}', '{"n":1},{}]}']
     feed = feeds.read_json_feed(spark, write_folder(tmp_path, {"a": "\n".join(lines)}), "s STRING, n BIGINT")
     assert bag(feed.drop("file_name")) == bag(map(checked_as_json_in_python, lines))
 
@@ -168,7 +204,7 @@ def test_types_come_from_all_lines_of_a_file(spark, lines_per_chunk):
         c='\ni,"l,",d,b,code,mix,none\r\n1,1,1,true,01,1,\n+2,3000000000,.5,FALSE,2,true,""\ncut,off',
         j='broken\n{"i":1,"d":1,"a":[],"o":{},"n":null}\n{"d":1e3,"l":3000000000,"s":"7"}',
     )
-    columns = file_columns(files, lines_per_chunk).collect()
+    columns = file_columns(split_into_lines(files, lines_per_chunk)).collect()
     found = {(row.file_format, row.column_name): (row.inferred_type, row.n_values) for row in columns}
     assert found == {
         ("csv", "i"): ("int", 2),
@@ -196,8 +232,8 @@ def test_files_are_compared_with_their_own_feed(spark):
     unusual |= {"bare": "n,s", "void": " \n", "cut": "n,s\n1,a\n2"}
     files = delivered(spark, "one", **usual, **unusual).union(delivered(spark, "two", alone="n\nNA"))
     files = files.union(delivered(spark, "three", hollow="{}"))
-    findings = compare_within_feeds(files).where("finding <> 'agrees'").select("file_name", "column_name", "finding")
-    assert bag(findings) == bag(
+    findings = compare_within_feeds(split_into_lines(files)).where("finding <> 'agrees'")
+    assert bag(findings.select("file_name", "column_name", "finding")) == bag(
         [
             ("typed", "n", "other_type"),
             ("moved", "n", "other_position"),
@@ -215,6 +251,34 @@ def test_files_are_compared_with_their_own_feed(spark):
     )
 
 
+def test_repeated_names_and_indented_json(spark, tmp_path):
+    records = [{"n": 1, "inner": {"deep": "x"}, "tags": ["a"], 's"': "{"}, {"n": 2.5, "tags": []}]
+    texts = {"twice": "x,x,y\n1,a,2", "list": json.dumps(records, indent=2), "one": json.dumps(records[1], indent=1)}
+    expected = [
+        ("twice", "csv", "x", "int", 1),
+        ("twice", "csv", "x#2", "string", 1),
+        ("twice", "csv", "y", "int", 1),
+        ("list", "indented_json", "n", "double", 2),
+        ("list", "indented_json", "inner", "object", 1),
+        ("list", "indented_json", "tags", "array", 2),
+        ("list", "indented_json", 's"', "string", 1),
+        ("one", "indented_json", "n", "double", 1),
+        ("one", "indented_json", "tags", "array", 1),
+    ]
+    from_table = compare_within_feeds(split_into_lines(delivered(spark, "any", **texts)))
+    for found in (from_table, examine_inbox(spark, write_folder(tmp_path, texts))):
+        columns = found.select("file_name", "file_format", "column_name", "inferred_type", "n_values")
+        assert bag(columns.dropna(subset="n_values")) == bag(expected)
+
+
+def test_an_examined_file_is_split_over_tasks(spark, tmp_path):
+    write_folder(tmp_path / "feed", {"_big.csv": "n\n" + "1\n" * 5000 + "2.5"})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1001"}):
+        assert feeds.read_lines(spark, str(tmp_path), recursive=True).rdd.getNumPartitions() > 5
+        found = examine_inbox(spark, str(tmp_path)).select("file_name", "column_name", "inferred_type", "n_values")
+        assert found.collect() == [("_big.csv", "n", "double", 5001)]
+
+
 def python_type(value) -> str | None:
     if type(value) is int:
         return "int" if -(2**31) <= value < 2**31 else "bigint" if -(2**63) <= value < 2**63 else "double"
@@ -237,7 +301,7 @@ def json_record(line: str) -> dict | None:
 def columns_in_python(text: str) -> list[tuple]:
     """The name, type and number of values of each column of one file, worked out line by line."""
     lines = [line for line in re.split("[\r\n]", text) if line.strip()]
-    if 2 * sum(line.lstrip().startswith("{") for line in lines) > len(lines):
+    if 2 * sum(line.lstrip(" \t[").startswith("{") for line in lines) > len(lines):
         records = list(map(json_record, lines))
     else:
         rows = [next(csv.reader([line])) for line in lines]
@@ -260,7 +324,8 @@ def columns_in_python(text: str) -> list[tuple]:
 def test_inferred_columns_agree_with_a_line_by_line_reading(spark, data_dir):
     files = load(spark, data_dir, "feed_files")
     expected = [(file.file_name, *column) for file in files.collect() for column in columns_in_python(file.file_text)]
-    assert bag(file_columns(files).select("file_name", "column_name", "inferred_type", "n_values")) == bag(expected)
+    columns = file_columns(split_into_lines(files))
+    assert bag(columns.select("file_name", "column_name", "inferred_type", "n_values")) == bag(expected)
 
 
 def test_inference_covers_every_file(spark, data_dir):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -15,12 +16,12 @@ from pyspark.sql import functions as F
 
 from millrace import scratch
 from millrace.sources import filesystem
-from millrace.sources.files import read_csv_inferred, read_files, write_files
+from millrace.sources.files import read_csv_declared, read_csv_inferred, read_files, write_files
 from millrace.sources.inline import inline_rows
 from millrace.sources.media import read_binary_files, read_images
 from millrace.sources.schemas import SchemaMismatch, as_struct
 from tests.awkward import ODD_TEXTS, PICTURES
-from tests.support import bag, files_under, write_folder
+from tests.support import bag, files_under, png, write_folder
 
 
 @pytest.fixture
@@ -73,6 +74,28 @@ def test_malformed_csv_fails_unless_leniency_is_asked_for(spark, tmp_path):
     assert read_files(spark, path, "csv", "code STRING, n INT", mode="PERMISSIVE").collect() == [("x", None)]
 
 
+@pytest.mark.parametrize("line", ["x", "x,1,2"])
+def test_a_misfit_fails_the_read_of_a_single_column(spark, tmp_path, line):
+    rows = read_csv_declared(spark, write_folder(tmp_path, {"a.csv": f"code,n\n{line}\n"}), "code STRING, n INT")
+    with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):
+        rows.select("code").collect()
+
+
+def test_a_header_may_rename_columns_but_not_reorder_them(spark, tmp_path):
+    schema = "call_date STRING, delay INT, distance INT"
+    folder = write_folder(tmp_path, {"a.csv": "the.day,Delay,distance\nlonger,1,2\n", "b.csv": "day,distance,delay\n"})
+    assert read_csv_declared(spark, f"{folder}/a.csv", schema).first() == Row(call_date="longer", delay=1, distance=2)
+    with pytest.raises(SchemaMismatch, match="out of place"):
+        read_csv_declared(spark, f"{folder}/b.csv", schema)
+    with pytest.raises(Exception, match="header does not conform"):
+        read_csv_declared(spark, folder, schema).select("delay").collect()
+
+
+def test_inputs_are_known_by_their_roots_without_listing_files(spark, tmp_path):
+    rows = read_files(spark, write_folder(tmp_path / "in 100%", {"a.csv": "n\n1\n", "b.csv": "n\n2\n"}), "csv")
+    assert filesystem.input_roots(rows.union(spark.range(1))) == {f"file:{tmp_path}/in 100%"}
+
+
 def test_an_existing_folder_is_replaced_only_on_request(spark, tmp_path):
     path = str(tmp_path / "out")
     write_files(spark.range(3), path)
@@ -119,6 +142,17 @@ def test_binary_files_are_chosen_by_name_and_read_whole(spark, tmp_path):
     assert {file.file_name: file.content for file in files} == expected
 
 
+def test_pictures_of_any_name_keep_their_names_and_times(spark, tmp_path):
+    names = ["plain.jpg", "_DSC0001.jpg", ".h.jpg", "at 12:30.jpg"]
+    folder = write_folder(tmp_path, dict.fromkeys([*names, "_other.png", "_SUCCESS", ".x.crc"], png(4, 5, 1)))
+    for name in names:
+        os.utime(tmp_path / name, (86_400, 86_400))
+    sizes = read_images(spark, folder).select("file_name", "image.width")
+    assert bag(sizes) == bag((name, 4) for name in [*names, "_other.png"])
+    files = read_binary_files(spark, folder, "*.jpg").drop("n_bytes")
+    assert bag(files) == bag((name, datetime(1970, 1, 2), png(4, 5, 1)) for name in names)
+
+
 def test_inline_rows_take_names_or_a_schema(spark):
     named = inline_rows(spark, [Row("Ann", 20), ["Bo", None]], ["name", "age"])
     assert named.dtypes == [("name", "string"), ("age", "bigint")]
@@ -148,6 +182,25 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch.scratch_root(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_local_session_without_a_shared_folder_uses_its_warehouse(spark, tmp_path):
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    conf = {"spark.sql.warehouse.dir": str(tmp_path)}
+    session = SimpleNamespace(conf=conf, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+    assert scratch.scratch_root(session) == scratch.scratch_root(session) == str(*tmp_path.iterdir())
+
+
+def test_a_staged_result_outlives_the_steps_that_led_to_it(spark):
+    steps = []
+
+    def build():
+        step = scratch.stage(spark.range(4), "step")
+        steps.append(folder_of(step))
+        return step.where("id > 0")
+
+    assert scratch.stage_result(spark, "result", build).count() == 3
+    assert not steps[0].exists()
+
+
 def test_scratch_folders_go_with_their_scope_and_no_others(spark, tmp_path):
     outer = folder_of(scratch.stage(spark.range(1), "outer"))
     with scratch.scratch_scope():
