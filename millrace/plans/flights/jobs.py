@@ -13,7 +13,7 @@ from millrace.operators.sets import union_labelled
 from millrace.plans.flights import delays, listings
 from millrace.sources import catalog, filesystem
 from millrace.sources.datasets import SCHEMAS
-from millrace.sources.files import read_files
+from millrace.sources.files import read_csv_declared
 from millrace.sources.schemas import as_text
 
 SCHEMA = SCHEMAS["flights"]
@@ -21,7 +21,7 @@ SCHEMA = SCHEMAS["flights"]
 
 def read_flights_csv(spark: SparkSession, path: str, **csv_options) -> DataFrame:
     """Read flights under the declared schema, by position. Inference would drop the dates' leading zeros."""
-    return read_files(spark, path, "csv", SCHEMA, **csv_options)
+    return read_csv_declared(spark, path, SCHEMA, **csv_options)
 
 
 def label_delay_bands(spark: SparkSession, csv_path: str, view: str = "timed_flights", **csv_options) -> DataFrame:
@@ -38,7 +38,7 @@ def load_managed_table(
     The database is created, at ``location`` if one is given, unless it exists.
     """
     catalog.create_database(spark, database, location)
-    return catalog.replace_table(read_flights_csv(spark, csv_path, **csv_options), f"{database}.flights")
+    return catalog.replace_table(read_flights_csv(spark, csv_path, **csv_options), f"{database}.flights", schema=SCHEMA)
 
 
 def expose_external_tables(
@@ -50,6 +50,8 @@ def expose_external_tables(
     """
     filesystem.require_absent(spark, copy_path)
     filesystem.require_apart(spark, csv_path, copy_path)
+    # A table over the files reads them by position and would not notice a reordered header.
+    read_flights_csv(spark, csv_path, **csv_options)
     in_place, saved = f"{database}.flights_csv", f"{database}.flights_saved"
     for name in (in_place, saved):
         catalog.drop_external_table(spark, name)
@@ -75,7 +77,7 @@ def store_route_totals(flights: DataFrame, table: str) -> DataFrame:
 
 def rank_routes(spark: SparkSession, csv_path: str, table: str, **csv_options) -> DataFrame:
     """Read flights as text, rebuild the table of route totals, and rank each hub's routes from it."""
-    as_delivered = read_files(spark, csv_path, "csv", as_text(SCHEMA), **csv_options)
+    as_delivered = read_csv_declared(spark, csv_path, as_text(SCHEMA), **csv_options)
     flights = parse_columns(as_delivered, "delay INT, distance INT")
     return delays.worst_routes(store_route_totals(flights, table))
 

@@ -17,6 +17,10 @@ from millrace.sources.inline import inline_rows
 from millrace.sources.schemas import Schema, as_struct
 
 
+class TableExists(ValueError):
+    """A new table was to be saved under a name that is taken."""
+
+
 class Buckets(NamedTuple):
     """A table layout that lets joins on ``key`` skip the table's shuffle. A hot key makes one large bucket."""
 
@@ -67,46 +71,76 @@ def declare_table(spark: SparkSession, name: str, schema: Schema, buckets: Bucke
     return spark.table(sql_name(name))
 
 
-def _managed_location(spark: SparkSession, name: str) -> str | None:
+def _table_type(spark: SparkSession, name: str) -> str | None:
     if not spark.catalog.tableExists(sql_name(name)):
         return None
     table = spark.catalog.getTable(sql_name(name))
     if table.isTemporary:
         raise ValueError(f"a view hides the table {name}; qualify the name with its database")
-    if table.tableType != "MANAGED":
-        return None
-    details = spark.sql(f"DESCRIBE TABLE EXTENDED {sql_name(name)}").collect()
-    return filesystem.decoded({row.col_name: row.data_type for row in details}["Location"])
+    return table.tableType
 
 
 def drop_external_table(spark: SparkSession, name: str) -> None:
     """Drop a table if it exists, refusing a managed one, whose files would go with it."""
-    if _managed_location(spark, name):
+    if _table_type(spark, name) == "MANAGED":
         raise ValueError(f"{name} is a managed table")
     drop_table(spark, name)
 
 
-def replace_table(df: DataFrame, name: str, buckets: Buckets | None = None) -> DataFrame:
-    """Store ``df`` as a managed Parquet table in place of any earlier one, and return the table.
+def require_no_table(spark: SparkSession, name: str) -> None:
+    """Raise ``TableExists`` if there is a table of that name."""
+    if _table_type(spark, name):
+        raise TableExists(f"the table {name} exists already")
 
-    The table is declared before it is filled. The files of a stopped run thus belong to a table
-    that the next run can drop, whereas those of a stopped ``CREATE TABLE AS`` would block it.
-    The database of a qualified name is created if it is absent.
-    """
-    spark = df.sparkSession
+
+def _filled_draft(df: DataFrame, name: str, buckets: Buckets | None, schema: Schema | None) -> str:
+    """Store ``df`` as a table of a new name beside ``name``. If that fails, no table is left."""
+    spark, draft = df.sparkSession, f"{name}_draft_{uuid.uuid4().hex[:12]}"
     if database := name.rpartition(".")[0]:
         create_database(spark, database)
-    if location := _managed_location(spark, name):
-        filesystem.require_outside(spark, filesystem.input_folders(df), location)
-    drop_table(spark, name)
-    declare_table(spark, name, df.schema, buckets)
     if buckets:
         # Otherwise every task would write a file for every bucket.
         df = df.repartition(buckets.number, buckets.key)
-    df.write.insertInto(sql_name(name))
+    try:
+        if buckets or schema:
+            declare_table(spark, draft, schema or df.schema, buckets)
+            df.write.insertInto(sql_name(draft))
+        else:
+            df.write.saveAsTable(sql_name(draft), format="parquet")
+    except BaseException:
+        drop_table(spark, draft)
+        raise
+    return draft
+
+
+def _rename_table(spark: SparkSession, draft: str, name: str) -> DataFrame:
+    spark.sql(f"ALTER TABLE {sql_name(draft)} RENAME TO {sql_name(name)}")
     return spark.table(sql_name(name))
 
 
+def save_table(df: DataFrame, name: str, buckets: Buckets | None = None, schema: Schema | None = None) -> DataFrame:
+    """Create a managed Parquet table from the rows of ``df`` and return it. An existing table is refused.
+
+    The table is filled under another name and then renamed, so it appears whole or not at all. With
+    ``schema``, it is declared with those columns first. Its database is created if it is absent.
+    """
+    require_no_table(df.sparkSession, name)
+    return _rename_table(df.sparkSession, _filled_draft(df, name, buckets, schema), name)
+
+
+def replace_table(df: DataFrame, name: str, buckets: Buckets | None = None, schema: Schema | None = None) -> DataFrame:
+    """Like ``save_table``, but an existing table is dropped, once all the new rows are stored.
+
+    A failed load thus leaves the earlier table as it was, and ``df`` may be computed from that table.
+    """
+    spark = df.sparkSession
+    exists = _table_type(spark, name) is not None
+    draft = _filled_draft(df, name, buckets, schema)
+    if exists:
+        drop_table(spark, name)
+    return _rename_table(spark, draft, name)
+
+
 def declare_external_table(
     spark: SparkSession, name: str, path: str, fmt: str, schema: Schema, **options
 ) -> DataFrame:

@@ -56,11 +56,23 @@ def test_bucketed_tables_have_a_file_per_bucket_and_join_without_a_shuffle(spark
     assert "Exchange" not in plan_of(both)
 
 
-def test_a_table_can_be_replaced_after_a_failed_load(spark, database):
-    failing = spark.range(100).where(F.assert_true(F.col("id") < 99).isNull())
-    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
-        catalog.replace_table(failing, f"{database}.numbers")
-    assert catalog.replace_table(spark.range(2).toDF("n"), f"{database}.numbers").agg(F.count("n")).first() == (2,)
+@pytest.mark.parametrize("schema", [None, "id BIGINT"])
+def test_a_failed_load_leaves_the_earlier_table_or_none(spark, database, schema):
+    name, failing = f"{database}.numbers", spark.range(100).where(F.assert_true(F.col("id") < 99).isNull())
+    for earlier_tables in ([], ["numbers"]):
+        with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+            catalog.replace_table(failing, name, schema=schema)
+        assert [table.name for table in spark.catalog.listTables(database) if not table.isTemporary] == earlier_tables
+        if not earlier_tables:
+            catalog.replace_table(spark.range(2).toDF("n"), name)
+        assert spark.table(name).agg(F.count("n")).first() == (2,)
+
+
+def test_saving_refuses_an_existing_table(spark, database):
+    catalog.save_table(spark.range(5), f"{database}.numbers")
+    with pytest.raises(catalog.TableExists):
+        catalog.save_table(spark.range(1), f"{database}.numbers")
+    assert spark.table(f"{database}.numbers").count() == 5
 
 
 def test_files_that_the_catalog_has_forgotten_neither_block_nor_get_lost(spark, tmp_path):
@@ -71,11 +83,9 @@ def test_files_that_the_catalog_has_forgotten_neither_block_nor_get_lost(spark,
     assert spark.read.parquet(str(tmp_path / "numbers")).count() == 7
 
 
-def test_a_table_is_not_replaced_from_itself(spark, database):
+def test_a_table_can_be_replaced_from_itself(spark, database):
     table = catalog.replace_table(spark.range(3), f"{database}.numbers")
-    with pytest.raises(ValueError, match="refusing"):
-        catalog.replace_table(table.where("id > 0"), f"{database}.numbers")
-    assert table.count() == 3
+    assert sorted(catalog.replace_table(table.where("id > 0"), f"{database}.numbers").collect()) == [(1,), (2,)]
 
 
 def test_external_tables_leave_their_files(spark, database, tmp_path):
