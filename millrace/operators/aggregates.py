@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from millrace.scratch import stage
 
+_GRID_CELLS_PER_TASK = 10_000_000
+
 
 def mean_by(df: DataFrame, keys: Sequence[str], value: str, count_as: str, mean_as: str) -> DataFrame:
     """Each group's number of non-null values and their mean: a form that ``merge_means`` can combine."""
@@ -34,22 +36,31 @@ def pivot_by(
     return df.groupBy(*keys).pivot(column, list(labels)).agg(*figures.values()).toDF(*keys, *names)
 
 
-def complete_grid(cells: DataFrame, row_key: str, column_key: str, block_size: int = 1000) -> DataFrame:
+def _in_blocks(cells: DataFrame, key: str, n_blocks: int) -> DataFrame:
+    """The different non-null values of ``key``, as one list per ``block``."""
+    block = F.pmod(F.xxhash64(key), n_blocks).alias("block")
+    return cells.groupBy(block).agg(F.collect_set(key).alias(key))
+
+
+def complete_grid(cells: DataFrame, row_key: str, column_key: str, block_size: int = 500) -> DataFrame:
     """Give a two-key summary a row for every non-null value of one key with every one of the other.
 
-    Added rows have null figures, and rows with a null key are left out. The column values are packed
-    into blocks of about ``block_size``, and each row value is joined to the blocks by number. That
-    way the work is spread like the result, and neither set of values has to fit into one task.
+    Added rows have null figures, and rows with a null key are left out. The values of each key are packed
+    into blocks of about ``block_size``, and each pair of blocks is a tile. Spark would size the stage by
+    the few packed rows, so the tiles are dealt to a number of tasks that follows the size of the result.
     """
     cells = stage(cells, "grid-cells")
-    rows, columns = (cells.select(key).dropna().distinct() for key in (row_key, column_key))
-    n_blocks = max(1, math.ceil(columns.count() / block_size))
-    blocks = columns.groupBy(F.pmod(F.hash(column_key), n_blocks).alias("block")).agg(
-        F.collect_list(column_key).alias("members")
-    )
-    grid = (
-        rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-        .join(blocks, "block")
-        .select(row_key, F.explode("members").alias(column_key))
-    )
+    counts = cells.agg(F.count_distinct(row_key), F.count_distinct(column_key)).first()
+    down, across = (max(1, math.ceil(count / block_size)) for count in counts)
+    partitions = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = min(down * across, max(partitions, math.ceil(math.prod(counts) / _GRID_CELLS_PER_TASK)))
+
+    def in_tiles(key: str, n_blocks: int, first_tile: Column, n_tiles: int, step: int) -> DataFrame:
+        tiles = F.explode(F.sequence(first_tile, first_tile + (n_tiles - 1) * step, F.lit(step)))
+        return _in_blocks(cells, key, n_blocks).select(key, tiles.alias("tile")).repartition(n_tasks, "tile")
+
+    rows = in_tiles(row_key, down, F.col("block") * across, across, 1)
+    columns = in_tiles(column_key, across, F.col("block"), down, across)
+    grid = rows.join(columns.hint("merge"), "tile").drop("tile")
+    grid = grid.withColumn(row_key, F.explode(row_key)).withColumn(column_key, F.explode(column_key))
     return grid.join(cells, [row_key, column_key], "left")

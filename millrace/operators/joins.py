@@ -24,7 +24,7 @@ BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 # The joins that never return an unmatched right row, and so allow copies of the right side.
 _LEFT_DRIVEN = ("inner", "left", "left_semi", "left_anti")
 _SLOT_BYTES = 16
-_LEAST_HOT_SHARE = 0.001
+_LEAST_HOT_SHARE = 0.0001
 
 
 def _payload_bytes(field: StructField) -> Column:
@@ -51,7 +51,7 @@ class HotKeys:
 
 
 def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Find the keys with more rows than a fair shuffle partition; a few thousand at the very most."""
+    """Find the keys with more rows than a fair shuffle partition; twenty thousand at the very most."""
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot = frequent_values(df, F.xxhash64(*keys), max(1 / partitions, _LEAST_HOT_SHARE)).collect()
     if not hot:

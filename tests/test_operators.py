@@ -222,3 +222,12 @@ def test_kept_data_is_computed_once_and_released_after_a_failure(spark, keep):
         raise InterruptedError
     assert numbers.storageLevel == StorageLevel.NONE
     assert not spark.catalog.tableExists("kept_numbers")
+
+
+@pytest.mark.parametrize("n_rows, n_columns", [(8_000, 400), (2_000, 2_000)])
+def test_a_large_grid_is_made_by_many_tasks(spark, n_rows, n_columns):
+    cells = spark.range(n_rows).selectExpr("id AS r", f"id % {n_columns} AS c", "1 AS n")
+    grid = aggregates.complete_grid(cells, "r", "c")
+    per_task = [n for _, n in grid.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == n_rows * n_columns
+    assert len(per_task) > 4 and max(per_task) < sum(per_task) / 3
