@@ -8,12 +8,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.conditions import first_label
+from millrace.functions.conditions import first_label, is_true
 from millrace.functions.numbers import sum_or_zero
 from millrace.lake.audit import row_changes, version_summary
 from millrace.lake.table import VersionedTable
 from millrace.lake.versions import Version
-from millrace.operators.changes import ChangeRule
+from millrace.operators.changes import ChangeRule, live_rows
 from millrace.operators.columns import pad_columns
 from millrace.operators.sets import union_all
 from millrace.sources import filesystem
@@ -65,13 +65,16 @@ def upsert(book: VersionedTable, changes: DataFrame) -> DataFrame:
     The outcome is 'inserted', 'updated', or 'kept' for a loan that no update names.
     """
     version = book.merge(updates_only(changes), LOAN_RULE)
-    known = book.read(version.number - 1).select("loan_id", F.lit(True).alias("was_known"))
-    outcomes = (
-        book.merged_changes([version])
-        .join(known, "loan_id", "left")
-        .select("loan_id", first_label({"updated": F.col("was_known")}, otherwise="inserted").alias("outcome"))
+    stored = pad_columns(book.stored_rows(book.version(version.number - 1)), version.stamp_schema)
+    # With the stamps in front, the greater struct is the newer state. Null stamps are least.
+    state = F.struct(*LOAN_RULE.stamps, *BOOK_COLUMNS[1:])
+    both = stored.select("loan_id", state.alias("stored")).join(
+        book.merged_changes([version]).select("loan_id", state.alias("update")), "loan_id", "full"
     )
-    return book.read(version.number).join(outcomes, "loan_id", "left").fillna({"outcome": "kept"})
+    was_known = F.col("stored").isNotNull() & ~is_true(F.col("stored.is_delete"))
+    outcome = first_label({"kept": F.col("update").isNull(), "updated": was_known}, otherwise="inserted")
+    loans = both.select("loan_id", F.greatest("stored", "update").alias("state"), outcome.alias("outcome"))
+    return live_rows(loans.select("loan_id", "state.*", "outcome"), LOAN_RULE).select(*BOOK_COLUMNS, "outcome")
 
 
 def offer_appends(book: VersionedTable, offers: Mapping[str, DataFrame]) -> DataFrame:

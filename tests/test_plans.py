@@ -55,6 +55,7 @@ def test_filters_and_column_choices_reach_the_scan(plan, name, pushed_filter, n_
         ("fire_call_rollup", 1),
         ("mean_age_by_name", 1),
         ("loan_vintage_progress", 2),
+        ("loans_upsert", 2),
     ],
 )
 def test_number_of_shuffles(plan, name, n_shuffles):
