@@ -20,7 +20,7 @@ def sort_spread(df: DataFrame, *order: Column) -> DataFrame:
     """Sort all rows, ties in any order.
 
     A plain sort sends all rows with equal sort values to one task. Breaking ties by input partition
-    lets a long run of them be cut between tasks.
+    lets a long run of them be cut between tasks. Spark moves no filter past that, so filter ``df`` first.
     """
     return df.withColumn(_SPREAD, F.spark_partition_id()).orderBy(*order, _SPREAD).drop(_SPREAD)
 

@@ -8,16 +8,18 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.lake.table import VersionedTable
 from millrace.operators.changes import newest_per_key
 from millrace.operators.quality import Load, load_with_quarantine
 from millrace.plans.fire import reports
-from millrace.sources.catalog import replace_table
+from millrace.sources import partitions
+from millrace.sources.catalog import replace_table, require_no_table, save_table
 from millrace.sources.datasets import SCHEMAS
-from millrace.sources.files import read_files, write_files
+from millrace.sources.files import read_csv_declared, read_files, write_files
 
 DOUBLE_ENTRY_DISPOSITION = "Logged Twice"
 
+_BY_YEAR_SCHEMA = f"{SCHEMAS['fire_calls']}, call_year INT"
+
 STANDARD_REPORTS = {
     "summary": reports.summary,
     "non_medical_calls": reports.non_medical_calls,
@@ -29,15 +31,19 @@ STANDARD_REPORTS = {
 }
 
 
-def ingest(spark: SparkSession, csv_path: str, target: str, table: str, **csv_options) -> DataFrame:
+def ingest(
+    spark: SparkSession, csv_path: str, target: str, table: str, replace: bool = False, **csv_options
+) -> DataFrame:
     """Load a CSV export into a new Parquet folder and a managed table, and return the table.
 
-    An existing folder fails the job before the table is touched. The CSV is parsed once; the table
-    is filled from the Parquet copy.
+    An existing folder fails the job before anything is written, and so does an existing table unless
+    ``replace`` allows it. The CSV is parsed once; the table is filled from the Parquet copy.
     """
-    schema = SCHEMAS["fire_calls"]
-    write_files(read_files(spark, csv_path, "csv", schema, **csv_options), target)
-    return replace_table(read_files(spark, target, schema=schema), table)
+    if not replace:
+        require_no_table(spark, table)
+    schema, store = SCHEMAS["fire_calls"], replace_table if replace else save_table
+    write_files(read_csv_declared(spark, csv_path, schema, **csv_options), target)
+    return store(read_files(spark, target, schema=schema), table)
 
 
 def publish_reports(calls: DataFrame, output_dir: str, mode: str = "errorifexists") -> dict[str, DataFrame]:
@@ -72,15 +78,17 @@ def keep_latest_rows(calls: DataFrame, path: str, mode: str = "errorifexists") -
     return load_with_quarantine(all_rows, has_key, path, mode)
 
 
-def store_by_year(calls: DataFrame, path: str) -> VersionedTable:
-    """Store dispatches in a new versioned table with a folder per year, and one for invalid dates."""
-    return VersionedTable.create(calls.withColumn("call_year", reports.call_year()), path, partition_by="call_year")
+def store_by_year(calls: DataFrame, path: str) -> None:
+    """Store dispatches in a new Parquet folder with a folder per year, and one for invalid dates."""
+    write_files(calls.withColumn("call_year", reports.call_year()), path, partition_by=["call_year"])
 
 
-def delete_double_entries(table: VersionedTable, since_year: int = 2021) -> DataFrame:
-    """Delete the calls that were logged twice from ``since_year`` on, and return what remains.
+def delete_double_entries(spark: SparkSession, table_path: str, since_year: int = 2021) -> DataFrame:
+    """Delete the calls that were logged twice, rewriting only the years that have any, and return what remains.
 
-    Earlier years are not even read, and only the years with such a call are rewritten.
+    Years before ``since_year`` are not even read. A stopped run is completed by the next one.
     """
     is_double = F.col("call_final_disposition") == DOUBLE_ENTRY_DISPOSITION
-    return table.read(table.delete_where((F.col("call_year") >= since_year) & is_double).number)
+    is_recent = F.col("call_year") >= since_year
+    partitions.delete_where(spark, table_path, _BY_YEAR_SCHEMA, "call_year", is_recent & is_double)
+    return read_files(spark, table_path, schema=_BY_YEAR_SCHEMA)

@@ -69,8 +69,9 @@ def fire_calls_latest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fire_calls_partition_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store dispatches by year, delete recent double entries, and list what remains."""
-    table = jobs.store_by_year(load(spark, data_dir, "fire_calls"), scratch_path(spark, "calls-by-year"))
-    remaining = jobs.delete_double_entries(table)
+    path = scratch_path(spark, "calls-by-year")
+    jobs.store_by_year(load(spark, data_dir, "fire_calls"), path)
+    remaining = jobs.delete_double_entries(spark, path)
     return remaining.select("call_year", "call_number", "unit_id", "call_date", "call_final_disposition")
 
 

@@ -26,15 +26,17 @@ def delay_bands(flights: DataFrame) -> DataFrame:
     return sort_spread(flights, F.asc("origin"), F.desc("delay")).withColumn("delay_band", delay_band(F.col("delay")))
 
 
-def long_distance(flights: DataFrame, miles: int = 1000) -> DataFrame:
-    """The flights of more than ``miles``, longest first."""
-    return sort_spread(flights.where(F.col("distance") > miles).select("distance", *ROUTE), F.desc("distance"))
+def long_distance(flights: DataFrame, miles: int = 1000, condition: Condition = "true") -> DataFrame:
+    """The flights of more than ``miles``, longest first. Unlike a later filter, ``condition`` reaches the scan."""
+    chosen = flights.where(condition).where(F.col("distance") > miles)
+    return sort_spread(chosen.select("distance", *ROUTE), F.desc("distance"))
 
 
-def long_distance_from_view(spark: SparkSession, view: str, miles: int = 1000) -> DataFrame:
+def long_distance_from_view(spark: SparkSession, view: str, miles: int = 1000, condition: str = "true") -> DataFrame:
     """List the long flights in a view or table by SQL; the rows are those of ``long_distance``."""
-    statement = "SELECT distance, origin, destination FROM IDENTIFIER(:view) WHERE distance > :miles"
-    return sort_spread(spark.sql(statement, {"view": view, "miles": miles}), F.desc("distance"))
+    statement = "SELECT * FROM IDENTIFIER(:view) WHERE distance > :miles"
+    chosen = spark.sql(statement, {"view": view, "miles": miles}).where(condition)
+    return sort_spread(chosen.select("distance", *ROUTE), F.desc("distance"))
 
 
 def worst_on_route(flights: DataFrame, origin: str, destination: str, n: int = 10) -> DataFrame:

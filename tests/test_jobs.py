@@ -7,6 +7,7 @@ from datetime import datetime
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from millrace.plans.blogs import audience, posts
 from millrace.plans.fire import jobs as fire
@@ -16,11 +17,13 @@ from millrace.plans.loans import book
 from millrace.plans.loans import reports as loan_reports
 from millrace.plans.loans.expected_sql import LOANS_ROLLBACK, book_after
 from millrace.plans.routes import jobs as routes
-from millrace.sources.catalog import create_scratch_database, publish_view
+from millrace.sources import partitions
+from millrace.sources.catalog import TableExists, create_scratch_database, publish_view
 from millrace.sources.datasets import load
 from millrace.sources.files import write_files
+from millrace.sources.inline import inline_rows
 from millrace.sources.schemas import SchemaMismatch
-from tests.support import assert_matches_sql, bag, files_under, stopped_at_version, write_folder
+from tests.support import assert_matches_sql, bag, files_under, plan_of, stopped_at_version, write_folder
 
 # Made up for the tests, the junk date included.
 FLIGHTS_CSV = "date,delay,distance,origin,destination\n01021930,9,679,SEA,SFO\njunk,100,,SEA,\n01021930,9,679,SEA,SFO\n"
@@ -37,6 +40,28 @@ def test_delay_bands_job_publishes_a_view(spark, flights_csv):
     assert spark.sql("SELECT count(flight_time) FROM timed_flights").first() == (2,)
 
 
+def test_delay_bands_come_by_origin_and_then_from_the_longest_delay_down(spark, sample_dir, tmp_path):
+    write_files(load(spark, sample_dir, "flights").repartition(3), str(tmp_path / "csv"), "csv")
+    rows = flights.label_delay_bands(spark, str(tmp_path / "csv")).collect()
+    order = [(row.origin or "", row.delay is None, -(row.delay or 0)) for row in rows]
+    assert order == sorted(order) and len({row.origin for row in rows}) > 100
+
+
+def test_a_condition_on_long_flights_reaches_the_scan(spark, sample_dir):
+    rows = publish_view(load(spark, sample_dir, "flights"), "all_flights")
+    by_sql = listings.long_distance_from_view(spark, "all_flights", condition="origin = 'SEA'")
+    for listing in (listings.long_distance(rows, condition="origin = 'SEA'"), by_sql):
+        assert "EqualTo(origin,SEA)" in plan_of(listing)
+
+
+@pytest.mark.parametrize("text", [f"{FLIGHTS_CSV}1,9,SEA,SFO", "date,distance,delay,destination,origin\n1,679,9,A,SEA"])
+def test_route_ranking_refuses_a_short_line_and_a_reordered_header(spark, tmp_path, text):
+    table = f"{create_scratch_database(spark, 'test')}.routes"
+    with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING|out of place"):
+        flights.rank_routes(spark, write_folder(tmp_path, {"a.csv": text}), table)
+    assert not spark.catalog.tableExists(table)
+
+
 def test_long_distance_report_is_the_same_in_sql(spark, sample_dir):
     rows = publish_view(load(spark, sample_dir, "flights"), "all_flights")
     assert bag(listings.long_distance_from_view(spark, "all_flights")) == bag(listings.long_distance(rows))
@@ -87,14 +112,16 @@ def test_airport_names_stay_text_and_other_types_are_inferred(spark, tmp_path):
     assert airports.read_airports_tsv(spark, path).collect() == [("007", ' A, "B"', 12)]
 
 
-def test_fire_ingest_fills_folder_and_table_and_refuses_a_used_folder(spark, sample_dir, tmp_path):
+def test_fire_ingest_fills_folder_and_table_and_refuses_used_ones(spark, sample_dir, tmp_path):
     calls, table = load(spark, sample_dir, "fire_calls"), f"{create_scratch_database(spark, 'test')}.calls"
     csv_path, parquet_path = str(tmp_path / "csv"), str(tmp_path / "parquet")
     write_files(calls, csv_path, "csv")
     fire.ingest(spark, csv_path, parquet_path, table)
     before = files_under(tmp_path)
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
-        fire.ingest(spark, csv_path, parquet_path, table)
+        fire.ingest(spark, csv_path, parquet_path, table, replace=True)
+    with pytest.raises(TableExists):
+        fire.ingest(spark, csv_path, str(tmp_path / "another"), table)
     assert files_under(tmp_path) == before
     assert bag(spark.table(table)) == bag(spark.read.parquet(parquet_path)) == bag(calls.replace("", None))
 
@@ -108,10 +135,38 @@ def test_every_dispatch_is_kept_superseded_or_quarantined(spark, awkward_dir, tm
 
 
 def test_double_entries_are_deleted_once_and_early_years_stay_put(spark, sample_dir, tmp_path):
-    table = fire.store_by_year(load(spark, sample_dir, "fire_calls"), str(tmp_path))
-    assert bag(fire.delete_double_entries(table)) == bag(fire.delete_double_entries(table))
-    first, second = table.history()
-    assert {folder[-4:] for folder in set(first.folders) - set(second.folders)} == {"2021", "2022", "2023"}
+    root = tmp_path / "calls"
+    fire.store_by_year(load(spark, sample_dir, "fire_calls"), str(root))
+    before = files_under(root)
+    remaining = fire.delete_double_entries(spark, str(root))
+    after = files_under(root)
+    assert {file.parent.name for file in set(before) ^ set(after)} == {f"call_year={y}" for y in (2021, 2022, 2023)}
+    assert bag(spark.read.parquet(str(root))) == bag(remaining) == bag(fire.delete_double_entries(spark, str(root)))
+    assert files_under(root) == after
+
+
+@pytest.mark.parametrize("stopped_write", [1, 2, 3, 4])
+def test_a_stopped_rewrite_is_completed_and_an_emptied_year_reads_as_empty(spark, tmp_path, stopped_write):
+    root, schema, writes = str(tmp_path / "table"), "gone BOOLEAN, year INT", []
+    kept = [(False, 2020), (False, 2021), (None, 2021), (False, None)]
+    rows = inline_rows(spark, [*kept, (True, 2021), (True, 2022), (True, None)], schema)
+    write_files(rows, root, partition_by=["year"])
+
+    def write_or_die(df, path, **options):
+        writes.append(path)
+        write_files(df.limit(0) if len(writes) == stopped_write else df, path, **options)
+        if len(writes) == stopped_write:
+            raise RuntimeError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="stopped by the test"):
+        patch.setattr(partitions, "write_files", write_or_die)
+        partitions.delete_where(spark, root, schema, "year", F.col("gone"))
+    partitions.delete_where(spark, root, schema, "year", F.col("gone"))
+    assert bag(spark.read.parquet(root)) == bag(kept)
+
+    write_files(inline_rows(spark, [(False, 2021)], schema), root, mode="append", partition_by=["year"])
+    partitions.delete_where(spark, root, schema, "year", F.col("gone"))
+    assert bag(spark.read.parquet(root)) == bag([*kept, (False, 2021)])
 
 
 def test_invalid_posts_are_quarantined_whole(spark, awkward_dir, tmp_path):
@@ -149,6 +204,13 @@ def test_upserting_again_leaves_the_values(spark, awkward_dir, tmp_path):
     assert bag(table.read(1)) == bag(table.read(2))
 
 
+def test_an_upsert_returns_the_stored_version_even_after_newer_changes(spark, sample_dir, tmp_path):
+    table = book.create_book(load(spark, sample_dir, "loans"), str(tmp_path))
+    changes = load(spark, sample_dir, "loan_changes")
+    book.merge_batches(table, changes.where("batch_no % 2 = 1"))
+    assert bag(book.upsert(table, changes.where("batch_no % 2 = 0")).drop("outcome")) == bag(table.read())
+
+
 @pytest.mark.parametrize("stop", [4, 5, 6])
 def test_a_rollback_survives_a_stop_and_keeps_the_undone_version(spark, sample_dir, tmp_path, stop):
     table = book.create_book(load(spark, sample_dir, "loans"), str(tmp_path))
