@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import argparse
+import csv
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.commands import COMMANDS, Result
+from millrace.commands import COMMANDS, PRINTED_IN_FULL, Result
 from millrace.lake.versions import Version
 from millrace.operators.quality import Load
 from millrace.plans.index import QUERIES
@@ -29,7 +31,7 @@ _PARAMETERS = {
         "help": "\n".join(f"{name}: {_summary(query)}" for name, query in QUERIES.items()),
     },
     "data_dir": {"help": "folder that holds each dataset as <name>.parquet"},
-    "statement": {"help": "Spark SQL text"},
+    "statements": {"nargs": "+", "metavar": "statement", "help": "Spark SQL text, one statement per argument"},
     "source": {"help": "file or folder to read; Parquet unless the command says otherwise"},
     "csv_path": {"help": "delimited text to read, a file or a folder, with header lines"},
     "inbox": {"help": "folder of delivered files"},
@@ -43,7 +45,8 @@ _PARAMETERS = {
     "mode": {"choices": ["errorifexists", "append", "overwrite"], "help": "what to do if the target exists"},
     "database": {"help": "name of a database in the session's catalog"},
     "location": {"help": "folder for the database, if it has to be created (default: in the warehouse)"},
-    "table": {"help": "managed table, as database.name; it is replaced"},
+    "table": {"help": "managed table, as database.name"},
+    "replace": {"action": "store_true", "help": "replace the table if it exists"},
     "view": {"help": "name under which SQL sees the flights"},
     "miles": {"type": int, "help": "list flights longer than this (default: %(default)s)"},
     "table_path": {"help": "folder of the stored table"},
@@ -80,6 +83,7 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
     if signature.return_annotation is DataFrame:
         instead = command.add_mutually_exclusive_group()
         instead.add_argument("--output", help="write all resulting rows to this new Parquet folder, and show none")
+        instead.add_argument("--all", action="store_true", help="print all resulting rows as CSV, not the first twenty")
         instead.add_argument("--explain", action="store_true", help="do the job, but show the result's plan")
 
 
@@ -94,7 +98,7 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _report(result: Result, output: str | None, explain: bool) -> None:
+def _report(result: Result, output: str | None, explain: bool, in_full: bool) -> None:
     if isinstance(result, Version):
         print(f"Current version: {result.number}")
     elif isinstance(result, Load):
@@ -103,6 +107,10 @@ def _report(result: Result, output: str | None, explain: bool) -> None:
         write_files(result, output)
     elif explain:
         result.explain("formatted")
+    elif in_full:
+        printed = csv.writer(sys.stdout, lineterminator="\n")
+        printed.writerow(result.columns)
+        printed.writerows(result.toLocalIterator())
     elif result is not None:
         result.show()
 
@@ -112,9 +120,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = vars(_parser().parse_args(argv))
     command, options = arguments.pop("command"), dict(arguments.pop("option", None) or ())
     output, explain = arguments.pop("output", None), arguments.pop("explain", False)
+    in_full = arguments.pop("all", False) or command in PRINTED_IN_FULL
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("millrace").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"millrace {command}").getOrCreate()
     with scratch_scope():
-        _report(COMMANDS[command](spark, **arguments, **options), output, explain)
+        _report(COMMANDS[command](spark, **arguments, **options), output, explain, in_full)
     return 0

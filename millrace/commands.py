@@ -6,7 +6,7 @@ something other than rows. The first line of a docstring is the command's summar
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,17 +36,29 @@ from millrace.streaming import loans as loan_streams
 
 Result = DataFrame | Load | Version | None
 
+# The commands whose result is a report to be read, and is therefore printed in full.
+PRINTED_IN_FULL = ("candy-counts",)
+
 
 def run_query(spark: SparkSession, query: str, data_dir: str) -> DataFrame:
     """Run a named query over a folder of datasets."""
     return QUERIES[query](spark, data_dir)
 
 
-def run_sql(spark: SparkSession, statement: str, data_dir: str) -> DataFrame:
-    """Run a SQL statement, with the datasets of a folder as views and the function ``cubed``."""
+def run_sql(spark: SparkSession, statements: Sequence[str], data_dir: str) -> DataFrame:
+    """Run SQL statements in one session, with the datasets of a folder as views and the function ``cubed``.
+
+    The result is that of the last statement that has one; earlier results are shown.
+    """
     publish_datasets(spark, data_dir)
     register_row_function(spark, "cubed", cube, "bigint")
-    return spark.sql(statement)
+    result = spark.sql(statements[0])
+    for statement in statements[1:]:
+        if (rows := spark.sql(statement)).columns:
+            if result.columns:
+                result.show()
+            result = rows
+    return result
 
 
 def convert(spark: SparkSession, source: str, source_format: str, target: str, target_format: str, **options) -> None:
@@ -59,13 +71,11 @@ def profile(spark: SparkSession, source: str) -> DataFrame:
     return profile_columns(read_files(spark, source))
 
 
-def candy_counts(spark: SparkSession, csv_path: str, **csv_options) -> None:
+def candy_counts(spark: SparkSession, csv_path: str, **csv_options) -> DataFrame:
     """Report candy totals by state and color, for all states and for CA."""
     totals = candy.count_candy(candy.read_candy_csv(spark, csv_path, **csv_options))
     print(f"All states: {totals.all_states.count()} rows")
-    totals.all_states.show(60, truncate=False)
-    print("CA:")
-    totals.one_state.show(60, truncate=False)
+    return totals.combined()
 
 
 def blogs_check(spark: SparkSession, source: str, target: str) -> Load:
@@ -83,14 +93,9 @@ def fire_latest(spark: SparkSession, source: str, target: str) -> Load:
     return fire.keep_latest_rows(read_files(spark, source), target)
 
 
-def fire_store_by_year(spark: SparkSession, source: str, table_path: str) -> Version:
-    """Store dispatches in a new versioned table with a folder per year."""
-    return fire.store_by_year(read_files(spark, source), table_path).version()
-
-
-def fire_delete_doubles(spark: SparkSession, table_path: str, since_year: int = 2021) -> DataFrame:
-    """Delete the calls that were logged twice, rewriting only the years that have any."""
-    return fire.delete_double_entries(VersionedTable(spark, table_path), since_year)
+def fire_store_by_year(spark: SparkSession, source: str, table_path: str) -> None:
+    """Store dispatches in a new Parquet folder with a folder per year."""
+    fire.store_by_year(read_files(spark, source), table_path)
 
 
 def flights_external(spark: SparkSession, csv_path: str, target: str, database: str, **csv_options) -> DataFrame:
@@ -187,7 +192,7 @@ COMMANDS: dict[str, Callable[..., Result]] = {
     "fire-reports": fire_reports,
     "fire-latest": fire_latest,
     "fire-store-by-year": fire_store_by_year,
-    "fire-delete-doubles": fire_delete_doubles,
+    "fire-delete-doubles": fire.delete_double_entries,
     "airports-read": read_airports_tsv,
     "flights-bands": flights.label_delay_bands,
     "flights-load": flights.load_managed_table,

@@ -47,12 +47,16 @@ def test_every_command_has_help(capsys, command):
     assert f"usage: millrace {command}" in capsys.readouterr().out
 
 
-def test_candy_command(spark, tmp_path, capsys):
-    path = write_folder(tmp_path, {"a.csv": "State,Color,Count\nCA,Red,2\nCA,Red,3\nTX,Red,9\n"})
+def test_candy_command_delivers_every_row_of_both_reports(tmp_path, capsys, rows_from):
+    tallies = [("TX" if n % 3 == 0 else "CA", f"shade {n}", n) for n in range(120, 0, -1)]
+    text = "".join(f"{state},{color},{n - 1}\n{state},{color},1\n" for state, color, n in tallies)
+    expected = [("all", *row) for row in tallies] + [("state", *row) for row in tallies if row[0] == "CA"]
+    path = write_folder(tmp_path / "tallies", {"a.csv": f"State,Color,Count\n{text}"})
     assert main(["candy-counts", path]) == 0
-    all_states, california = capsys.readouterr().out.replace(" ", "").split("CA:")
-    assert all_states.index("2rows") < all_states.index("|TX|Red|9|") < all_states.index("|CA|Red|5|")
-    assert "|CA|Red|5|" in california and "TX" not in california
+    count, header, *printed = capsys.readouterr().out.splitlines()
+    assert (count, header) == ("All states: 120 rows", "report,state_code,color,total")
+    assert printed == [",".join(map(str, row)) for row in expected]
+    assert bag(rows_from("candy-counts", path)) == bag(expected)
 
 
 def test_fire_reports_command_writes_every_report(spark, sample_dir, tmp_path):
@@ -86,6 +90,24 @@ def test_sql_command_sees_the_datasets_and_the_cube(sample_dir, rows_from):
     assert_matches_sql(rows, sample_dir, expected)
 
 
+def test_sql_statements_share_a_session_and_its_views(spark, sample_dir, rows_from):
+    statements = [
+        "CREATE OR REPLACE TEMP VIEW from_jfk AS SELECT origin, delay FROM flights WHERE origin = 'JFK'",
+        "CREATE OR REPLACE GLOBAL TEMP VIEW from_sfo AS SELECT origin, delay FROM flights WHERE origin = 'SFO'",
+        "SELECT * FROM from_jfk UNION ALL SELECT * FROM global_temp.from_sfo",
+        "DROP VIEW IF EXISTS from_jfk",
+        "DROP VIEW IF EXISTS global_temp.from_sfo",
+    ]
+    expected = "SELECT origin, delay FROM flights WHERE origin IN ('JFK', 'SFO')"
+    assert_matches_sql(rows_from("sql", *statements, sample_dir), sample_dir, expected)
+    assert not any(map(spark.catalog.tableExists, ("from_jfk", "global_temp.from_sfo")))
+
+
+def test_all_rows_are_printed_on_request(spark, sample_dir, capsys):
+    main(["sql", "SELECT id FROM range(100)", sample_dir, "--all"])
+    assert capsys.readouterr().out.split() == ["id", *map(str, range(100))]
+
+
 def test_explain_shows_the_plan(spark, sample_dir, capsys):
     main(["query", "flights_with_origin_airport", sample_dir, "--explain"])
     assert "BroadcastHashJoin" in capsys.readouterr().out
