@@ -50,7 +50,7 @@ def _join_tile(residents: pa.Table, probes: pa.Table, percent: int) -> pa.Table:
             met = np.append(roots[resident_nodes[partners]], roots[node])
             if met.min() < met.max():
                 roots[np.isin(roots, met)] = met.min()
-    return pa.table({"id": ids, "reaches": ids[roots], "links": links}).filter(links > 0)
+    return pa.table({"id": ids, "reaches": ids[roots], "links": links}).filter((links > 0) | (ids[roots] < ids))
 
 
 def _placements(sets: DataFrame, percent: int) -> DataFrame:
