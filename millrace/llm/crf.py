@@ -20,6 +20,8 @@ FEATURE_BITS = 18
 _STEP_TOKENS = 4096
 _FEWEST_STEPS = 100
 _LEARNING_RATE = 0.2
+# The share of words whose features a step hides. Telling words would else leave the transitions nothing to learn.
+_DROPOUT = 0.2
 
 
 def _messages(evidence: np.ndarray, opening: np.ndarray, transitions: np.ndarray) -> np.ndarray:
@@ -115,16 +117,18 @@ def fit_tagger(
     weight_squares, transition_squares = np.ones_like(weights), np.ones_like(transitions)
     opening = sequences.positions() == 0
     opening[::_STEP_TOKENS] = True
-    starts = np.random.default_rng(0).permutation(np.arange(0, len(labels), _STEP_TOKENS))
+    random = np.random.default_rng(0)
+    starts = random.permutation(np.arange(0, len(labels), _STEP_TOKENS))
     for start in np.tile(starts, max(epochs, _FEWEST_STEPS // max(len(starts), 1))):
         step = slice(start, start + _STEP_TOKENS)
         present, tokens = np.unique(sequences.values[step], return_inverse=True)
         active = by_spelling.take(present)
         scores = active.sums(weights.take(active.values, axis=1)).astype(float)
-        posterior = Posterior(scores.take(tokens, axis=1), opening[step], transitions)
+        shown = random.random(len(tokens)) >= _DROPOUT
+        posterior = Posterior(scores.take(tokens, axis=1) * shown, opening[step], transitions)
 
         truth = np.eye(n_labels).take(labels[step], axis=1)
-        errors = _sums_by(tokens, truth - posterior.marginals(), len(present))
+        errors = _sums_by(tokens, (truth - posterior.marginals()) * shown, len(present))
         touched, places = np.unique(active.values, return_inverse=True)
         gradient = _sums_by(places, errors.take(active.owners(), axis=1), len(touched))
         weight_squares[:, touched] += gradient**2
