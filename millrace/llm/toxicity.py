@@ -31,9 +31,12 @@ _RIDGE = 0.01
 
 
 def _evidence(words: Words, toxic: np.ndarray) -> np.ndarray:
-    """What a score is made of: a constant, the expected number of toxic words and the number of words."""
+    """What a score is made of: a constant, the weight of the toxic words and the number of words.
+
+    Marginals are squared, so that faint suspicions do not add up over a long text.
+    """
     counts = words.tokens.lengths
-    return np.stack([np.ones(len(counts)), np.log1p(words.tokens.sums(toxic)), np.log1p(counts)], axis=1)
+    return np.stack([np.ones(len(counts)), np.log1p(words.tokens.sums(toxic**2)), np.log1p(counts)], axis=1)
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
