@@ -27,16 +27,18 @@ Spans = Sequence[tuple[int, int]]
 _FIELDS = "score double, spans array<struct<start: int, end: int, probability: double>>"
 # A word or an affix marks toxic words only if toxic texts use it this many times as often as clean ones.
 _LEAST_LIFT = 10
+_SMOOTHING_WORDS = 50
 _RIDGE = 0.01
 
 
 def _evidence(words: Words, toxic: np.ndarray) -> np.ndarray:
-    """What a score is made of: a constant, the weight of the toxic words and the number of words.
+    """What a score is made of: a constant, the number of toxic words, and their smoothed share in percent.
 
     Marginals are squared, so that faint suspicions do not add up over a long text.
     """
-    counts = words.tokens.lengths
-    return np.stack([np.ones(len(counts)), np.log1p(words.tokens.sums(toxic**2)), np.log1p(counts)], axis=1)
+    count = words.tokens.sums(toxic**2)
+    share = 100 * count / (words.tokens.lengths + _SMOOTHING_WORDS)
+    return np.stack([np.ones(len(count)), np.log1p(count), np.log1p(share)], axis=1)
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
