@@ -120,3 +120,11 @@ def repeated_join(
         return lambda other: small.join(other, list(keys))
     hot = find_hot_keys(fixed, keys)
     return lambda other: salted_join(fixed, other, keys, "inner", hot)
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str] | Column, how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate by the same keys, so that adaptive execution can split the hot keys of ``rows``.
+
+    Spark would reuse the aggregate's partitioning for the join, and it splits no join that does.
+    """
+    return rows.join(summary.hint("rebalance"), on if isinstance(on, Column) else list(on), how)

@@ -231,3 +231,17 @@ def test_a_large_grid_is_made_by_many_tasks(spark, n_rows, n_columns):
     per_task = [n for _, n in grid.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == n_rows * n_columns
     assert len(per_task) > 4 and max(per_task) < sum(per_task) / 3
+
+
+def test_a_hot_key_is_split_in_a_join_with_its_own_summary(spark):
+    rows = spark.range(0, 60_000, numPartitions=12).selectExpr("id", "greatest(id, 30000) AS key")
+    small_tasks = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with settings(spark, small_tasks):
+        joined = joins.join_summary(rows, rows.groupBy("key").agg(F.min("id").alias("least")), ["key"])
+        assert largest_partition(joined.where("least <= id")) < 20_000
