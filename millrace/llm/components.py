@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.operators.joins import join_summary
 from millrace.scratch import RollingStage
 
 
@@ -18,13 +19,13 @@ def _least_neighbors(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's low end on to that node's least neighbor."""
-    moved = edges.join(_least_neighbors(edges), F.col("low") == F.col("node"), "left")
+    moved = join_summary(edges, _least_neighbors(edges), F.col("low") == F.col("node"), "left")
     return moved.select("high", F.coalesce("least", "low").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node, and all its lower neighbors, to the least of them."""
-    tied = edges.join(_least_neighbors(edges), F.col("high") == F.col("node"))
+    tied = join_summary(edges, _least_neighbors(edges), F.col("high") == F.col("node"))
     high = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return tied.select(high.alias("high"), F.col("least").alias("low")).distinct()
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.operators.joins import join_summary
 from millrace.scratch import RollingStage, stage, stage_result
 
 TURNS_PER_PART = 128
@@ -78,7 +79,8 @@ def _parents(parsed: DataFrame) -> DataFrame:
     passages = passages.select(*_MESSAGE, "position", "level", F.explode("passages").alias("passage"))
     originals = passages.where("level = 0").groupBy("thread", "passage")
     originals = originals.agg(F.min(F.struct("position", "message")).alias("original"), F.count("*").alias("writers"))
-    matches = passages.where("level > 0").join(originals, ["thread", "passage"]).where("original.position < position")
+    matches = join_summary(passages.where("level > 0"), originals, ["thread", "passage"])
+    matches = matches.where("original.position < position")
     weight = (1 / F.col("writers")).cast("decimal(8, 7)")
     votes = matches.groupBy(*_MESSAGE, "position", "level", "original").agg(F.sum(weight).alias("votes"))
     ballot = F.struct((-F.col("level")).alias("shallowness"), "votes", "original")

@@ -21,7 +21,7 @@ from millrace.llm.ragged import Ragged
 from millrace.llm.shingles import hot_shingles, shared_shingles, summarize
 from millrace.llm.skip_join import Sets, similar_sets
 from millrace.llm.tiles import cogroup_in_tiles
-from millrace.operators.joins import join_on
+from millrace.operators.joins import join_on, join_summary
 from millrace.scratch import stage, stage_result
 
 SHINGLE_WORDS = 5
@@ -59,7 +59,7 @@ def _placements(sets: DataFrame, percent: int) -> DataFrame:
     prefix = F.slice("shingles", 1, F.greatest(prefix_length, F.lit(0)).cast("int"))
     postings = sets.select("id", F.explode(prefix).alias("shingle"))
     lists = postings.groupBy("shingle").agg(F.min("id").alias("least"), F.count("*").alias("length"))
-    postings = stage(postings.join(lists.where("length > 1").drop("length"), "shingle"), "postings")
+    postings = stage(join_summary(postings, lists.where("length > 1").drop("length"), ["shingle"]), "postings")
     homes = stage(postings.groupBy("id").agg(F.min("least").alias("home")), "homes")
     housed = postings.drop("least").join(homes, "id")
     others = housed.select("shingle", F.col("home").alias("other")).distinct()
