@@ -50,7 +50,8 @@ def labeled_sample(documents: DataFrame, labels: DataFrame, bounds: SampleBounds
     with scratch_scope():
         texts = stage(texts.withColumn("key", F.xxhash64(*columns)), "sample")
         keys, room = [], bounds.text_bytes
-        for _, key, size in sorted(texts.select("place", "key", F.octet_length("text")).collect()):
+        sizes = texts.select("place", "key", F.octet_length("text")).orderBy("place", "key").limit(bounds.documents)
+        for _, key, size in sizes.collect():
             if size <= room:
                 keys.append(key)
                 room -= size
