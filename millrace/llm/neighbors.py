@@ -27,7 +27,7 @@ from millrace.scratch import stage, stage_result
 
 log = logging.getLogger(__name__)
 
-_FOUND = "query_id long, lane long, found array<struct<loss: double, vec_id: long>>"
+_FOUND = "query_id long, found array<struct<loss: double, vec_id: long>>"
 _PORTION_KEYS = 1 << 20
 _SLICES_PER_LANE = 256
 
@@ -96,8 +96,21 @@ def _search_cell(k: int, other_ids_only: bool, members: pa.Table, queries: pa.Ta
             losses.append(loss[best])
             found.append(ids[rivals[best]])
     lists = lists_of_structs(np.cumsum(list(map(len, found))), loss=np.hstack(losses), vec_id=np.hstack(found))
-    lanes = queries["left_slice"].to_numpy() // _SLICES_PER_LANE
-    return pa.table({"query_id": queries["id"], "lane": lanes, "found": lists})
+    return pa.table({"query_id": queries["id"], "found": lists})
+
+
+def _search_tile(k: int, other_ids_only: bool, members: pa.Table, queries: pa.Table) -> pa.Table:
+    """``_search_cell`` with a ``lane``, by which the answers of very many slices are merged in two steps."""
+    answers = _search_cell(k, other_ids_only, members, queries)
+    return answers.append_column("lane", [queries["left_slice"].to_numpy()[: len(answers)] // _SLICES_PER_LANE])
+
+
+def _search_everywhere(k: int, other_ids_only: bool, queries: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator:
+    def in_one_bucket(rows: pa.Table) -> pa.Table:
+        return rows.append_column("buckets", pa.repeat(bytes(8), len(rows)))
+
+    for members in map(pa.table, batches):
+        yield from _search_cell(k, other_ids_only, in_one_bucket(members), in_one_bucket(queries)).to_batches()
 
 
 @dataclass(frozen=True)
@@ -129,20 +142,26 @@ class _Search:
 
         members = routed(self.vectors, tables.buckets, 1)
         visitors = routed(queries, partial(tables.probes, order=order), len(order))
-        search = partial(_search_cell, self.k, self.other_ids_only)
+        search = partial(_search_tile, self.k, self.other_ids_only)
         answers = cogroup_in_tiles(members, visitors, "cell", 2 * cell_rows)
-        answers = answers.applyInArrow(lambda left, right: search(left, right), _FOUND)
+        answers = answers.applyInArrow(lambda left, right: search(left, right), f"{_FOUND}, lane long")
         best = F.slice(F.array_distinct(F.sort_array(F.flatten(F.collect_list("found")))), 1, self.k).alias("found")
         return stage(answers.groupBy("query_id", "lane").agg(best).groupBy("query_id").agg(best), "found")
 
+    def true_neighbors(self, sample: pa.Table) -> pa.Table:
+        """The ``k`` best vectors of a few queries, each with its ``query_id``, from a scan of all vectors."""
+        answers = self.vectors.mapInArrow(partial(_search_everywhere, self.k, self.other_ids_only, sample), _FOUND)
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("loss", "id"))
+        ranked = answers.select("query_id", F.inline("found").alias("loss", "id")).withColumn("rank", rank)
+        return self.vectors.join(F.broadcast(ranked.where(F.col("rank") <= self.k)), "id").toArrow()
+
     def tune(self, queries: DataFrame) -> tuple[int, int]:
         """The most projections, and then the fewest probes, with which the sampled queries reach the recall."""
         n_projections = int(math.log2(max(self.n_rows / self.settings.bucket_rows, 1)))
         if not n_projections:
             return 0, 1
-        sample = stage(queries.orderBy(F.xxhash64("id")).limit(self.settings.tuning_queries), "sample")
-        truth = self.run(sample).select("query_id", F.explode("found.vec_id").alias("id"))
-        truth, sample = self.vectors.join(F.broadcast(truth), "id").toArrow(), sample.toArrow()
+        sample = queries.orderBy(F.xxhash64("id")).limit(self.settings.tuning_queries).toArrow()
+        truth = self.true_neighbors(sample)
         owners = truth["query_id"].to_numpy()
         for n_projections in range(n_projections if len(truth) else 0, 0, -1):
             tables, order = self.tables(n_projections), probing_order(n_projections, self.settings.most_probes)
