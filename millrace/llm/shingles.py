@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.batches import lists_of_structs, portions, spans_within
+from millrace.llm.batches import lists_of_structs, portions
 from millrace.llm.columns import shuffle_partitions
 from millrace.llm.ragged import Ragged, changes, find_sorted, mix, ranges
 
@@ -83,43 +83,46 @@ def hot_shingles(summaries: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return table["shingle"].to_numpy(), table["count"].to_numpy()
 
 
-def _packed(key: str, keys: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row per different key, with each column's values for that key as bytes."""
-    order = np.argsort(keys, kind="stable")
-    starts = np.flatnonzero(changes(keys[order]))
+def _in_buckets(keys: np.ndarray, n_buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """Deal values into buckets by their keys: one row per bucket, with each column's values as bytes."""
+    buckets = (mix(keys) % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
+    order = np.argsort(buckets, kind="stable")
+    starts = np.flatnonzero(changes(buckets[order]))
     packed = {name: Ragged(values[order], np.append(starts, len(keys))).to_binary() for name, values in columns.items()}
-    return pa.record_batch({key: keys[order[starts]].astype(np.int64), **packed})
+    return pa.record_batch({"bucket": buckets[order[starts]].astype(np.int64), **packed})
+
+
+def _unpacked(bucket: pa.Table, column: str, dtype: type = np.int64) -> np.ndarray:
+    return Ragged.from_binary(bucket[column].combine_chunks(), dtype).values
 
 
 def _to_buckets(width: int, n_buckets: int, hot: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator:
     for rows in portions(batches, "text"):
         sets = shingle_sets(rows["text"], width)
         ids = np.repeat(rows["doc_id"].to_numpy(), sets.lengths)
-        salted = np.where(find_sorted(hot, sets.values) < 0, sets.values, mix(ids).view(np.int64))
-        buckets = (salted % n_buckets).astype(np.min_scalar_type(n_buckets))
-        yield _packed("bucket", buckets, shingles=sets.values, ids=ids)
+        keys = np.where(find_sorted(hot, sets.values) < 0, sets.values, ids)
+        yield _in_buckets(keys, n_buckets, shingles=sets.values, ids=ids)
 
 
-def _count_bucket(hot: np.ndarray, hot_counts: np.ndarray, bucket: pa.Table) -> pa.Table:
-    shingles, ids = (Ragged.from_binary(bucket[name].combine_chunks(), np.int64).values for name in ("shingles", "ids"))
+def _count_bucket(bucket: pa.Table, n_buckets: int, hot: np.ndarray, hot_counts: np.ndarray) -> pa.Table:
+    """The shingles that several sets hold, with their counts, dealt anew so that each set comes together."""
+    shingles = _unpacked(bucket, "shingles")
     different, numbers, counts = np.unique(shingles, return_inverse=True, return_counts=True)
     places = find_sorted(different, hot)
     counts[places[places >= 0]] = hot_counts[places >= 0]
     counts = np.minimum(counts, np.iinfo(np.uint32).max).astype(np.uint32)[numbers]
     shared = counts > 1
-    return pa.table(_packed("id", ids[shared], shingles=shingles[shared], counts=counts[shared]))
+    ids = _unpacked(bucket, "ids")[shared]
+    return pa.table(_in_buckets(ids, n_buckets, shingles=shingles[shared], ids=ids, counts=counts[shared]))
 
 
-def _order_by_rarity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start, stop in spans_within(batch["size"].to_numpy(), BUCKET_SHINGLES):
-            rows = batch[start:stop]
-            packs, pack_offsets = rows["packs"].flatten(), rows["packs"].offsets.to_numpy()
-            sets = Ragged.from_binary(packs.field("shingles"), np.int64).joined(pack_offsets - pack_offsets[0])
-            counts = Ragged.from_binary(packs.field("counts"), np.uint32).values
-            ordered = Ragged(sets.values[np.lexsort((sets.values, sets.owners() << 32 | counts))], sets.offsets)
-            ordered = ordered.keep(changes(ordered.values) | (ordered.positions() == 0))
-            yield rows.drop_columns("packs").append_column("shingles", ordered.to_lists())
+def _order_by_rarity(bucket: pa.Table) -> pa.Table:
+    shingles, ids = _unpacked(bucket, "shingles"), _unpacked(bucket, "ids")
+    order = np.lexsort((shingles, _unpacked(bucket, "counts", np.uint32), ids))
+    shingles, ids = shingles[order], ids[order]
+    opens_set = changes(ids)
+    sets = Ragged(shingles, np.append(np.flatnonzero(opens_set), len(ids))).keep(opens_set | changes(shingles))
+    return pa.table({"id": ids[opens_set], "shingles": sets.to_lists()})
 
 
 def shared_shingles(
@@ -136,13 +139,7 @@ def shared_shingles(
     deal = partial(_to_buckets, width, n_buckets, hot[0])
     buckets = texts.select("doc_id", "text").mapInArrow(deal, "bucket long, shingles binary, ids binary")
     counted = buckets.groupBy("bucket").applyInArrow(
-        lambda bucket: _count_bucket(*hot, bucket), "id long, shingles binary, counts binary"
-    )
-    gathered = counted.repartition("id").groupBy("id")
-    gathered = gathered.agg(
-        F.collect_list(F.struct("shingles", "counts")).alias("packs"),
-        F.sum(F.octet_length("shingles")).alias("shared_bytes"),
+        lambda bucket: _count_bucket(bucket, n_buckets, *hot), "bucket long, shingles binary, ids binary, counts binary"
     )
-    linkable = gathered.join(sets, "id").where(100 * F.col("shared_bytes") >= 8 * percent * F.col("size"))
-    schema = f"{sets.schema.toDDL()}, shingles array<long>"
-    return linkable.select(*sets.columns, "packs").mapInArrow(_order_by_rarity, schema)
+    ordered = counted.groupBy("bucket").applyInArrow(_order_by_rarity, "id long, shingles array<long>")
+    return sets.join(ordered, "id").where(100 * F.size("shingles").cast("long") >= percent * F.col("size"))
