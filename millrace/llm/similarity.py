@@ -1,7 +1,8 @@
 """The exact Jaccard self-join of a corpus on word shingles, and the groups that its links form.
 
 1. Documents with equal sets collapse into one set, so copies cost nothing further.
-2. Shingles are counted over all sets and ordered by rarity (``shingles``). Sets that share too few drop out.
+2. Shingles are counted over all sets and ordered by rarity (``shingles``). Sets that share too few drop out,
+   and sets that differ only in shingles of their own collapse too.
 3. Similar sets share a shingle of their short prefixes. Each set gets a home, the least set that it shares
    one with, and visits the lower homes of the other such sets. Two sets therefore meet exactly once, and
    a set travels once per home, not once per shingle.
@@ -67,12 +68,36 @@ def _placements(sets: DataFrame, percent: int) -> DataFrame:
     return homes.withColumn("visiting", F.lit(False)).union(visits.withColumn("visiting", F.lit(True)))
 
 
-def _tile_results(sets: DataFrame, percent: int, tile_shingles: int) -> DataFrame:
-    placed = _placements(sets, percent).join(sets, "id").withColumn("weight", F.size("shingles"))
-    placed = stage(placed, "placed")
-    return cogroup_in_tiles(placed.where("NOT visiting"), placed, "home", tile_shingles).applyInArrow(
+def _families(sets: DataFrame, percent: int) -> DataFrame:
+    """Give each set the ``head`` of its family: the sets of its size that share the same shingles with others.
+
+    Pages from one template are such a family. Its sets have the same partners outside it, and are either
+    all similar to each other or none is.
+    """
+    shared = F.size("shingles").cast("long")
+    is_close = 100 * shared >= percent * (2 * F.col("size") - shared)
+    shape = F.struct("size", F.xxhash64("shingles").alias("first"), F.xxhash64("size", "shingles").alias("second"))
+    shaped = sets.select("id", "copies", is_close.alias("is_close"), shape.alias("shape"))
+    families = shaped.groupBy("shape").agg(F.min("id").alias("head"), F.sum("copies").alias("family_copies"))
+    inner_links = F.when(F.col("is_close"), F.col("family_copies") - F.col("copies")).otherwise(0).alias("inner_links")
+    return join_summary(shaped, families, ["shape"]).select("id", "head", "family_copies", inner_links)
+
+
+def _link_sets(sets: DataFrame, percent: int, tile_shingles: int) -> DataFrame:
+    """For each set with partners: its ``links`` to their documents, and the ``least`` set that it reaches."""
+    families = stage(_families(sets, percent), "families")
+    heads = join_on(sets.drop("copies"), families.where("id > head").select("id"), ["id"], "left_anti", "small")
+    placed = _placements(heads, percent).join(heads, "id").withColumn("weight", F.size("shingles"))
+    placed = stage(placed.join(families.select("id", F.col("family_copies").alias("copies")), "id"), "placed")
+    tiles = cogroup_in_tiles(placed.where("NOT visiting"), placed, "home", tile_shingles).applyInArrow(
         lambda residents, probes: _join_tile(residents, probes, percent), "id long, reaches long, links long"
     )
+    tiles = stage(tiles, "tiles")
+    outer_links = tiles.groupBy(F.col("id").alias("head")).agg(F.sum("links").alias("outer_links"))
+    outside = outer_links.join(least_reachable(tiles.select("id", "reaches")).toDF("head", "least"), "head", "left")
+    links = (F.col("inner_links") + F.coalesce("outer_links", F.lit(0))).alias("links")
+    linked = join_summary(families, outside, ["head"], "left")
+    return linked.select("id", links, F.coalesce("least", "head").alias("least")).where("links > 0")
 
 
 def find_groups(
@@ -110,12 +135,7 @@ def find_groups(
             sized = sets.select("id", "size", "copies")
             return shared_shingles(different, sized, hot_shingles(summaries), shingle_words, percent)
 
-        tiles = stage_result(
-            spark, "tiles", lambda: _tile_results(stage_result(spark, "linkable", linkable), percent, tile_shingles)
-        )
-        links = tiles.groupBy("id").agg(F.sum("links").alias("links"))
-        components = least_reachable(tiles.select("id", "reaches")).withColumnRenamed("node", "id")
-        grouped = sets.join(links, "id", "left").join(components, "id", "left")
+        grouped = sets.join(_link_sets(stage_result(spark, "linkable", linkable), percent, tile_shingles), "id", "left")
         return members.join(grouped, ["fingerprint", "size"], "left").select(
             "doc_id",
             F.col("size").alias("n_shingles"),

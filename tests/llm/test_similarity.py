@@ -82,6 +82,16 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, width, percent, til
     assert sorted(found.collect()) == all_pairs_groups(texts, width, percent)
 
 
+def test_pages_of_one_template_are_joined_as_one_set(spark, monkeypatch):
+    close, loose, alone = prose(1, 40), prose(2, 20), prose(3, 20)
+    texts = [f"{close} page{n}" for n in range(150)] + [f"{prose(4, 2)} {close}", f"{close} page0", loose]
+    texts += [f"{template} {prose(seed, 4)}" for seed, template in enumerate([loose, alone] * 10, 10)]
+    joined, placements = [], similarity._placements
+    monkeypatch.setattr(similarity, "_placements", lambda sets, p: joined.append(sets.count()) or placements(sets, p))
+    assert sorted(similarity.find_groups(corpus(spark, enumerate(texts))).collect()) == all_pairs_groups(texts, 5, 75)
+    assert joined == [5]
+
+
 def test_only_ascii_letters_and_ascii_white_space_are_normalized():
     sets = shingles.shingle_sets(pa.array([" A\x0bb\r\nc\x0c", "a b\tc", "a b\xa0c", "a b\x1fc", "é", "É"]), 5)
     assert sets.distinct()[1].tolist() == [0, 0, 1, 2, 3, 4]
