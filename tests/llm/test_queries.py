@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from millrace.llm import expected_sql, queries, quotations
+from millrace.llm.__main__ import main
 from millrace.sources.datasets import dataset_path
 from tests.support import bag, plan_of
 
@@ -23,6 +24,11 @@ def test_query_matches_sql(spark, sample_dir, query):
         assert bag(result) == bag(expected.fetchall())
 
 
+def test_command_line_keeps_its_output_when_scratch_goes(spark, sample_dir, documents, tmp_path):
+    main(["balanced_shards", sample_dir, str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out")).count() == documents.count()
+
+
 def chats(spark, data_dir):
     messages = spark.read.parquet(dataset_path(data_dir, "conversations")).toDF("thread_id", "position", "role", "text")
     return quotations.format_chats(quotations.link_replies(messages))
