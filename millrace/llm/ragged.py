@@ -8,6 +8,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -161,13 +162,31 @@ class RowCache:
         self._capacity = capacity
         self._rows: Ragged | None = None
         self._results: Ragged | None = None
+        # The hashes of the remembered rows, sorted, and the row that each belongs to.
+        self._hashes, self._numbers = np.empty(0, np.uint64), np.empty(0, np.int32)
+
+    def _recall(self, rows: Ragged, hashes: np.ndarray) -> np.ndarray:
+        """The number under which each row is remembered, or -1. A hash only proposes; the values decide."""
+        by_hash, numbers = np.argsort(hashes), np.full(len(rows), -1)
+        places = find_sorted(self._hashes, hashes[by_hash])
+        numbers[by_hash[places >= 0]] = self._numbers[places[places >= 0]]
+        proposed = self._rows.to_binary(pa.large_binary()).take(pa.array(numbers, mask=numbers < 0))
+        return np.where(pc.equal(proposed, rows.to_binary(pa.large_binary())).fill_null(False), numbers, -1)
 
     def __call__(self, rows: Ragged) -> Ragged:
-        known = len(self._rows or ())
-        different, numbers = (self._rows.followed_by(rows) if known else rows).distinct()
-        results = self._function(different.rows(known, len(different)))
+        different, which = rows.distinct()
+        hashes, known = different.hashes(), len(self._hashes)
+        numbers = self._recall(different, hashes) if known else np.full(len(different), -1)
+        new = np.flatnonzero(numbers < 0)
+        numbers[new], all_rows = known + np.arange(len(new)), different.take(new)
+        results = self._function(all_rows)
         if known:
-            results = self._results.followed_by(results)
-        kept = np.searchsorted(different.offsets, self._capacity, "right") - 1
-        self._rows, self._results = different.rows(0, kept), results.rows(0, kept)
-        return results.take(numbers[known:])
+            all_rows, results = self._rows.followed_by(all_rows), self._results.followed_by(results)
+
+        kept = np.searchsorted(all_rows.offsets, self._capacity, "right") - 1
+        self._rows, self._results = all_rows.rows(0, kept), results.rows(0, kept)
+        added = new[np.argsort(hashes[new[: kept - known]])]
+        places = np.searchsorted(self._hashes, hashes[added])
+        self._hashes = np.insert(self._hashes, places, hashes[added])
+        self._numbers = np.insert(self._numbers, places, numbers[added])
+        return results.take(numbers).take(which)

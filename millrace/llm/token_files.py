@@ -24,25 +24,28 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from millrace.llm.batches import portions, spans_within, valid_text
-from millrace.llm.columns import shuffle_partitions
+from millrace.llm.columns import long_array, shuffle_partitions
 from millrace.llm.ragged import Ragged, RowCache
-from millrace.llm.sharding import stored_size
 from millrace.llm.splitters import KeyHistogram, range_number
 from millrace.llm.token_blocks import Block, pack_block, read_block
+from millrace.operators.joins import measure_bytes
 from millrace.scratch import scratch_scope, stage
 from millrace.sources import filesystem
 
-TASK_TEXT_BYTES = 256 << 20
+FILE_TOKENS = 1 << 27
 
-_BLOCKS = "part int, start bigint, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>, token_ids binary"
+_ENCODED = "doc_id bigint, n_tokens bigint, token_ids binary, counts array<bigint>"
 _INDEX = "start bigint, n_tokens bigint, first_doc_id bigint, file string, offset bigint"
-_CACHED_WORD_BYTES = 16 << 20
-_BYTES_PER_CALL = 8 << 10
+_TASK_TEXT_BYTES = 256 << 20
+_PORTION_BYTES = 2 << 20
+_CACHED_WORD_BYTES = 10 << 20
+_BYTES_PER_CALL = 2 << 10
+_DIVIDER = "\x01"
 _SPACING_PROBE = " It's  one\ttext,\r\nwith 12 3 kinds\n\nof . . spacing \x0b\x0ćé "
 
 
@@ -58,17 +61,24 @@ class TextEncoder:
         probe = pa.array([_SPACING_PROBE])
         self.by_words = np.array_equal(self._encode_by_words(probe).values, self._encode_whole(probe).values)
 
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
     def _encode_whole(self, texts: pa.Array) -> Ragged:
-        ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
-        return Ragged.from_lists(pa.array(ids, pa.list_(pa.uint32())))
+        return Ragged.from_lists(pa.array(map(self._ids, texts.to_pylist()), pa.list_(pa.uint32())))
 
     def _encode_words(self, words: Ragged) -> Ragged:
-        texts, ids, lengths = words.to_strings(), [], np.zeros(len(words), np.int64)
-        for start, stop in spans_within(words.lengths, _BYTES_PER_CALL):
-            encoding = self._tokenizer.encode(texts[start:stop], is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            lengths[start:stop] = np.bincount(np.array(encoding.word_ids, int), minlength=stop - start)
-        return Ragged.from_lengths(np.array(ids, np.uint32), lengths)
+        """Encode many words a call, each followed by a divider. If a word holds that token too, encode each alone."""
+        tail, ids = np.frombuffer(f" {_DIVIDER} ".encode(), np.uint8), []
+        content = np.insert(words.values, np.repeat(words.offsets[1:], len(tail)), np.tile(tail, len(words)))
+        divided = Ragged.from_lengths(content, words.lengths + len(tail))
+        for start, stop in spans_within(divided.lengths, _BYTES_PER_CALL):
+            ids += self._ids(divided.rows(start, stop).values.tobytes().decode())
+        ids, divider = np.array(ids, np.uint32), self._ids(_DIVIDER)
+        is_divider = np.isin(ids, divider)
+        if len(divider) != 1 or is_divider.sum() != len(words):
+            return self._encode_whole(words.to_binary(pa.string()))
+        return Ragged(ids, np.append(0, np.flatnonzero(is_divider) + 1)).keep(~is_divider)
 
     def _encode_by_words(self, texts: pa.Array) -> Ragged:
         words = pc.ascii_split_whitespace(texts)
@@ -79,81 +89,78 @@ class TextEncoder:
         return self._encode_by_words(texts) if self.by_words else self._encode_whole(texts)
 
 
-def _in_id_order(documents: DataFrame, task_bytes: int) -> DataFrame:
-    """One partition per ``part``, a range of ids with at most about ``task_bytes`` of text, in whole waves of tasks."""
-    rows = documents.select(F.col("doc_id").cast("bigint"), "text")
-    key = F.coalesce("doc_id", F.lit(-(1 << 63)))
-    histogram = KeyHistogram(rows, key, stored_size())
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    n_parts = cores * max(math.ceil(histogram.total_bytes / task_bytes / cores), 1)
-    splitters = histogram.separating(histogram.splitters(histogram.equal_ranges(n_parts, 0.1)))
-    rows = rows.withColumn("part", range_number(key, splitters)).repartitionById(len(splitters) + 1, "part")
-    return rows.sortWithinPartitions("doc_id", "text").withColumn("text", valid_text("text"))
+def _in_large_tasks(documents: DataFrame) -> DataFrame:
+    """The ids and texts in whole waves of tasks that are large enough for their word caches to pay."""
+    texts, cores = documents.select("doc_id", "text"), documents.sparkSession.sparkContext.defaultParallelism
+    waves = max(math.ceil(measure_bytes(texts) / _TASK_TEXT_BYTES / cores), 1)
+    return texts.select(F.col("doc_id").cast("bigint"), valid_text("text").alias("text")).coalesce(waves * cores)
 
 
-def _encode_part(encoder: TextEncoder, end_id: int, id_type: str, batches: Iterator[pa.RecordBatch]) -> Iterator:
-    start = 0
-    for rows in portions(batches, "text"):
-        encoded = encoder(rows["text"])
-        token_ids = np.insert(encoded.values.astype(id_type), encoded.offsets[1:], end_id)
-        doc_ids, lengths = (pa.ListArray.from_arrays([0, len(rows)], x) for x in (rows["doc_id"], encoded.lengths + 1))
-        block = {"part": rows["part"][:1], "start": [start], "n_tokens": [len(token_ids)], "doc_ids": doc_ids}
-        yield pa.record_batch({**block, "lengths": lengths, "token_ids": [token_ids.tobytes()]})
-        start += len(token_ids)
+def _encode(encoder: TextEncoder, end_id: int, n_ids: int, batches: Iterator[pa.RecordBatch]) -> Iterator:
+    """Each document's ids in a fixed width, and at last one row with only the task's ``counts`` of each id."""
+    counts, counts_type = np.zeros(n_ids, np.int64), pa.list_(pa.int64())
+    for rows in portions(batches, "text", _PORTION_BYTES):
+        words = encoder(rows["text"])
+        ids = Ragged.from_lengths(np.insert(words.values, words.offsets[1:], end_id), words.lengths + 1)
+        counts += np.bincount(ids.values, minlength=n_ids)
+        packed = Ragged(ids.values.astype(_id_type(n_ids)), ids.offsets).to_binary()
+        encoded = {"doc_id": rows["doc_id"], "n_tokens": ids.lengths, "token_ids": packed}
+        yield pa.record_batch({**encoded, "counts": pa.nulls(len(rows), counts_type)})
+    nothing = {"doc_id": pa.int64(), "n_tokens": pa.int64(), "token_ids": pa.binary()}
+    yield pa.record_batch({**{name: pa.nulls(1, kind) for name, kind in nothing.items()}, "counts": [counts]})
 
 
-def _count_ids(n_ids: int, id_type: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(n_ids, np.int64)
-    for blocks in portions(batches, "token_ids"):
-        counts += np.bincount(Ragged.from_binary(blocks["token_ids"], id_type).values, minlength=n_ids)
-    yield pa.record_batch({"id": np.flatnonzero(counts), "count": counts[counts > 0]})
+def _id_type(n_ids: int) -> str:
+    return "<u2" if n_ids <= 1 << 16 else "<u4"
 
 
-def _rank_ids(blocks: DataFrame, n_ids: int, id_type: str) -> np.ndarray:
+def _rank_ids(encoded: DataFrame) -> np.ndarray:
     """All ids from the most frequent down; of equals, the smaller first."""
-    partial_counts = blocks.select("token_ids").mapInArrow(partial(_count_ids, n_ids, id_type), "id long, count long")
-    counts = np.zeros(n_ids, np.int64)
-    for token_id, count in partial_counts.groupBy("id").sum("count").collect():
-        counts[token_id] = count
-    return np.argsort(-counts, kind="stable").astype("<u4")
+    counts = encoded.select(F.posexplode("counts").alias("id", "n")).groupBy("id").agg(F.sum("n").alias("n"))
+    return counts.toArrow().sort_by([("n", "descending"), ("id", "ascending")])["id"].to_numpy().astype("<u4")
 
 
-def _placed_in_stream(blocks: DataFrame) -> DataFrame:
-    """Turn ``start`` within a part into ``start`` within the stream. There is one total per task."""
-    totals = blocks.groupBy("part").agg(F.sum("n_tokens").alias("total"))
-    before = totals.select("part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("before"))
-    return blocks.join(F.broadcast(before), "part").withColumn("start", F.col("start") + F.col("before"))
+def _in_files(encoded: DataFrame, file_tokens: int) -> DataFrame:
+    """One sorted partition per file, whose ``file_start`` is the exact number of tokens below its splitter."""
+    rows, key = encoded.where("n_tokens IS NOT NULL").drop("counts"), F.coalesce("doc_id", F.lit(-(1 << 63)))
+    histogram = KeyHistogram(rows, key, F.col("n_tokens"))
+    n_files = max(math.ceil(histogram.total_bytes / file_tokens), shuffle_partitions(rows.sparkSession))
+    splitters = histogram.separating(histogram.splitters(histogram.equal_ranges(n_files, 0.1)))
+    rows = rows.withColumn("file", range_number(key, splitters)).repartitionById(len(splitters) + 1, "file")
+    starts = long_array([0, *(splitter.bytes_below for splitter in splitters)])
+    return rows.sortWithinPartitions("doc_id", "n_tokens", "token_ids").withColumn("file_start", starts[F.col("file")])
 
 
 def _locate(folder: str, name: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(f"{folder}/{name}", safe="/:@"))
 
 
-def _write_file(folder: str, rank_of_id: np.ndarray, id_type: str, batches: Iterator[pa.RecordBatch]) -> Iterator:
-    rows = (batch[row : row + 1] for batch in batches for row in range(len(batch)))
-    if (first := next(rows, None)) is None:
+def _write_file(folder: str, rank_of_id: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    blocks = portions(batches, "token_ids", _PORTION_BYTES)
+    if (first := next(blocks, None)) is None:
         return
-    name, index = f"{first['start'][0].as_py():016d}-{uuid.uuid4().hex}.tok", []
+    start, index = first["file_start"][0].as_py(), []
+    name = f"{start:016d}-{uuid.uuid4().hex}.tok"
     system, path = _locate(folder, name)
     with system.open_output_stream(path) as file:
-        for row in chain([first], rows):
-            doc_ids, token_ids = row["doc_ids"].flatten(), Ragged.from_binary(row["token_ids"], id_type).values
-            place = {"first_doc_id": doc_ids[:1], "file": [name], "offset": [file.tell()]}
-            index.append({"start": [row["start"][0].as_py()], "n_tokens": [len(token_ids)], **place})
-            lengths = row["lengths"].flatten().to_numpy()
-            block = Block(doc_ids.fill_null(0).to_numpy(), doc_ids.null_count, lengths, token_ids)
+        for rows in chain([first], blocks):
+            doc_ids, ids = rows["doc_id"], Ragged.from_binary(rows["token_ids"], _id_type(len(rank_of_id)))
+            place = {"first_doc_id": doc_ids.take([0]), "file": [name], "offset": [file.tell()]}
+            index.append({"start": [start], "n_tokens": [len(ids.values)], **place})
+            block = Block(doc_ids.fill_null(0).to_numpy(), doc_ids.null_count, ids.lengths, ids.values)
             file.write(pack_block(block, rank_of_id))
+            start += len(ids.values)
     yield from map(pa.record_batch, index)
 
 
 def write_token_files(
-    documents: DataFrame, target: str, tokenizer_file: str, end_id: int, task_bytes: int = TASK_TEXT_BYTES
+    documents: DataFrame, target: str, tokenizer_file: str, end_id: int, file_tokens: int = FILE_TOKENS
 ) -> None:
     """Encode every whole text, append ``end_id``, and store the ids by ascending ``doc_id`` in a new folder.
 
     ``target`` must be on a file system that both Spark and pyarrow reach. A null text is empty, so its
-    document is just ``end_id``. Null ids come first, equal ids go by their texts, and repeated rows are
-    all written. An empty table gives an empty index.
+    document is just ``end_id``. Null ids come first, of equal ids the shorter, and repeated rows are
+    all written. A file holds about ``file_tokens`` at most. An empty table gives an empty index.
     """
     spark = documents.sparkSession
     if end_id < 0:
@@ -163,17 +170,16 @@ def write_token_files(
     tokenizer.no_truncation()
     tokenizer.no_padding()
     n_ids = max(end_id, *tokenizer.get_vocab().values()) + 1
-    id_type = "<u2" if n_ids <= 1 << 16 else "<u4"
     with scratch_scope():
-        encode = partial(_encode_part, TextEncoder(tokenizer), end_id, id_type)
-        blocks = stage(_in_id_order(documents, task_bytes).mapInArrow(encode, _BLOCKS), "tokens", "zstd")
-        ranking = _rank_ids(blocks, n_ids, id_type)
+        encode = partial(_encode, TextEncoder(tokenizer), end_id, n_ids)
+        encoded = stage(_in_large_tasks(documents).mapInArrow(encode, _ENCODED), "tokens", "zstd")
+        ranking = _rank_ids(encoded)
         system, path = _locate(folder, "ranking.bin")
         system.create_dir(path.rpartition("/")[0])
         with system.open_output_stream(path) as file:
             file.write(ranking.tobytes())
-        write = partial(_write_file, folder, np.argsort(ranking).astype(np.uint32), id_type)
-        _placed_in_stream(blocks).mapInArrow(write, _INDEX).write.parquet(f"{folder}/index")
+        write = partial(_write_file, folder, np.argsort(ranking).astype(np.uint32))
+        _in_files(encoded, file_tokens).mapInArrow(write, _INDEX).write.parquet(f"{folder}/index")
 
 
 def _read_blocks(folder: str, packed: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -26,10 +26,10 @@ def tokenizer():
 
 
 def expected_stream(rows, tokenizer, end_id: int) -> list[tuple]:
-    rows = sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, row[1] or ""))
-    ids = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id] for _, text in rows]
-    starts = accumulate(map(len, ids), initial=0)
-    return [(row[0], start, len(own), own) for row, start, own in zip(rows, starts, ids)]
+    encoded = [(doc_id, [*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id]) for doc_id, text in rows]
+    encoded.sort(key=lambda row: (row[0] is not None, row[0] or 0, len(row[1])))
+    starts = accumulate((len(ids) for _, ids in encoded), initial=0)
+    return [(doc_id, start, len(ids), ids) for (doc_id, ids), start in zip(encoded, starts)]
 
 
 @given(st.lists(st.integers(0, 2**32 - 1) | st.sampled_from([255, 256, 65_535, 65_536, 2**24 - 1, 2**24])))
@@ -43,7 +43,7 @@ def test_control_and_data_bytes():
     assert (control.tolist(), data.tolist()) == ([0b11_10_01_00], [7, 2, 1, 5, 4, 3, 9, 8, 7, 6])
 
 
-FRAGMENTS = st.sampled_from([" ", "\n", "\x1c", "\xa0", "́", "̌", "'s", "J", "Σ", ".", ",", "<|endoftext|>"])
+FRAGMENTS = st.sampled_from([" ", "\n", "\x01", "\x1c", "\xa0", "́", "̌", "'s", "J", "Σ", ".", "<|endoftext|>"])
 
 
 @given(st.lists(st.lists(FRAGMENTS | st.text(max_size=4)).map("".join), min_size=1, max_size=4))
