@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from millrace.llm.columns import long_array
 from millrace.scratch import stage
 
+# A round cuts each open range into up to 2**6 cells, and into fewer where that would give over 2**19 in all.
 _PROBE_BITS = 6
+_ROUND_BITS = 19
 
 
 class Splitter(NamedTuple):
@@ -80,8 +82,8 @@ class KeyHistogram:
 
         open_bits, cell_bits = None, (self._greatest - self._least).bit_length()
         while cell_bits and (pending := unsettled()):
-            cell_bits = max(cell_bits - _PROBE_BITS, 0)
             lows, highs = (sorted(set(ends)) for ends in zip(*(brackets[target] for target in pending)))
+            cell_bits -= min(max(_ROUND_BITS - len(lows).bit_length(), 1), _PROBE_BITS, cell_bits)
             probes = sorted(self._probe(lows, open_bits, cell_bits) + highs)
             for target in pending:
                 above = bisect_right(probes, target.bytes_below, key=lambda probe: probe.bytes_below)
