@@ -1,4 +1,4 @@
-"""Session settings that a single step needs."""
+"""Session settings that some steps prefer. What the user has set always stands."""
 
 from __future__ import annotations
 
@@ -11,15 +11,21 @@ from pyspark.sql import SparkSession
 _changing = RLock()
 
 
+def set_defaults(spark: SparkSession, values: Mapping[str, str]) -> list[str]:
+    """Apply those of ``values`` that the user has not set, and return their keys."""
+    unset = [key for key in values if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, values[key])
+    return unset
+
+
 @contextmanager
 def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Until the block ends, apply those of ``values`` that the user has not set. Threads take turns."""
+    """``set_defaults`` until the block ends. Threads take turns."""
     with _changing:
-        unset = [key for key in values if spark.conf.get(key, None) is None]
+        applied = set_defaults(spark, values)
         try:
-            for key in unset:
-                spark.conf.set(key, values[key])
             yield
         finally:
-            for key in unset:
+            for key in applied:
                 spark.conf.unset(key)
