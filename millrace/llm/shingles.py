@@ -9,6 +9,7 @@ import hashlib
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ BUCKET_SHINGLES = 1 << 20
 _SUMMARY = "doc_id long, text_hash long, size long, fingerprint binary, common array<struct<shingle long, count long>>"
 _LEAST_COUNT_IN_PORTION = 3
 _LEAST_HOT_COUNT = 1_000
-_MOST_HOT_SHINGLES = 500_000
+_MOST_HOT_SHINGLES = 2_000_000
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Ragged:
@@ -76,10 +77,16 @@ def summarize(texts: DataFrame, width: int) -> DataFrame:
 
 
 def hot_shingles(summaries: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The shingles too frequent to be gathered in one place, sorted, and a lower bound of each one's count."""
+    """The shingles too frequent to be gathered in one place, sorted, and a lower bound of each one's count.
+
+    The list is bounded. It decides only where shingles are counted and how they are ordered, never a link.
+    """
     counts = summaries.select(F.inline("common")).groupBy("shingle").agg(F.sum("count").alias("count"))
-    hottest = counts.where(F.col("count") >= _LEAST_HOT_COUNT).orderBy(F.desc("count"), "shingle")
-    table = hottest.limit(_MOST_HOT_SHINGLES).toArrow().sort_by("shingle")
+    counts = counts.where(F.col("count") >= _LEAST_HOT_COUNT).withColumn("magnitude", F.floor(F.log2("count")))
+    hottest_first = sorted(counts.groupBy("magnitude").count().collect(), reverse=True)
+    totals = accumulate(n_shingles for _, n_shingles in hottest_first)
+    taken = [magnitude for (magnitude, _), total in zip(hottest_first, totals) if total <= _MOST_HOT_SHINGLES]
+    table = counts.where(F.col("magnitude").isin(taken)).toArrow().sort_by("shingle")
     return table["shingle"].to_numpy(), table["count"].to_numpy()
 
 
