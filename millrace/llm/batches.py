@@ -10,16 +10,27 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-PORTION_BYTES = 4 << 20
+from millrace.settings import set_defaults
+
+PORTION_BYTES = 2 << 20
 
 _ROW_BYTES = 16
 
 
+def request_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, have it send Python a little under four portions at a time.
+
+    By default a batch of texts has tens of megabytes, which the JVM and the worker both hold outside the
+    heap. The setting stays, since it is read only when a result is computed.
+    """
+    set_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(int(3.75 * PORTION_BYTES))})
+
+
 def spans_within(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cut rows into consecutive spans whose sizes add up to ``limit`` at most; a larger row is alone."""
     ends, start = np.cumsum(sizes, dtype=np.int64), 0
@@ -53,6 +64,7 @@ def text_function(
     ``work`` gets a portion of texts, with nulls as empty texts, and returns one array per field.
     Each task has its own copy of ``work``, which may therefore keep a cache.
     """
+    request_small_batches(SparkSession.active())
     return_type = DataType.fromDDL(fields)
     arrow_type = to_arrow_type(return_type)
 

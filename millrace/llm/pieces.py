@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from millrace.llm.batches import PORTION_BYTES, spans_within, text_function
+from millrace.llm.batches import spans_within, text_function
 from millrace.llm.piece_model import CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
 from millrace.llm.ragged import Ragged, RowCache
 from millrace.llm.viterbi import Segmenter
 
+_DECODED_AT_ONCE = 1 << 16
+
 
 class PieceCodec:
     """Encodes and decodes batches with the model in ``model_file``. It is built once and sent to the tasks."""
@@ -34,16 +36,20 @@ class PieceCodec:
 
     def encode(self, texts: Sequence[str]) -> Ragged:
         """The piece ids of each text. A word, with the spaces before it, is searched once however often it occurs."""
-        characters = Ragged.from_strings([self._normalizer.normalize(text) for text in texts])
-        is_space = characters.values == ord(SPACE_MARK)
+        normalized = (self._normalizer.normalize(text).replace(SPACE_MARK, " ") for text in texts)
+        content = Ragged.from_binary(pa.array(normalized, pa.large_string()))
+        is_space = content.values == ord(" ")
         begins_word = np.zeros(len(is_space) + 1, bool)
         begins_word[1:-1] = is_space[1:] & ~is_space[:-1]
-        begins_word[characters.offsets] = True
-        words = Ragged(characters.values, np.flatnonzero(begins_word))
-        return self._segment(words).joined(np.searchsorted(words.offsets, characters.offsets))
+        begins_word[content.offsets] = True
+        words = Ragged(content.values, np.flatnonzero(begins_word))
+        return self._segment(words).joined(np.searchsorted(words.offsets, content.offsets))
 
     def decode(self, ids: Ragged) -> list[str]:
         """The text of each row of ids. Control pieces vanish, and an id outside the model counts as unknown."""
+        return [text for span in spans_within(ids.lengths, _DECODED_AT_ONCE) for text in self._texts(ids.rows(*span))]
+
+    def _texts(self, ids: Ragged) -> list[str]:
         valid = np.where((ids.values >= 0) & (ids.values < len(self._surfaces)), ids.values, self._unknown).astype(int)
         ids = Ragged(valid, ids.offsets).keep(~self._is_control[valid])
         filled, added_spaces = ids.lengths > 0, np.zeros(len(ids), int)
@@ -76,8 +82,7 @@ def decode(piece_ids: Column | str, codec: PieceCodec) -> Column:
     """The text of an array of piece ids. A null or empty array gives an empty text; a null id is unknown."""
 
     def on_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for ids in map(Ragged.from_lists, batches):
-            for start, stop in spans_within(4 * ids.lengths + 1, PORTION_BYTES):
-                yield pa.array(codec.decode(ids.rows(start, stop)), pa.string())
+        for batch in batches:
+            yield pa.array(codec.decode(Ragged.from_lists(batch)), pa.string())
 
     return F.arrow_udf(on_ids, "string")(piece_ids)

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.batches import lists_of_structs, portions
+from millrace.llm.batches import lists_of_structs, portions, request_small_batches
 from millrace.llm.columns import shuffle_partitions
 from millrace.llm.ragged import Ragged, changes, find_sorted, mix, ranges
 
@@ -73,6 +73,7 @@ def summarize(texts: DataFrame, width: int) -> DataFrame:
 
     One row of each portion also lists, as ``common``, the shingles that several of the portion's sets hold.
     """
+    request_small_batches(texts.sparkSession)
     return texts.mapInArrow(partial(_summarize, width), _SUMMARY)
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from millrace.llm.batches import portions, spans_within, valid_text
+from millrace.llm.batches import portions, request_small_batches, spans_within, valid_text
 from millrace.llm.columns import long_array, shuffle_partitions
 from millrace.llm.ragged import Ragged, RowCache
 from millrace.llm.splitters import KeyHistogram, range_number
@@ -42,7 +42,6 @@ FILE_TOKENS = 1 << 27
 _ENCODED = "doc_id bigint, n_tokens bigint, token_ids binary, counts array<bigint>"
 _INDEX = "start bigint, n_tokens bigint, first_doc_id bigint, file string, offset bigint"
 _TASK_TEXT_BYTES = 256 << 20
-_PORTION_BYTES = 2 << 20
 _CACHED_WORD_BYTES = 10 << 20
 _BYTES_PER_CALL = 2 << 10
 _DIVIDER = "\x01"
@@ -99,7 +98,7 @@ def _in_large_tasks(documents: DataFrame) -> DataFrame:
 def _encode(encoder: TextEncoder, end_id: int, n_ids: int, batches: Iterator[pa.RecordBatch]) -> Iterator:
     """Each document's ids in a fixed width, and at last one row with only the task's ``counts`` of each id."""
     counts, counts_type = np.zeros(n_ids, np.int64), pa.list_(pa.int64())
-    for rows in portions(batches, "text", _PORTION_BYTES):
+    for rows in portions(batches, "text"):
         words = encoder(rows["text"])
         ids = Ragged.from_lengths(np.insert(words.values, words.offsets[1:], end_id), words.lengths + 1)
         counts += np.bincount(ids.values, minlength=n_ids)
@@ -136,7 +135,7 @@ def _locate(folder: str, name: str) -> tuple[FileSystem, str]:
 
 
 def _write_file(folder: str, rank_of_id: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    blocks = portions(batches, "token_ids", _PORTION_BYTES)
+    blocks = portions(batches, "token_ids")
     if (first := next(blocks, None)) is None:
         return
     start, index = first["file_start"][0].as_py(), []
@@ -170,6 +169,7 @@ def write_token_files(
     tokenizer.no_truncation()
     tokenizer.no_padding()
     n_ids = max(end_id, *tokenizer.get_vocab().values()) + 1
+    request_small_batches(spark)
     with scratch_scope():
         encode = partial(_encode, TextEncoder(tokenizer), end_id, n_ids)
         encoded = stage(_in_large_tasks(documents).mapInArrow(encode, _ENCODED), "tokens", "zstd")

@@ -14,7 +14,7 @@ from itertools import pairwise
 
 import numpy as np
 
-from millrace.llm.piece_model import BYTE, NORMAL, UNKNOWN, PieceModel
+from millrace.llm.piece_model import BYTE, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
 from millrace.llm.ragged import Ragged, find_sorted, ranges
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -105,7 +105,7 @@ class MergeRules:
 
 
 class Segmenter:
-    """Turns normalized words, as rows of code points, into rows of piece ids."""
+    """Turns normalized words, as rows of UTF-8 bytes with plain spaces, into rows of piece ids."""
 
     def __init__(self, model: PieceModel):
         self._keys = PieceKeys(model)
@@ -163,7 +163,9 @@ class Segmenter:
         spelled[spelled == self._unknown] = self._byte_ids[utf8]
         return Ragged.from_lengths(spelled, counts).joined(ids.offsets)
 
-    def __call__(self, words: Ragged) -> Ragged:
+    def __call__(self, encoded: Ragged) -> Ragged:
+        characters = Ragged.from_strings([encoded.values.tobytes().decode().replace(" ", SPACE_MARK)]).values
+        words = Ragged(characters, encoded.keep(encoded.values & 0xC0 != 0x80).offsets)
         parts, endings = self._cut_long_words(words), np.empty(len(words.values), np.int32)
         lengths = parts.lengths
         for length in np.unique(lengths[lengths > 0]):
