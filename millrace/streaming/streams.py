@@ -27,12 +27,12 @@ log = logging.getLogger(__name__)
 # Left to itself, Spark ignores a file that was last modified a week before the newest that it has seen.
 _FILES_OF_ANY_AGE = {"maxFileAge": "100000d"}
 
-# State that no watermark bounds belongs on disk, and only its changes are uploaded after a micro-batch.
+# State that no watermark bounds belongs on disk. Counting its rows would cost a second lookup for each.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
