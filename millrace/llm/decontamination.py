@@ -8,6 +8,7 @@ is larger than ``broadcast_limit`` bytes.
 
 from __future__ import annotations
 
+import re
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -26,8 +27,19 @@ _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 
 
 def _words(text: str) -> Column:
-    lowered = F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(f"[^{_SEPARATORS}]+"), 0)
+    """The lower-cased words. Turning all separators into blanks is much faster than matching a pattern."""
+    separators = "".join(re.findall(f"[{_SEPARATORS}]", bytes(range(128)).decode()))
+    normalized = F.translate(text, ascii_uppercase + separators, ascii_lowercase + " " * len(separators))
+    return F.array_remove(F.split(F.coalesce(normalized, F.lit("")), " "), "")
+
+
+def _word_hashes(words: str) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(word)).alias("word_hashes")
+
+
+def _window_hash(start: Column, width: Column, widest: int) -> Column:
+    """The hash of ``width`` of the ``word_hashes``, so that no word is hashed once for each of its windows."""
+    return F.xxhash64(*(F.when(width > i, F.get("word_hashes", start + (i - 1))) for i in range(widest)))
 
 
 def _with_windows(rows: DataFrame, width: Column) -> DataFrame:
@@ -46,10 +58,12 @@ def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) ->
 def _probable_hits(documents: DataFrame, windows: DataFrame, broadcast_limit: int) -> DataFrame:
     """The documents' windows whose hashes are listed, and a row without a window so that no document is lost."""
     widths = sorted(width for (width,) in windows.select(F.size("window")).distinct().collect()) or [1]
-    hashes = windows.select(F.xxhash64("window").alias("hash"), F.lit(True).alias("listed"))
+    listed_hash = _window_hash(F.lit(1), F.size("word_hashes"), widths[-1]).alias("hash")
+    hashes = windows.select(_word_hashes("window")).select(listed_hash, F.lit(True).alias("listed"))
     texts = documents.select("doc_id", document_key().alias("key"), _words("text").alias("words"))
-    texts = texts.withColumn("n_words", F.size("words").cast("bigint")).withColumn("width", F.explode(F.lit(widths)))
-    scanned = _with_windows(texts, F.col("width")).withColumn("hash", F.xxhash64("window")).drop("words", "width")
+    texts = texts.select("*", _word_hashes("words"), F.size("words").cast("bigint").alias("n_words"))
+    scanned = _with_windows(texts.withColumn("width", F.explode(F.lit(widths))), F.col("width"))
+    scanned = scanned.withColumn("hash", _window_hash(F.col("start"), F.col("width"), widths[-1]))
     found = join_on(scanned, hashes, ["hash"], "left", "small", broadcast_limit).where("listed OR start = 1")
     return found.select("doc_id", "key", "n_words", "start", F.when(F.col("listed"), F.col("window")).alias("window"))
 

@@ -37,12 +37,18 @@ def test_hits_with_and_without_broadcasts(spark, items, broadcast_limit):
 
 
 def test_colliding_hashes_are_not_hits(spark, items, monkeypatch):
-    real_hash = F.xxhash64
-    monkeypatch.setattr(F, "xxhash64", lambda name: F.pmod(real_hash(name), 2) if name == "window" else real_hash(name))
+    real_hash = decontamination._window_hash
+    monkeypatch.setattr(decontamination, "_window_hash", lambda *window: F.pmod(real_hash(*window), 2))
     found = decontamination.find_overlaps(corpus(spark, DOCUMENTS), items, 3)
     assert dict(found.select("doc_id", "n_hit").collect()) == {1: 8, 2: 0, 3: 1, 4: 2}
 
 
+def test_exactly_the_ascii_signs_part_words(spark, items):
+    rows = [(code, f"a{chr(code)}b") for code in [*range(170), 0x2003, 0x1F600]]
+    found = decontamination.find_overlaps(corpus(spark, rows), items).select("doc_id", "n_words")
+    assert bag(found) == bag((code, 1 if code > 127 or text.isalnum() else 2) for code, text in rows)
+
+
 def test_cutting_leaves_the_rest_untouched(spark, items):
     cut = decontamination.cut_contaminated(corpus(spark, DOCUMENTS), items, 3)
     assert dict(cut.collect()) == {1: "- Zero six. ", 2: "one two four three", 3: "été summer", 4: "with "}
