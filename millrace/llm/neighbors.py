@@ -145,8 +145,13 @@ class _Search:
         search = partial(_search_tile, self.k, self.other_ids_only)
         answers = cogroup_in_tiles(members, visitors, "cell", 2 * cell_rows)
         answers = answers.applyInArrow(lambda left, right: search(left, right), f"{_FOUND}, lane long")
-        best = F.slice(F.array_distinct(F.sort_array(F.flatten(F.collect_list("found")))), 1, self.k).alias("found")
-        return stage(answers.groupBy("query_id", "lane").agg(best).groupBy("query_id").agg(best), "found")
+        return stage(self.merge(self.merge(answers, "query_id", "lane"), "query_id"), "found")
+
+    def merge(self, answers: DataFrame, *keys: str) -> DataFrame:
+        """The ``k`` best of all lists per key. Sorting puts what several tables found side by side."""
+        merged = answers.groupBy(*keys).agg(F.sort_array(F.flatten(F.collect_list("found"))).alias("found"))
+        once = F.filter("found", lambda entry, i: ~F.get("found", i - 1)["vec_id"].eqNullSafe(entry["vec_id"]))
+        return merged.withColumn("found", F.slice(once, 1, self.k))
 
     def true_neighbors(self, sample: pa.Table) -> pa.Table:
         """The ``k`` best vectors of a few queries, each with its ``query_id``, from a scan of all vectors."""
