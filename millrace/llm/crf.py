@@ -12,11 +12,13 @@ from itertools import chain
 
 import numpy as np
 
+from millrace.llm.batches import spans_within
 from millrace.llm.ragged import Ragged
 from millrace.llm.words import Feature, Words, character_ngrams, lexicon_entries, whole_word_and_affixes
 
 FEATURE_BITS = 18
 
+_CHARACTERS_AT_ONCE = 1 << 17
 _STEP_TOKENS = 4096
 _FEWEST_STEPS = 100
 _LEARNING_RATE = 0.2
@@ -79,6 +81,15 @@ def _features(spellings: Ragged, lexicons: Sequence[np.ndarray]) -> Iterator[Fea
         yield words, (hashes >> np.uint64(64 - FEATURE_BITS)).view(np.int64)
 
 
+def _features_by_spelling(spellings: Ragged, lexicons: Sequence[np.ndarray]) -> Ragged:
+    table = Ragged.from_lengths(np.empty(0, np.int32), [])
+    for span in spans_within(spellings.lengths, _CHARACTERS_AT_ONCE):
+        owners, features = map(np.concatenate, zip(*_features(spellings.rows(*span), lexicons)))
+        in_order = features[np.argsort(owners, kind="stable")].astype(np.int32)
+        table = table.followed_by(Ragged.from_lengths(in_order, np.bincount(owners)))
+    return table
+
+
 def _sums_by(keys: np.ndarray, terms: np.ndarray, n_keys: int) -> np.ndarray:
     return np.stack([np.bincount(keys, row, n_keys) for row in terms])
 
@@ -111,8 +122,7 @@ def fit_tagger(
 
     ``sequences`` holds numbers of ``spellings``. Without any token, all weights stay zero.
     """
-    owners, features = map(np.concatenate, zip(*_features(spellings, lexicons)))
-    by_spelling = Ragged.from_lengths(features[np.argsort(owners, kind="stable")], np.bincount(owners))
+    by_spelling = _features_by_spelling(spellings, lexicons)
     weights, transitions = np.zeros((n_labels, 1 << FEATURE_BITS), np.float32), np.zeros((n_labels, n_labels))
     weight_squares, transition_squares = np.ones_like(weights), np.ones_like(transitions)
     opening = sequences.positions() == 0

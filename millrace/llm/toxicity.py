@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.batches import PORTION_BYTES, lists_of_structs, text_function
+from millrace.llm.batches import PORTION_BYTES, lists_of_structs, spans_within, text_function
 from millrace.llm.crf import Tagger, fit_tagger
 from millrace.llm.ragged import mix
 from millrace.llm.sampling import SampleBounds, labeled_sample
@@ -25,6 +25,7 @@ SAMPLE = SampleBounds(documents=3_000, text_bytes=6 << 20)
 Spans = Sequence[tuple[int, int]]
 
 _FIELDS = "score double, spans array<struct<start: int, end: int, probability: double>>"
+_PORTION_BYTES = PORTION_BYTES // 2
 # A word or an affix marks toxic words only if toxic texts use it this many times as often as clean ones.
 _LEAST_LIFT = 10
 _SMOOTHING_WORDS = 50
@@ -138,7 +139,9 @@ def fit_model(
     drawn_rate = is_toxic.mean()
     rate = drawn_rate if toxic_rate is None else toxic_rate
     importance = np.where(is_toxic, rate, 1 - rate) / np.where(is_toxic, drawn_rate, 1 - drawn_rate)
-    return ToxicityModel(tagger, _fit_logistic(_evidence(words, tagger.marginals(words)[1]), is_toxic, importance))
+    parts = (find_words(texts[a:b]) for a, b in spans_within(np.array([*map(len, texts)]), _PORTION_BYTES))
+    evidence = np.concatenate([_evidence(part, tagger.marginals(part)[1]) for part in parts])
+    return ToxicityModel(tagger, _fit_logistic(evidence, is_toxic, importance))
 
 
 def train(
@@ -175,7 +178,7 @@ def toxicity_of(text: Column | str, model: ToxicityModel) -> Column:
 
     A text that is null or has no letter gives 0 and no spans.
     """
-    return text_function(model.describe, _FIELDS, PORTION_BYTES // 2)(text)
+    return text_function(model.describe, _FIELDS, _PORTION_BYTES)(text)
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:

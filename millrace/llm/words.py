@@ -45,7 +45,7 @@ class Words:
 def find_words(texts: Sequence[str]) -> Words:
     """Cut texts into runs of Unicode letters. A combining mark belongs to the letter before it."""
     characters = Ragged.from_strings([f"{text} " for text in texts])
-    codes = characters.values.astype(np.intp)
+    codes = characters.values
     counts = np.bincount(codes)
     is_letter, is_mark = np.zeros((2, len(counts)), bool)
     lowered = np.zeros(len(counts), np.uint32)
@@ -56,7 +56,7 @@ def find_words(texts: Sequence[str]) -> Words:
     if is_mark.any():
         inside = inside[np.maximum.accumulate(np.where(is_mark[codes], 0, np.arange(len(codes))))]
     starts, ends = np.flatnonzero(np.diff(inside, prepend=False)).reshape(-1, 2).T
-    spellings, numbers = Ragged.from_lengths(lowered[codes][inside], ends - starts).distinct()
+    spellings, numbers = Ragged.from_lengths(lowered[codes[inside]], ends - starts).distinct()
     tokens = Ragged(numbers, np.searchsorted(starts, characters.offsets))
     text_starts = np.repeat(characters.offsets[:-1], tokens.lengths)
     return Words(spellings, tokens, starts - text_starts, ends - text_starts)
