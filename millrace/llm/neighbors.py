@@ -2,7 +2,7 @@
 
 Every vector lies in one bucket of each table, and buckets are dealt into cells of bounded size. A query
 travels only to the cells whose buckets it probes. Each cell scores its candidates exactly and returns the
-best; the tables' answers are then merged. How many buckets to probe is not guessed: it is set from the
+best; the tables' answers are then merged. How fine the buckets are and how many to probe is set from the
 exact neighbors of a bounded sample of the queries, found among all vectors.
 """
 
@@ -16,11 +16,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.batches import lists_of_structs
-from millrace.llm.pstable import HashTables, probing_order
+from millrace.llm.pstable import BITS_PER_PROJECTION, HashTables, probing_order, probing_yield
 from millrace.llm.ragged import Ragged, changes, mix, ranges
 from millrace.llm.tiles import cogroup_in_tiles
 from millrace.scratch import stage, stage_result
@@ -30,6 +31,8 @@ log = logging.getLogger(__name__)
 _FOUND = "query_id long, found array<struct<loss: double, vec_id: long>>"
 _PORTION_KEYS = 1 << 20
 _SLICES_PER_LANE = 256
+# Sending a probe to its cell costs about as much as scoring this many candidates.
+_PROBE_COST = 10
 
 
 @dataclass(frozen=True)
@@ -161,25 +164,22 @@ class _Search:
         return self.vectors.join(F.broadcast(ranked.where(F.col("rank") <= self.k)), "id").toArrow()
 
     def tune(self, queries: DataFrame) -> tuple[int, int]:
-        """The most projections, and then the fewest probes, with which the sampled queries reach the recall."""
-        n_projections = int(math.log2(max(self.n_rows / self.settings.bucket_rows, 1)))
-        if not n_projections:
-            return 0, 1
+        """The numbers of projections and probes with which the sampled queries reach the recall most cheaply."""
+        most = int(math.log2(max(self.n_rows / self.settings.bucket_rows, 1)) / BITS_PER_PROJECTION)
         sample = queries.orderBy(F.xxhash64("id")).limit(self.settings.tuning_queries).toArrow()
-        truth = self.true_neighbors(sample)
-        owners = truth["query_id"].to_numpy()
-        for n_projections in range(n_projections if len(truth) else 0, 0, -1):
+        if not most or not len(truth := self.true_neighbors(sample)):
+            return 0, 1
+        asked, neighbors = _matrix(sample["vector"]), _matrix(truth["vector"])
+        owners, options = pc.index_in(truth["query_id"], sample["id"]).to_numpy(), []
+        for n_projections in range(most, 0, -2):
             tables, order = self.tables(n_projections), probing_order(n_projections, self.settings.most_probes)
-            wanted, reached = tables.buckets(_matrix(truth["vector"])), np.zeros(len(order))
-            for query_id, probes in zip(sample["id"].to_numpy(), tables.probes(_matrix(sample["vector"]), order)):
-                hits = (wanted[owners == query_id][:, :, None] == probes).any(axis=1)
-                reached += np.logical_or.accumulate(hits, axis=1).sum(axis=0)
-            n_probes = int(np.searchsorted(reached, self.settings.recall * len(truth))) + 1
-            if n_probes <= len(order):
-                recall = reached[n_probes - 1] / len(truth)
-                log.info("%d projections and %d probes a table have recall %.3f", n_projections, n_probes, recall)
-                return n_projections, n_probes
-        return 0, 1
+            recalls, shares = probing_yield(tables.probes(asked, order), tables.buckets(neighbors), owners)
+            for last in np.flatnonzero(recalls >= self.settings.recall)[:1].tolist():
+                cost = shares[last] * self.n_rows + _PROBE_COST * (last + 1) * self.settings.n_tables
+                options.append((cost, n_projections, last + 1, recalls[last], shares[last]))
+        _, *best = min(options, default=(self.n_rows, 0, 1, 1.0, 1.0))
+        log.info("%d projections and %d probes a table have recall %.3f and score %.3f of the vectors", *best)
+        return best[0], best[1]
 
 
 def _usable(rows: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 import numpy as np
 
 SLOT_WIDTH = 3.0
+# At that width, two orthogonal unit vectors share a slot with a probability of 0.63.
+BITS_PER_PROJECTION = 0.67
 
 
 def probing_order(n_projections: int, n_probes: int) -> np.ndarray:
@@ -39,6 +41,22 @@ def probing_order(n_projections: int, n_probes: int) -> np.ndarray:
     return order
 
 
+def probing_yield(probes: np.ndarray, buckets: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """After each number of probes: the share of the true neighbors found, and the share of all vectors scored.
+
+    ``buckets`` are those of the true neighbors, and ``owners`` the numbers of their queries in ``probes``.
+    The neighbors of the other queries stand in for all vectors.
+    """
+    found, own_hits, all_hits = np.zeros((3, probes.shape[2]))
+    for query, visited in enumerate(probes):
+        hits = (buckets[owners == query][:, :, None] == visited).sum(axis=1)
+        found += (hits.cumsum(axis=1) > 0).sum(axis=0)
+        own_hits += hits.sum(axis=0)
+    for keys, visited in zip(np.sort(buckets.T), probes.swapaxes(0, 1)):
+        all_hits += (np.searchsorted(keys, visited, "right") - np.searchsorted(keys, visited)).sum(axis=0)
+    return found / len(buckets), np.cumsum(all_hits - own_hits) / (len(buckets) * max(len(probes) - 1, 1))
+
+
 @dataclass(frozen=True)
 class HashTables:
     """Random projections by table. A bucket's key is a random linear combination of its slot numbers.

@@ -49,6 +49,17 @@ def test_recall_beyond_the_tuning_sample_with_uneven_norms_and_hot_buckets(spark
     assert recall(result, vectors, range(0, 3_000, 2), 5) >= 0.9
 
 
+def test_clustered_vectors_are_searched_without_scoring_most(spark, caplog):
+    random = np.random.default_rng(2)
+    vectors = np.tile(random.normal(size=(301, 32)), (20, 1)) + random.normal(0, 0.2, (6_020, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = table(spark, enumerate(vectors.tolist()))
+    with caplog.at_level("INFO", "millrace.llm.neighbors"):
+        result = nearest_neighbors(rows, rows.where("vec_id % 10 = 0"), 10)
+    assert recall(result, vectors, range(0, 6_020, 10), 10) >= 0.93
+    assert caplog.records[-1].args[-1] < 0.1
+
+
 def test_a_query_with_empty_buckets_still_gets_all_its_neighbors(spark):
     vectors = np.random.default_rng(1).normal(size=(400, 16))
     rows, settings = table(spark, enumerate(vectors.tolist())), SearchSettings(recall=0, n_tables=1, bucket_rows=1)
