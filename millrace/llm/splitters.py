@@ -1,7 +1,7 @@
 """Histogram sort: finding the keys at which rows divide into ranges of chosen sizes, before any row moves.
 
 Each round counts the exact bytes between candidate keys on all partitions, and the next round probes
-more finely wherever a wanted size has not been met. Only those counts reach the Spark driver.
+more finely wherever a wanted size has not been met. Only those counts are collected.
 """
 
 from __future__ import annotations

@@ -2,7 +2,7 @@
 
 The field learns from labeled tokens. Those come from annotated spans where there are any, and are
 otherwise inferred from document labels. Its marginals locate the offending words, and a logistic
-curve turns their sum into a document's score. Scoring is one pass over whole texts without a shuffle.
+curve turns their number and share into a document's score. Scoring is one pass over whole texts without a shuffle.
 """
 
 from __future__ import annotations

@@ -74,7 +74,7 @@ class MergeRules:
                 symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
             self.reachable[piece_id] = len(symbols) == 1
         self._keys, self._scores = keys, np.array([*model.scores, -np.inf], np.float32)
-        self._verdicts: np.ndarray | None = None
+        self._decided: np.ndarray | None = None
 
     def _replay(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Interleave the merges of both pieces, and see whether a merge across their border ever comes first."""
@@ -93,15 +93,15 @@ class MergeRules:
 
     def stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether BPE encodes the text of each pair of pieces as that pair. A table of fixed size remembers."""
-        if self._verdicts is None:
-            self._verdicts = np.full(1 << _TABLE_BITS, -1)
+        if self._decided is None:
+            self._decided = np.full(1 << _TABLE_BITS, -1)
         pairs = left << 31 | right
         slots = _slots(pairs.view(np.uint64) * _MULTIPLIER)
-        verdicts = self._verdicts[slots]
-        new = np.flatnonzero(verdicts >> 1 != pairs)
+        decided = self._decided[slots]
+        new = np.flatnonzero(decided >> 1 != pairs)
         if len(new):
-            self._verdicts[slots[new]] = verdicts[new] = pairs[new] << 1 | self._replay(left[new], right[new])
-        return verdicts & 1 == 1
+            self._decided[slots[new]] = decided[new] = pairs[new] << 1 | self._replay(left[new], right[new])
+        return decided & 1 == 1
 
 
 class Segmenter:
