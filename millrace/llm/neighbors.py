@@ -37,7 +37,12 @@ _PROBE_COST = 10
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """What a search should achieve, and the sizes that it works with."""
+    """What a search should achieve, and the sizes that it works with.
+
+    ``recall`` is the mean over at most ``tuning_queries`` sampled queries. Tuning tries no buckets smaller than
+    about ``bucket_rows``, and no more than ``most_probes`` a table. More tables mean fewer candidates but a
+    larger shuffle.
+    """
 
     recall: float = 0.96
     tuning_queries: int = 256
