@@ -1,16 +1,17 @@
 """Turning mail or forum threads into chats by their quotations, with built-in functions only.
 
 Lines that start with ``>`` quote earlier messages, one level deeper for each mark. Quoted passages are
-normalized, hashed and joined to the messages that first wrote them, which tells what each message answers.
+normalized, hashed and joined to the earlier messages that wrote them, which tells what each message answers.
 Following those links gives conversations in which every turn answers the one before it.
 
 No step gathers a thread, a passage or a conversation in one task: originals and votes are pre-aggregated,
-turns are numbered by pointer jumping, and a long conversation is returned in parts.
+the writers of a repeated passage are looked up in ranges, turns are numbered by pointer jumping, and a long
+conversation is returned in parts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import join_summary
@@ -23,6 +24,8 @@ _QUOTE_MARKS = r"^[ \t]*>[> \t]*"
 _ATTRIBUTION = r"(?i)\b(wrote|writes|said):\s*$"
 _PASSAGE_END = r"[.!?]\s|\n\s*\n"
 _MESSAGE = ["thread", "message"]
+_PASSAGE = ["thread", "level", "passage"]
+_WHOLE_VOTE = 10**7
 
 
 def _lines(text: Column) -> Column:
@@ -73,28 +76,113 @@ def _parse(messages: DataFrame) -> DataFrame:
     return rows.select(*_MESSAGE, "thread_id", "position", "role", content, levels.alias("levels")).distinct()
 
 
+def _as_original() -> Column:
+    return F.struct("position", "message").alias("original")
+
+
+def _weight() -> Column:
+    """One vote shared among a passage's ``writers``: a whole number, so that sums are exact, and never zero."""
+    return F.greatest(F.round(_WHOLE_VOTE / F.col("writers")).cast("bigint"), F.lit(1))
+
+
+def _tallies() -> tuple[Column, Column]:
+    """The votes for an original's own text, and those for what it quotes itself."""
+    own = F.when(F.col("level") == 0, _weight()).otherwise(0)
+    return F.sum(own), F.sum(_weight() - own)
+
+
+def _ballot(votes: Column, deeper_votes: Column, original: Column) -> Column:
+    return F.struct(votes.alias("votes"), deeper_votes.alias("deeper_votes"), original.alias("original"))
+
+
+def _replies(passages: DataFrame) -> DataFrame:
+    """Each message that quotes an earlier one, with the shallowest such ``quote_level``.
+
+    ``original`` is set where one message has most of the votes from passages that no other wrote.
+    """
+    originals = passages.where("level = 0").groupBy("thread", "passage")
+    originals = originals.agg(F.min(_as_original()).alias("earliest"), F.count("*").alias("writers"))
+    matches = join_summary(passages.where("level > 0"), originals, ["thread", "passage"])
+    matches = matches.where("earliest.position < position")
+    sole_writer = F.when(F.col("writers") == 1, F.col("earliest")).alias("original")
+    votes = matches.groupBy(*_MESSAGE, "position", "level", sole_writer).agg(F.sum(_weight()).alias("votes"))
+    majority = F.when(2 * F.max("votes") > F.sum("votes"), F.max_by("original", "votes"))
+    levels = votes.groupBy(*_MESSAGE, "position", "level").agg(majority.alias("original"))
+    replies = levels.groupBy(*_MESSAGE, "position")
+    return replies.agg(F.min("level").alias("quote_level"), F.min_by("original", "level").alias("original"))
+
+
+def _latest_earlier(asked: DataFrame, written: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of ``asked`` whose ``keys`` an earlier message has in ``written``, with the latest as ``original``.
+
+    The rows are cut into even ranges, which may divide a key, and each range is lent the last writer before it.
+    """
+    rows = asked.unionByName(written.select(*keys, "position", _as_original()), allowMissingColumns=True)
+    # Nulls sort first, so a lent row opens its range and an asking row precedes the writers at its own position.
+    order = ["position", "original"]
+    ranged = rows.repartitionByRange(*keys, *order, "message").withColumn("range", F.spark_partition_id())
+    # The bounds come from a sample, so the rows are stored for both of their uses to see the same ranges.
+    ranged = stage(ranged, "ranges")
+    latest = F.max("original")
+    ranges_before = Window.partitionBy(*keys).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    rows_before = Window.partitionBy(*keys, "range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    lent = ranged.groupBy(*keys, "range").agg(latest.alias("original"))
+    lent = lent.withColumn("original", latest.over(ranges_before)).where("original IS NOT NULL")
+    rows = ranged.unionByName(lent, allowMissingColumns=True).withColumn("original", latest.over(rows_before))
+    return rows.where("message IS NOT NULL AND original IS NOT NULL")
+
+
+def _best_ballots(candidates: DataFrame, asked: DataFrame, written: DataFrame) -> DataFrame:
+    """For each message, the ``best`` ballot among its candidate originals, each scored on all that it asks for."""
+    pairs = candidates.select(*_MESSAGE, "original").distinct().join(asked.drop("original"), _MESSAGE)
+    matches = pairs.join(written.select(*_PASSAGE, _as_original()), [*_PASSAGE, "original"])
+    ballots = matches.groupBy(*_MESSAGE, "original").agg(_ballot(*_tallies(), F.col("original")).alias("ballot"))
+    return ballots.groupBy(*_MESSAGE).agg(F.max("ballot").alias("best"))
+
+
+def _rivals(leaders: DataFrame, asked: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The originals that could still beat a message's leader, the best among the latest writers of its passages.
+
+    A rival has at most the votes of its rarest passage and of all commoner ones, and if it has them all, it is
+    no later than the latest writer of any. Only passages whose ceiling is above the leader need a search.
+    Messages with the same ``repeated`` passages are of one kind and score alike, so the latest stands for all.
+    """
+    commoner = Window.partitionBy(*_MESSAGE).orderBy(F.desc("writers"), "level", "passage")
+    commoner = commoner.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ceiling = _ballot(*(total.over(commoner) for total in (*_tallies(), F.min("original"))))
+    searched = asked.where("writers > 1").withColumn("ceiling", ceiling).join(leaders, _MESSAGE).where("ceiling > best")
+    passages = F.sort_array(F.collect_list(F.struct("level", "passage"))).alias("passages")
+    members = repeated.groupBy(*_MESSAGE, "position").agg(passages).withColumn("kind", F.xxhash64("passages"))
+    kinds = members.select("thread", "kind", F.inline("passages")).distinct()
+    found = join_summary(searched, kinds, _PASSAGE).select(*_MESSAGE, "position", "kind").distinct()
+    return _latest_earlier(found, members, ["thread", "kind"])
+
+
+def _search_originals(replies: DataFrame, passages: DataFrame) -> DataFrame:
+    """Add to ``replies`` the best ``original`` among all earlier messages."""
+    asked = passages.join(replies.drop("position"), _MESSAGE)
+    # From here on, a passage's level is the one at which it stands in the original.
+    asked = asked.withColumn("level", F.col("level") - F.col("quote_level")).where("level >= 0")
+    asked = stage(asked.drop("quote_level"), "asked")
+    written = stage(join_summary(passages, asked.select(*_PASSAGE).distinct(), _PASSAGE, "left_semi"), "written")
+    writers = written.groupBy(*_PASSAGE).agg(F.count("*").alias("writers"))
+    asked = stage(join_summary(_latest_earlier(asked, written, _PASSAGE), writers, _PASSAGE), "latest")
+    leaders = stage(_best_ballots(asked, asked, written), "leaders")
+    rivals = _rivals(leaders, asked, join_summary(written, writers.where("writers > 1"), _PASSAGE))
+    ballots = leaders.unionByName(_best_ballots(rivals, asked, written))
+    return replies.join(ballots.groupBy(*_MESSAGE).agg(F.max("best")["original"].alias("original")), _MESSAGE)
+
+
 def _parents(parsed: DataFrame) -> DataFrame:
     """For each message that quotes an earlier one: that ``parent``, its position ``reply_to``, and the level."""
     passages = parsed.where(F.col("position").isNotNull()).select(*_MESSAGE, "position", F.inline("levels"))
     passages = passages.select(*_MESSAGE, "position", "level", F.explode("passages").alias("passage"))
-    originals = passages.where("level = 0").groupBy("thread", "passage")
-    originals = originals.agg(F.min(F.struct("position", "message")).alias("original"), F.count("*").alias("writers"))
-    matches = join_summary(passages.where("level > 0"), originals, ["thread", "passage"])
-    matches = matches.where("original.position < position")
-    weight = (1 / F.col("writers")).cast("decimal(8, 7)")
-    votes = matches.groupBy(*_MESSAGE, "position", "level", "original").agg(F.sum(weight).alias("votes"))
-    ballot = F.struct((-F.col("level")).alias("shallowness"), "votes", "original")
-    return (
-        votes.groupBy(*_MESSAGE, "position")
-        .agg(F.max(ballot).alias("best"))
-        .select(
-            *_MESSAGE,
-            "position",
-            F.col("best.original.message").alias("parent"),
-            F.col("best.original.position").alias("reply_to"),
-            (-F.col("best.shallowness")).alias("quote_level"),
-        )
-    )
+    replies = stage(_replies(passages), "quoting")
+    undecided = replies.where("original IS NULL").drop("original")
+    if not undecided.isEmpty():
+        replies = replies.where("original IS NOT NULL").unionByName(_search_originals(undecided, passages))
+    parent, reply_to = F.col("original.message").alias("parent"), F.col("original.position").alias("reply_to")
+    return replies.select(*_MESSAGE, "position", parent, reply_to, "quote_level")
 
 
 def _number_turns(parents: DataFrame) -> DataFrame:
@@ -127,8 +215,9 @@ def link_replies(messages: DataFrame) -> DataFrame:
 
     ``position`` orders a thread: a number or a time. A message answers the earlier one of its thread that it
     quotes at the shallowest level; among several, the one with the most passages, where a passage counts the
-    less the more messages wrote it; among equals, the latest. The first answer to a message continues its
-    conversation. Any other answer, and any message that answers none, opens a new one.
+    less the more messages wrote it; then the one whose own quotations best match the deeper levels, counted
+    likewise; among equals, the latest. The first answer to a message continues its conversation. Any other
+    answer, and any message that answers none, opens a new one.
 
     The result has ``thread_id``, ``conversation`` (a key within the thread), ``opened_at`` (the position of its
     first message), ``turn`` from 0, ``position``, ``role``, ``content``, ``reply_to`` and ``quote_level``.

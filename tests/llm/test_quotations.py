@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+
 from millrace.llm import quotations
 from millrace.sources.inline import inline_rows
 from tests.llm.support import LONG_TEXT, with_clashing_columns
-from tests.support import bag
+from tests.support import bag, settings
 
 THREAD = [
     (1, 10, "user", "Which tent should I take? The trip is in May.\nThanks."),
@@ -47,6 +50,63 @@ def test_a_long_conversation_is_numbered_and_returned_in_parts(spark):
     assert found == [[(i, i) for i in range(start, min(start + 32, 70))] for start in (0, 32, 64)]
 
 
+def test_a_repeated_message_is_answered_where_it_was_quoted(spark):
+    # Chat turns made up for the test.
+    story = [
+        "Write a story.",
+        "> Write a story.\nPart one.",
+        ">> Write a story.\n> Part one.\nContinue.",
+        ">> Part one.\n> Continue.\nPart two.",
+        ">> Continue.\n> Part two.\nContinue.",
+        ">> Part two.\n> Continue.\nPart three.",
+        ">> Part one.\n> Continue.\nAnother part two.",
+        "> Continue.\nAnother part three.",
+    ]
+    packing = ["Tent.", "Stove.", "Tent. Stove.", "Tent. Stove.", "Tent.", "Stove.", "> Tent. Stove.\nBoth packed."]
+    rows = [(thread, i, "user", text) for thread, texts in enumerate([story, packing]) for i, text in enumerate(texts)]
+    linked = quotations.link_replies(messages(spark, rows)).where("reply_to IS NOT NULL")
+    assert sorted(linked.select("thread_id", "position", "reply_to", "opened_at", "turn").collect()) == [
+        *((0, i, i - 1, 0, i) for i in range(1, 6)),
+        (0, 6, 2, 6, 0),
+        (0, 7, 4, 7, 0),
+        (1, 6, 3, 3, 1),
+    ]
+
+
+def links_by_brute_force(thread):
+    """The number, ``reply_to`` and ``quote_level`` of each reply among (position, {(level, sentence)}) pairs."""
+    writers = Counter(passage for _, passages in thread for passage in passages)
+    for number, (position, passages) in enumerate(thread):
+        ballots = []
+        for level in (1, 2, 3):
+            asked = {(depth - level, sentence) for depth, sentence in passages}
+            for earlier, written in thread:
+                votes = [0, 0]
+                for passage in asked & written:
+                    votes[passage[0] > 0] += round(10**7 / writers[passage])
+                if earlier < position and votes[0]:
+                    ballots.append((-level, votes, earlier))
+        if ballots:
+            yield number, max(ballots)[2], -max(ballots)[0]
+
+
+def test_links_among_repeated_sentences_equal_brute_force(spark):
+    # Threads made up for the test: sentences common enough to span several ranges, and some equal positions.
+    draw, rows, expected = random.Random(1), [], []
+    for thread_id, (length, sentences) in enumerate([(300, 3), (200, 8), (150, 40), (80, 200)]):
+        thread = []
+        for number in range(length):
+            position = draw.randrange(length)
+            passages = {(level, draw.randrange(sentences)) for level in range(4) for _ in range(draw.randrange(5))}
+            text = "\n".join(f"{'>' * level}Sentence {sentence}." for level, sentence in sorted(passages))
+            thread.append((position, passages))
+            rows.append((thread_id, position, str(number), text))
+        expected += [(thread_id, str(number), *link) for number, *link in links_by_brute_force(thread)]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        linked = quotations.link_replies(messages(spark, rows)).where("reply_to IS NOT NULL")
+    assert bag(linked.select("thread_id", "role", "reply_to", "quote_level")) == bag(expected)
+
+
 def test_odd_rows(spark):
     rows = [
         (None, 1, None, LONG_TEXT),
